@@ -63,7 +63,8 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: list[str], left_time: s
     carry_rows = newest.withColumn("__q", F.lit(False)).unionByName(
         missing.withColumn("__q", F.lit(True)), allowMissingColumns=True)
     wk = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    wc = wk.orderBy("__b", F.col("__q").cast("int")).rowsBetween(Window.unboundedPreceding, -1)
+    # Within a bucket the query row sorts first, so only earlier buckets are carried.
+    wc = wk.orderBy("__b", (~F.col("__q")).cast("int")).rowsBetween(Window.unboundedPreceding, -1)
     carried = (carry_rows.withColumn("__carry", F.last("__c", ignorenulls=True).over(wc))
                .where(F.col("__q")).select(*keys, "__b", "__carry"))
     done = found.where(F.col("__m").isNotNull()).select(*lcols, F.col("__m").alias(match))
