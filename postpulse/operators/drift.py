@@ -32,13 +32,15 @@ DETAIL_TYPE = T.MapType(T.StringType(), T.StructType([
     T.StructField("drifted", T.BooleanType()), T.StructField("drift_score", T.DoubleType())]))
 
 
-def drift_samples(scored: DataFrame, batch_times: DataFrame, baseline_end: datetime | None,
+def drift_samples(scored: DataFrame, batch_times: DataFrame | None = None, baseline_end: datetime | None = None,
                   features: list[str] = FEATURES) -> DataFrame:
     """(batch_id, feature, value) for every non-null, non-NaN monitored value;
-    rows of batches timed before ``baseline_end`` carry batch_id -1."""
-    rows = scored.join(batch_times.select("batch_id", "batch_time"), "batch_id")
+    with ``batch_times`` and ``baseline_end``, rows of batches timed before
+    ``baseline_end`` carry batch_id -1 (the pooled baseline)."""
+    rows = scored
     bid = F.col("batch_id")
     if baseline_end is not None:
+        rows = scored.join(batch_times.select("batch_id", "batch_time"), "batch_id")
         bid = F.when(F.col("batch_time") < F.lit(baseline_end), F.lit(BASELINE_ID).cast("bigint")).otherwise(bid)
     values = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
                                  for f in features]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postpulse.functions.text import input_text, post_type
 from postpulse.operators import history as H
@@ -11,6 +12,9 @@ from postpulse.operators import metrics as M
 from postpulse.operators.sentiment import enrich_posts as _enrich
 from postpulse.operators.sentiment import score_texts as _score_texts
 from postpulse.plans.common import DEFAULT_NOW, MODEL_NAME, lexicon_model, table
+from postpulse.schemas import POST_HISTORY
+from postpulse.session import new_run_dir
+from postpulse.sources.sinks import write_history_days
 
 
 def _history(spark, base_dir):
@@ -85,3 +89,11 @@ def metric_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def sentiment_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
     latest = H.latest_posts(_history(spark, base_dir))
     return M.sentiment_over_time(_enrich(latest, lexicon_model(spark, base_dir)), "created_at", "hour")
+
+
+def write_history_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """True batch rows written under the UTC date of each batch's first write."""
+    path = new_run_dir(spark, "history")
+    write_history_days(H.dedup_history(_history(spark, base_dir)), path)
+    schema = T.StructType(list(POST_HISTORY.fields) + [T.StructField(c, T.StringType()) for c in ("year", "month", "day")])
+    return spark.read.schema(schema).parquet(path)
