@@ -50,10 +50,10 @@ out AS (SELECT poll_id, CAST(list_position(cands, id) - 1 AS INTEGER) AS rank, i
         FROM (SELECT poll_id, cands, unnest(sent) AS id FROM r WHERE seq > 0)),
 chosen AS (SELECT o.*, a.fetch_id FROM out o JOIN a ON a.poll_id = o.poll_id AND a.id = o.id AND a.rn = 1)
 SELECT ch.poll_id, ch.rank, ch.id, encode(CAST(c.v_id AS VARCHAR)) AS key,
-       encode(to_json(struct_pack(id := c.v_id, title := c.v_title, text := c.v_text, url := c.v_url,
+       encode(replace(replace(replace(replace(replace(replace(replace(replace(replace(to_json(struct_pack(id := c.v_id, title := c.v_title, text := c.v_text, url := c.v_url,
               author := c.v_by, score := c.v_score, num_comments := c.v_desc,
               created_at := strftime(to_timestamp(c.v_time) AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') || 'Z',
               fetched_at := strftime(c.fetched_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')
                  || CASE WHEN microsecond(c.fetched_at) % 1000000 <> 0
-                         THEN '.' || lpad(CAST(microsecond(c.fetched_at) % 1000000 AS VARCHAR), 6, '0') ELSE '' END || 'Z'))::VARCHAR) AS value
+                         THEN '.' || lpad(CAST(microsecond(c.fetched_at) % 1000000 AS VARCHAR), 6, '0') ELSE '' END || 'Z'))::VARCHAR, '\u000B', '\u000b'), '\u000E', '\u000e'), '\u000F', '\u000f'), '\u001A', '\u001a'), '\u001B', '\u001b'), '\u001C', '\u001c'), '\u001D', '\u001d'), '\u001E', '\u001e'), '\u001F', '\u001f')) AS value
 FROM chosen ch JOIN c ON c.fetch_id = ch.fetch_id
