@@ -16,31 +16,35 @@ EXACT_KS_LIMIT = 10_000
 def ks_exact_pvalue(h: int, n: int, m: int) -> float:
     """P(D >= d) for the two-sample KS statistic d = h / (n m), values untied.
 
-    Counts lattice paths from (0, 0) to (n, m) that keep |i m - j n| < h: in
-    every column j the allowed i form one interval, so a column is the running
-    sum of the previous one over that interval.  Columns are rescaled to avoid
-    overflow and the count is divided by C(n + m, n) in logarithms.
+    Counts lattice paths from (0, 0) to (n, m) that keep |i m - j n| < h.  In
+    every column j the allowed i form one interval [lo, hi], and a column is
+    the running sum of the previous column over that interval, so each column
+    costs only its band.  Columns are rescaled to avoid overflow and the count
+    is divided by C(n + m, n) in logarithms.
     """
     if h <= 0:
         return 1.0
     if n < m:
         n, m = m, n
-    i = np.arange(n + 1, dtype=np.int64)
-    col = np.where(np.abs(i * m) < h, 1.0, 0.0)
-    # Paths along i with j = 0 must stay inside: once outside, the rest is cut.
-    outside = np.nonzero(col == 0.0)[0]
-    if len(outside):
-        col[outside[0]:] = 0.0
+
+    def band(j: int) -> tuple[int, int]:
+        lo = max(0, (j * n - h) // m + 1)
+        hi = min(n, -((-(j * n + h)) // m) - 1)
+        return lo, hi
+
+    lo, hi = band(0)
+    if lo > 0:
+        return 1.0
+    col = np.zeros(n + 1)
+    col[lo:hi + 1] = 1.0
     log_scale = 0.0
     for j in range(1, m + 1):
-        inside = np.abs(i * m - j * n) < h
-        cum = np.cumsum(col * 1.0)
-        new = np.where(inside, cum, 0.0)
-        lo = np.argmax(inside) if inside.any() else 0
-        if inside.any():
-            base = cum[lo - 1] if lo > 0 else 0.0
-            new = np.where(inside, cum - base, 0.0)
-        top = new.max()
+        lo, hi = band(j)
+        if lo > hi:
+            return 1.0
+        new = np.zeros(n + 1)
+        new[lo:hi + 1] = np.cumsum(col[lo:hi + 1])
+        top = new[lo:hi + 1].max()
         if top <= 0.0:
             return 1.0
         col = new / top

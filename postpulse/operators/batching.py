@@ -25,17 +25,21 @@ MAX_ROWS = 100
 WINDOW_SECONDS = 5
 
 
-def assign_batches(posts: DataFrame, max_rows: int = MAX_ROWS, seconds: int = WINDOW_SECONDS,
-                   time: str = "timestamp") -> DataFrame:
-    """batch_id = (window start in epoch seconds / seconds) * 1000 + chunk, where
-    chunk is the row's 0-based position in the window (by time, partition,
-    offset) divided by max_rows."""
-    w_start = F.window(time, f"{seconds} seconds")["start"]
-    rows = posts.withColumn("window_start", w_start)
+def batch_ids(rows: DataFrame, max_rows: int = MAX_ROWS, seconds: int = WINDOW_SECONDS,
+              time: str = "timestamp") -> DataFrame:
+    """Append window_start and batch_id = (window start in epoch seconds /
+    seconds) * 1000 + chunk, where chunk is the row's 0-based position in its
+    window (by time, partition, offset) divided by max_rows."""
+    rows = rows.withColumn("window_start", F.window(time, f"{seconds} seconds")["start"])
     pos = F.row_number().over(Window.partitionBy("window_start").orderBy(time, "partition", "offset")) - 1
     chunk = F.floor(pos / F.lit(max_rows)).cast("bigint")
-    batch_id = (F.unix_seconds("window_start") / F.lit(seconds)).cast("bigint") * 1000 + chunk
-    return rows.select("partition", "offset", batch_id.alias("batch_id"), "window_start")
+    return rows.withColumn("batch_id", (F.unix_seconds("window_start") / F.lit(seconds)).cast("bigint") * 1000 + chunk)
+
+
+def assign_batches(posts: DataFrame, max_rows: int = MAX_ROWS, seconds: int = WINDOW_SECONDS,
+                   time: str = "timestamp") -> DataFrame:
+    """(partition, offset, batch_id, window_start) of every row."""
+    return batch_ids(posts, max_rows, seconds, time).select("partition", "offset", "batch_id", "window_start")
 
 
 def _next_starts(ts: np.ndarray, max_rows: int, span_us: int) -> np.ndarray:
@@ -121,11 +125,29 @@ def _label(max_rows: int, span_us: int):
     return label
 
 
+TARGET_CHUNK_ROWS = 2_000_000
+
+
+def chunk_width(rows: DataFrame, target_rows: int = TARGET_CHUNK_ROWS, least: int = 60,
+                most: int = 7 * 86_400) -> int:
+    """Seconds per chunk so that an average chunk holds about ``target_rows`` rows."""
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.min("__us").alias("lo"), F.max("__us").alias("hi")).first()
+    if not stats["n"]:
+        return most
+    span = max(1, (stats["hi"] - stats["lo"]) // 1_000_000 + 1)
+    return int(min(most, max(least, span * target_rows // stats["n"])))
+
+
 def assign_batches_arrival(posts: DataFrame, max_rows: int = MAX_ROWS, seconds: int = WINDOW_SECONDS,
-                           chunk_seconds: int = 3600, time: str = "timestamp") -> DataFrame:
-    """batch_seq of every row under the open-at-first-row, close-at-100-rows-or-5-seconds rule."""
+                           chunk_seconds: int | None = None, time: str = "timestamp") -> DataFrame:
+    """batch_seq of every row under the open-at-first-row, close-at-100-rows-or-5-seconds rule.
+
+    ``chunk_seconds`` (default: sized from the data to about two million rows
+    per chunk) sets the unit of parallel work."""
     span_us = seconds * 1_000_000
     rows = posts.select("partition", "offset", F.unix_micros(time).alias("__us"))
+    if chunk_seconds is None:
+        chunk_seconds = chunk_width(rows)
     rows = rows.withColumn("__chunk", F.floor(F.col("__us") / F.lit(chunk_seconds * 1_000_000)).cast("bigint"))
     summary = rows.groupBy("__chunk").applyInPandas(_chunk_summary(max_rows, span_us), _SUMMARY)
     resolved = (summary.withColumn("__all", F.lit(0)).groupBy("__all")

@@ -106,47 +106,74 @@ def pair_statistics(profile: DataFrame) -> DataFrame:
     return out.where((F.col("n") > 0) & (F.col("m") > 0))
 
 
-_PVALUES = T.StructType([T.StructField("ks_p", T.DoubleType()), T.StructField("chi_p", T.DoubleType()),
-                         T.StructField("z", T.DoubleType()), T.StructField("z_p", T.DoubleType())])
-
-
-@F.pandas_udf(_PVALUES)
-def _p_values(n: pd.Series, m: pd.Series, k: pd.Series, gap: pd.Series, chi: pd.Series, unseen: pd.Series,
-              x1: pd.Series, x2: pd.Series) -> pd.DataFrame:
-    ks_p, chi_p, zs, z_p = [], [], [], []
-    for nn, mm, kk, hh, cs, un, a, b in zip(n, m, k, gap, chi, unseen, x1, x2):
-        nn, mm, kk = int(nn), int(mm), int(kk)
-        ks_p.append(stats.ks_pvalue(int(hh), nn, mm))
-        if kk <= 1:
-            chi_p.append(1.0)
+@F.pandas_udf(T.DoubleType())
+def _ks_p(n: pd.Series, m: pd.Series, gap: pd.Series, needed: pd.Series) -> pd.Series:
+    return pd.Series([stats.ks_pvalue(int(h), int(a), int(b)) if need else None
+                      for a, b, h, need in zip(n, m, gap, needed)], dtype="float64")
+
+
+@F.pandas_udf(T.DoubleType())
+def _chi_p(k: pd.Series, stat: pd.Series, unseen: pd.Series, needed: pd.Series) -> pd.Series:
+    out = []
+    for kk, cs, un, need in zip(k, stat, unseen, needed):
+        if not need:
+            out.append(None)
+        elif int(kk) <= 1:
+            out.append(1.0)
         elif bool(un):
-            chi_p.append(0.0)
+            out.append(0.0)
         else:
-            chi_p.append(stats.chi2_sf(float(cs), kk - 1))
-        pooled = (int(a) + int(b)) / (nn + mm)
-        var = pooled * (1.0 - pooled) * (1.0 / nn + 1.0 / mm)
-        if var <= 0.0:
-            zs.append(0.0)
-            z_p.append(1.0)
-        else:
-            z = (int(a) / nn - int(b) / mm) / math.sqrt(var)
-            zs.append(z)
-            z_p.append(stats.normal_two_sided(z))
-    return pd.DataFrame({"ks_p": ks_p, "chi_p": chi_p, "z": zs, "z_p": z_p})
+            out.append(stats.chi2_sf(float(cs), int(kk) - 1))
+    return pd.Series(out, dtype="float64")
+
 
+@F.pandas_udf(T.DoubleType())
+def _normal_p(z: pd.Series, needed: pd.Series) -> pd.Series:
+    return pd.Series([stats.normal_two_sided(float(v)) if need else None for v, need in zip(z, needed)],
+                     dtype="float64")
 
-def drift_tests(profile: DataFrame) -> DataFrame:
-    """Every test's result per (current batch, feature)."""
-    s = pair_statistics(profile)
-    pv = _p_values("n", "m", "k", "ks_gap", F.coalesce("chi_stat", F.lit(0.0)), "unseen", "x1", "x2")
-    s = s.withColumn("__p", pv)
+
+def choose_test() -> "F.Column":
+    """The test a column gets: by baseline size n and distinct values k."""
+    small = F.col("n") <= SMALL_BASELINE
+    return (F.when(small & (F.col("k") > 5), F.lit("ks"))
+            .when(small & (F.col("k") >= 3), F.lit("chi_square"))
+            .when(small, F.lit("z"))
+            .when(F.col("k") > 5, F.lit("wasserstein"))
+            .otherwise(F.lit("jensen_shannon")))
+
+
+def drift_tests(profile: DataFrame, which: tuple[str, ...] = ("ks", "chi_square", "z"),
+                only_chosen: bool = False) -> DataFrame:
+    """Every test's result per (current batch, feature).
+
+    p-values are computed for the tests in ``which`` only (and, with
+    ``only_chosen``, only where that test is the column's chosen one).  The
+    one-row-per-pair table is spread over the cores first, because these rows
+    are few but CPU-heavy and adaptive execution would otherwise pack them
+    into a single task."""
+    s = pair_statistics(profile).withColumn("test", choose_test())
+    slots = max(2, s.sparkSession.sparkContext.defaultParallelism * 2)
+    s = s.repartition(slots, "batch_id", "feature")
+
+    def need(name: str):
+        if name not in which:
+            return F.lit(False)
+        return (F.col("test") == name) if only_chosen else F.lit(True)
+
+    pooled = (F.col("x1") + F.col("x2")) / (F.col("n") + F.col("m"))
+    var = pooled * (1 - pooled) * (F.lit(1.0) / F.col("n") + F.lit(1.0) / F.col("m"))
+    z = F.when(var > 0, (F.col("x1") / F.col("n") - F.col("x2") / F.col("m")) / F.sqrt(var)).otherwise(F.lit(0.0))
+    s = s.withColumn("z", z)
     return s.select(
-        "batch_id", "feature", "n", "m", "k",
-        (F.col("ks_gap") / (F.col("n") * F.col("m"))).alias("ks_statistic"), F.col("__p.ks_p").alias("ks_p"),
+        "batch_id", "feature", "n", "m", "k", "test",
+        (F.col("ks_gap") / (F.col("n") * F.col("m"))).alias("ks_statistic"),
+        _ks_p("n", "m", "ks_gap", need("ks")).alias("ks_p"),
         F.when(F.col("k") == 1, F.lit(0.0)).when(F.col("unseen"), F.lit(None).cast("double"))
         .otherwise(F.col("chi_stat")).alias("chi_statistic"),
-        F.col("__p.chi_p").alias("chi_p"),
-        F.col("__p.z").alias("z"), F.col("__p.z_p").alias("z_p"),
+        _chi_p("k", F.coalesce("chi_stat", F.lit(0.0)), "unseen", need("chi_square")).alias("chi_p"),
+        "z",
+        F.when(var > 0, _normal_p("z", need("z"))).when(need("z"), F.lit(1.0)).alias("z_p"),
         F.col("wasserstein"),
         (F.col("wasserstein") / F.greatest(F.coalesce("base_std", F.lit(0.0)), F.lit(0.001))).alias("wasserstein_normed"),
         "js_distance")
@@ -179,18 +206,14 @@ def jensen_shannon(tests: DataFrame) -> DataFrame:
 
 
 def feature_drift(tests: DataFrame) -> DataFrame:
-    """The test each column gets from baseline size n and distinct values k."""
-    small = F.col("n") <= SMALL_BASELINE
-    test = (F.when(small & (F.col("k") > 5), F.lit("ks"))
-            .when(small & (F.col("k") >= 3), F.lit("chi_square"))
-            .when(small, F.lit("z"))
-            .when(F.col("k") > 5, F.lit("wasserstein"))
-            .otherwise(F.lit("jensen_shannon")))
+    """The chosen test's score and verdict per (current batch, feature); pass
+    ``drift_tests(profile, only_chosen=True)``."""
+    test = F.col("test")
     score = (F.when(test == "ks", F.col("ks_p")).when(test == "chi_square", F.col("chi_p"))
              .when(test == "z", F.col("z_p")).when(test == "wasserstein", F.col("wasserstein_normed"))
              .otherwise(F.col("js_distance")))
     drifted = F.when(test.isin("ks", "chi_square", "z"), score < P_THRESHOLD).otherwise(score >= DISTANCE_THRESHOLD)
-    return tests.select("batch_id", "feature", test.alias("test"), score.alias("drift_score"),
+    return tests.select("batch_id", "feature", "test", score.alias("drift_score"),
                         drifted.alias("drifted"), drifted.cast("int").alias("drifted_int"))
 
 

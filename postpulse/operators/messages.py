@@ -96,11 +96,12 @@ def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def conform_posts(decoded: DataFrame) -> DataFrame:
-    """The declared post schema plus the message position, whatever the values."""
-    return decoded.select(
+def conform_posts(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The declared post schema plus the message position (and any ``keep``
+    columns), whatever the values."""
+    return decoded.select(*keep,
         F.col("partition").cast("int"), F.col("offset").cast("bigint"),
         F.col("id").cast("bigint"), F.col("title").cast("string"), F.col("text").cast("string"),
         F.col("url").cast("string"), F.col("author").cast("string"), F.col("score").cast("bigint"),
         F.col("num_comments").cast("bigint"), F.col("created_at").cast("timestamp"),
-        F.col("fetched_at").cast("timestamp"))
+        F.col("fetched_at").cast("timestamp")).select("partition", "offset", *POST_FIELDS, *keep)

@@ -24,20 +24,20 @@ def drift_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.drift_profile(D.drift_samples(scored, times, BASELINE_END))
 
 
-def _tests(spark, base_dir):
-    return D.drift_tests(drift_profile(spark, base_dir))
+def _tests(spark, base_dir, which=(), only_chosen=False):
+    return D.drift_tests(drift_profile(spark, base_dir), which, only_chosen)
 
 
 def drift_ks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.ks(_tests(spark, base_dir))
+    return D.ks(_tests(spark, base_dir, ("ks",)))
 
 
 def drift_chi_square(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.chi_square(_tests(spark, base_dir))
+    return D.chi_square(_tests(spark, base_dir, ("chi_square",)))
 
 
 def drift_z_test(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.z_test(_tests(spark, base_dir))
+    return D.z_test(_tests(spark, base_dir, ("z",)))
 
 
 def drift_wasserstein(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,13 +49,14 @@ def drift_jensen_shannon(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.feature_drift(_tests(spark, base_dir))
+    return D.feature_drift(_tests(spark, base_dir, ("ks", "chi_square", "z"), only_chosen=True))
 
 
 def dataset_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """The report per current batch, stored as a report table and a flat table."""
     scored, times = _setup(spark, base_dir)
-    per_feature = D.feature_drift(D.drift_tests(D.drift_profile(D.drift_samples(scored, times, BASELINE_END))))
+    profile = D.drift_profile(D.drift_samples(scored, times, BASELINE_END))
+    per_feature = D.feature_drift(D.drift_tests(profile, only_chosen=True))
     current = times.where(F.col("batch_time") >= F.lit(BASELINE_END))
     report = D.dataset_drift(per_feature, current)
     out = new_run_dir(spark, "drift-reports")

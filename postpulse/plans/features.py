@@ -51,9 +51,17 @@ def materialize_features_runs(spark: SparkSession, base_dir: str, first_end=DEFA
                               last_end=DEFAULT_NOW) -> DataFrame:
     """Daily runs at each UTC midnight; each run sees only rows written by its end."""
     store = OnlineStore(spark, new_run_dir(spark, "online-store"))
-    view = _view(spark, base_dir)
-    end = first_end
-    while end <= last_end:
-        store.materialize(view.where(F.col("written_at") <= F.lit(end)), end)
-        end += timedelta(days=1)
-    return _online_columns(store.read())
+    # Only rows written by the last run and created since the first run's start matter.
+    view = (_view(spark, base_dir)
+            .where((F.col("written_at") <= F.lit(last_end))
+                   & (F.col("created_at") >= F.lit(first_end - FT.FEATURE_TTL))
+                   & (F.col("created_at") <= F.lit(last_end)))
+            .select("post_id", *FT.FEATURES, *FT.VERSION_ORDER).persist())
+    try:
+        end = first_end
+        while end <= last_end:
+            store.materialize(view.where(F.col("written_at") <= F.lit(end)), end)
+            end += timedelta(days=1)
+        return _online_columns(store.read())
+    finally:
+        view.unpersist()

@@ -28,9 +28,9 @@ from postpulse.functions.text import input_text, post_type
 from postpulse.functions.timefmt import iso_utc_micros, space_iso_utc
 from postpulse.operators import drift as D
 from postpulse.operators import metrics as M
-from postpulse.operators.batching import assign_batches
+from postpulse.operators.batching import batch_ids
 from postpulse.operators.history import CACHE_TTL_SECONDS, half_even_mean, live_posts_at
-from postpulse.operators.messages import conform_posts, encode_messages, split_messages
+from postpulse.operators.messages import conform_posts, encode_messages, validate_messages
 from postpulse.operators.sentiment import LexiconModel
 from postpulse.schemas import POST_FIELDS
 from postpulse.sources import sinks
@@ -54,15 +54,20 @@ class ConsumerOutputs:
 
 
 def enrich_messages(messages: DataFrame, model: LexiconModel) -> tuple[DataFrame, DataFrame]:
-    """(enriched valid rows, rejects) of a set of topic messages."""
-    good, bad = split_messages(messages)
-    typed = conform_posts(good).join(good.select("partition", "offset", "timestamp"), ["partition", "offset"])
+    """(enriched valid rows, rejects) of a set of topic messages.
+
+    One validation pass feeds both outputs; typing, scoring and the batch
+    window are narrow column expressions, and the batch position needs one
+    shuffle on the 5-second window."""
+    checked = validate_messages(messages)
+    rejects = checked.where(F.col("error").isNotNull()).select("partition", "offset", "timestamp", "error")
+    good = checked.where(F.col("error").isNull()).select(
+        "partition", "offset", "timestamp", *[F.col(f"post.{f}").alias(f) for f in POST_FIELDS])
+    typed = conform_posts(good, keep=("timestamp",))
     s = model.score(input_text("text", "title"))
     scored = typed.withColumns({"post_type": post_type("text"), "sentiment_label": s["sentiment_label"],
                                 "sentiment_score": s["sentiment_score"]})
-    batches = assign_batches(scored.select("partition", "offset", "timestamp"))
-    enriched = scored.join(batches.select("partition", "offset", "batch_id"), ["partition", "offset"])
-    return enriched, bad
+    return batch_ids(scored), rejects
 
 
 def cache_rows(enriched: DataFrame) -> DataFrame:
@@ -104,7 +109,7 @@ def drift_reports(enriched: DataFrame, baseline_id: int, baseline: DataFrame) ->
     current = enriched.where(F.col("batch_id") > F.lit(baseline_id))
     samples = D.drift_samples(current)
     profile = D.drift_profile(samples).unionByName(baseline.select(*D.drift_profile(samples).columns))
-    per_feature = D.feature_drift(D.drift_tests(profile))
+    per_feature = D.feature_drift(D.drift_tests(profile, only_chosen=True))
     return D.dataset_drift(per_feature, current.select("batch_id").distinct()), per_feature
 
 
@@ -136,7 +141,7 @@ class Consumer:
             self._drift(enriched, epoch)
             if self.processed is not None:
                 extra = [F.col("post_type"), F.col("sentiment_label"), F.col("sentiment_score")]
-                publish(encode_messages(enriched, keep=["batch_id"], extra=extra), self.processed, replace="batch_id")
+                publish(encode_messages(enriched, keep=["epoch"], extra=extra), self.processed, replace="epoch")
             enriched.unpersist()
         finally:
             messages.unpersist()
