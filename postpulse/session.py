@@ -35,10 +35,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All times in this library are UTC instants; render and bucket them in UTC."""
+    """All times in this library are UTC instants; render and bucket them in UTC.
+    Also makes the package importable in Python workers."""
     for key, value in UTC_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -66,3 +68,28 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas UDFs, grouped
+    maps), as ``--py-files`` would: zip it once per SparkContext and add it."""
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="postpulse-pkg-"), "postpulse.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
