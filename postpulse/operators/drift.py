@@ -52,15 +52,19 @@ def drift_profile(samples: DataFrame) -> DataFrame:
     return samples.groupBy("batch_id", "feature", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _aligned(profile: DataFrame) -> DataFrame:
+def _aligned(profile: DataFrame, broadcast_baseline: bool | None = None) -> DataFrame:
     """(batch_id, feature, value, c_ref, c_cur) over the union of values of each
-    current batch and the baseline, for pairs with values on both sides."""
+    current batch and the baseline, for pairs with values on both sides.
+
+    The baseline counts are broadcast when they are known (or counted) to be
+    at most MAX_BROADCAST_BASELINE rows; otherwise they are shuffle-joined."""
     base = profile.where(F.col("batch_id") == BASELINE_ID).select("feature", "value", F.col("rows").alias("c_ref"))
     cur = profile.where(F.col("batch_id") != BASELINE_ID).select("batch_id", "feature", "value",
                                                                  F.col("rows").alias("c_cur"))
     pairs = cur.select("batch_id", "feature").distinct().join(base.select("feature").distinct(), "feature")
-    n_base = base.count()
-    base_side = F.broadcast(base) if n_base <= MAX_BROADCAST_BASELINE else base
+    if broadcast_baseline is None:
+        broadcast_baseline = base.count() <= MAX_BROADCAST_BASELINE
+    base_side = F.broadcast(base) if broadcast_baseline else base
     expanded = pairs.join(base_side, "feature")
     return (expanded.join(cur.join(pairs, ["batch_id", "feature"]), ["batch_id", "feature", "value"], "full_outer")
             .select("batch_id", "feature", "value",
@@ -68,10 +72,10 @@ def _aligned(profile: DataFrame) -> DataFrame:
                     F.coalesce("c_cur", F.lit(0)).cast("bigint").alias("c_cur")))
 
 
-def pair_statistics(profile: DataFrame) -> DataFrame:
+def pair_statistics(profile: DataFrame, broadcast_baseline: bool | None = None) -> DataFrame:
     """One row per (current batch, feature) with values on both sides: sizes,
     distinct values, and the exact statistics of every test."""
-    a = _aligned(profile)
+    a = _aligned(profile, broadcast_baseline)
     part = Window.partitionBy("batch_id", "feature")
     ordered = part.orderBy("value")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -144,7 +148,7 @@ def choose_test() -> "F.Column":
 
 
 def drift_tests(profile: DataFrame, which: tuple[str, ...] = ("ks", "chi_square", "z"),
-                only_chosen: bool = False) -> DataFrame:
+                only_chosen: bool = False, broadcast_baseline: bool | None = None) -> DataFrame:
     """Every test's result per (current batch, feature).
 
     p-values are computed for the tests in ``which`` only (and, with
@@ -152,7 +156,7 @@ def drift_tests(profile: DataFrame, which: tuple[str, ...] = ("ks", "chi_square"
     one-row-per-pair table is spread over the cores first, because these rows
     are few but CPU-heavy and adaptive execution would otherwise pack them
     into a single task."""
-    s = pair_statistics(profile).withColumn("test", choose_test())
+    s = pair_statistics(profile, broadcast_baseline).withColumn("test", choose_test())
     slots = max(2, s.sparkSession.sparkContext.defaultParallelism * 2)
     s = s.repartition(slots, "batch_id", "feature")
 

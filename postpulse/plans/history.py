@@ -14,7 +14,12 @@ from postpulse.operators.sentiment import score_texts as _score_texts
 from postpulse.plans.common import DEFAULT_NOW, MODEL_NAME, lexicon_model, table
 from postpulse.schemas import POST_HISTORY
 from postpulse.session import new_run_dir
-from postpulse.sources.sinks import write_history_days
+from postpulse.sources.sinks import write_history_days, write_metric_log
+
+METRIC_LOG = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("metric", T.StringType()),
+    T.StructField("value", T.DoubleType()), T.StructField("model_name", T.StringType()),
+    T.StructField("logged_at", T.TimestampType()), T.StructField("log_date", T.StringType())])
 
 
 def _history(spark, base_dir):
@@ -80,10 +85,13 @@ def batch_sentiment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def metric_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-batch metrics appended to a metric table keyed by batch, read back."""
     true_rows = H.dedup_history(_history(spark, base_dir))
     scored = _enrich(true_rows, lexicon_model(spark, base_dir))
     times = true_rows.groupBy("batch_id").agg(F.min("written_at").alias("batch_time"))
-    return M.metric_log(scored, times, MODEL_NAME)
+    path = new_run_dir(spark, "metric-log")
+    write_metric_log(M.metric_log(scored, times, MODEL_NAME), path)
+    return spark.read.schema(METRIC_LOG).parquet(path).drop("log_date")
 
 
 def sentiment_over_time(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse.operators import batching as B
 from postpulse.operators import messages as MS
 from postpulse.plans.common import table
+from postpulse.session import new_run_dir
 
 
 def _messages(spark, base_dir):
@@ -14,7 +15,10 @@ def _messages(spark, base_dir):
 
 
 def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return MS.decode_messages(_messages(spark, base_dir))
+    """Valid messages; invalid ones are written to a reject table with position and error."""
+    good, bad = MS.split_messages(_messages(spark, base_dir))
+    bad.write.option("compression", "snappy").parquet(new_run_dir(spark, "message-rejects"))
+    return good
 
 
 def decode_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

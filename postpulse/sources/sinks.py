@@ -71,12 +71,21 @@ def write_history_days(batches: DataFrame, path: str, write_time: str = "written
     are read back, merged with the input, materialized with ``checkpoint()``
     (so nothing reads a folder while it is replaced) and written with dynamic
     partition overwrite.  ``path`` can be any Hadoop file-system URI."""
-    spark = batches.sparkSession
-    rows = with_date_folders(batches, write_time)
+    merge_by_batch(with_date_folders(batches, write_time), path, ["year", "month", "day"], batch)
+
+
+def merge_by_batch(rows: DataFrame, path: str, partition_by: list[str], batch: str = "batch_id") -> None:
+    """Replace the given batches in a partitioned table and keep every other batch."""
+    spark = rows.sparkSession
     if path_exists(spark, path):
-        days = rows.select("year", "month", "day").distinct()
+        touched = rows.select(*partition_by).distinct()
         existing = (spark.read.schema(rows.schema).parquet(path)
-                    .join(days, ["year", "month", "day"], "left_semi")
+                    .join(touched, partition_by, "left_semi")
                     .join(rows.select(batch).distinct(), batch, "left_anti"))
         rows = existing.unionByName(rows).checkpoint(eager=True)
-    write_replacing(rows, path, ["year", "month", "day"])
+    write_replacing(rows, path, partition_by)
+
+
+def write_metric_log(log: DataFrame, path: str, batch: str = "batch_id", time: str = "logged_at") -> None:
+    """Append per-batch metrics keyed by batch; a replayed batch replaces its rows."""
+    merge_by_batch(log.withColumn("log_date", F.date_format(time, "yyyy-MM-dd")), path, ["log_date"], batch)

@@ -109,7 +109,8 @@ def drift_reports(enriched: DataFrame, baseline_id: int, baseline: DataFrame) ->
     current = enriched.where(F.col("batch_id") > F.lit(baseline_id))
     samples = D.drift_samples(current)
     profile = D.drift_profile(samples).unionByName(baseline.select(*D.drift_profile(samples).columns))
-    per_feature = D.feature_drift(D.drift_tests(profile, only_chosen=True))
+    # The baseline is one consumer batch, so its value counts are small.
+    per_feature = D.feature_drift(D.drift_tests(profile, only_chosen=True, broadcast_baseline=True)).persist()
     return D.dataset_drift(per_feature, current.select("batch_id").distinct()), per_feature
 
 
@@ -165,9 +166,10 @@ class Consumer:
         o = self.outputs
         first, baseline = _baseline(self.spark, o, enriched)
         report, per_feature = drift_reports(enriched, first, baseline)
-        sinks.write_replacing(report.withColumn("epoch", F.lit(epoch).cast("bigint")), o.drift, ["epoch"])
         sinks.write_replacing(per_feature.withColumn("epoch", F.lit(epoch).cast("bigint")), o.drift_features,
                               ["epoch"])
+        sinks.write_replacing(report.withColumn("epoch", F.lit(epoch).cast("bigint")), o.drift, ["epoch"])
+        per_feature.unpersist()
 
 
 def run_consumer(spark: SparkSession, topic: Topic, model: LexiconModel, outputs: ConsumerOutputs,
