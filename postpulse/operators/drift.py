@@ -107,7 +107,139 @@ def pair_statistics(profile: DataFrame, broadcast_baseline: bool | None = None)
     )
     out = out.withColumn("js_distance", F.sqrt(F.greatest(F.lit(0.0), 0.5 * F.col("__js_p") + 0.5 * F.col("__js_q"))))
     out = out.join(F.broadcast(base_var), "feature", "left").drop("__js_p", "__js_q")
-    return out.where((F.col("n") > 0) & (F.col("m") > 0))
+    return out.where((F.col("n") > 0) & (F.col("m") > 0)).select(*_PAIR_STATS.fieldNames())
+
+
+_PAIR_STATS = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("feature", T.StringType()),
+    T.StructField("n", T.LongType()), T.StructField("m", T.LongType()), T.StructField("k", T.LongType()),
+    T.StructField("ks_gap", T.LongType()), T.StructField("wasserstein", T.DoubleType()),
+    T.StructField("chi_stat", T.DoubleType()), T.StructField("unseen", T.BooleanType()),
+    T.StructField("js_distance", T.DoubleType()), T.StructField("x1", T.LongType()), T.StructField("x2", T.LongType()),
+    T.StructField("base_std", T.DoubleType())])
+
+
+def _baseline_arrays(base_rows) -> dict:
+    """Per feature: sorted values, counts, cumulative counts, the integral of the
+    baseline CDF at each value, the total and the population std."""
+    import numpy as np
+    by_feature: dict[str, list] = {}
+    for r in base_rows:
+        by_feature.setdefault(r["feature"], []).append((r["value"], r["rows"]))
+    out = {}
+    for feature, pairs in by_feature.items():
+        pairs.sort()
+        values = np.array([p[0] for p in pairs], dtype=np.float64)
+        counts = np.array([p[1] for p in pairs], dtype=np.int64)
+        cum = np.cumsum(counts)
+        n = int(cum[-1])
+        cdf = cum / n
+        integral = np.concatenate([[0.0], np.cumsum(cdf[:-1] * np.diff(values))])
+        mean = float((values * counts).sum() / n)
+        std = float(np.sqrt((counts * (values - mean) ** 2).sum() / n))
+        out[feature] = (values, counts, cum, integral, n, std)
+    return out
+
+
+def _pair_stats_from_arrays(base: dict):
+    """mapInPandas body: exact statistics of each (batch, feature) row against
+    the broadcast baseline, by binary search; no per-pair copy of the baseline."""
+    import numpy as np
+
+    def integral_at(arr, x):
+        values, _, cum, integral, n, _ = arr
+        i = np.searchsorted(values, x, side="right") - 1
+        out = np.zeros_like(x, dtype=np.float64)
+        inside = i >= 0
+        ii = i[inside]
+        out[inside] = integral[ii] + (cum[ii] / n) * (x[inside] - values[ii])
+        return out
+
+    def one(feature, vals, cnts):
+        arr = base.get(feature)
+        if arr is None:
+            return None
+        values, counts, cum, integral, n, std = arr
+        order = np.argsort(vals, kind="mergesort")
+        v = np.asarray(vals, dtype=np.float64)[order]
+        c = np.asarray(cnts, dtype=np.int64)[order]
+        m = int(c.sum())
+        ccum = np.cumsum(c)
+        cprev = ccum - c
+        pos_le = np.searchsorted(values, v, side="right")
+        pos_lt = np.searchsorted(values, v, side="left")
+        ref_le = np.where(pos_le > 0, cum[np.maximum(pos_le - 1, 0)], 0)
+        ref_lt = np.where(pos_lt > 0, cum[np.maximum(pos_lt - 1, 0)], 0)
+        gap = int(max(np.abs(ref_le * m - ccum * n).max(), np.abs(ref_lt * m - cprev * n).max()))
+        present = pos_le > pos_lt
+        ref_at = np.where(present, counts[np.minimum(pos_lt, len(values) - 1)], 0)
+        unseen = bool((~present).any())
+        k = len(values) + int((~present).sum())
+        p_at = ref_at / n
+        q_at = c / m
+        chi = None
+        if not unseen:
+            e = p_at * m
+            chi = float(((c - e) ** 2 / e).sum() + m * (1.0 - p_at.sum()))
+        mid = (p_at + q_at) / 2
+        js = 0.0
+        with np.errstate(divide="ignore", invalid="ignore"):
+            js += 0.5 * float(np.where(p_at > 0, p_at * np.log(p_at / mid), 0.0).sum())
+            js += 0.5 * float(np.where(q_at > 0, q_at * np.log(q_at / mid), 0.0).sum())
+        js += 0.5 * math.log(2.0) * max(0.0, 1.0 - float(p_at.sum()))
+        # Wasserstein: the area between the CDFs, cut at the batch values; inside
+        # each cut the batch CDF is a constant g and the baseline CDF crosses g once.
+        lo = min(values[0], v[0])
+        hi = max(values[-1], v[-1])
+        starts = np.concatenate([[lo], v])
+        ends = np.concatenate([v, [hi]])
+        levels_num = np.concatenate([[0], ccum])
+        first_ge = np.searchsorted(cum * m, levels_num * n, side="left")
+        cross = np.where(levels_num == 0, -np.inf, values[np.minimum(first_ge, len(values) - 1)])
+        cross = np.clip(cross, starts, ends)
+        g = levels_num / m
+        ia, ib, ic = integral_at(arr, starts), integral_at(arr, ends), integral_at(arr, cross)
+        area = g * (cross - starts) - (ic - ia) + (ib - ic) - g * (ends - cross)
+        smallest = min(values[0], v[0])
+        x1 = int(counts[0]) if values[0] == smallest else 0
+        x2 = int(c[0]) if v[0] == smallest else 0
+        return (n, m, k, gap, float(np.maximum(area, 0.0).sum()), chi, unseen, math.sqrt(max(js, 0.0)), x1, x2, std)
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for b, f, vals, cnts in zip(pdf["batch_id"], pdf["feature"], pdf["values"], pdf["counts"]):
+                got = one(f, vals, cnts)
+                if got is not None:
+                    rows.append((b, f, *got))
+            yield pd.DataFrame(rows, columns=_PAIR_STATS.fieldNames())
+    return run
+
+
+def pair_statistics_broadcast(profile: DataFrame, baseline_rows: list) -> DataFrame:
+    """Pair statistics with the baseline broadcast (its size already checked):
+    one row per (batch, feature) holding that batch's own value counts."""
+    base = profile.sparkSession.sparkContext.broadcast(_baseline_arrays(baseline_rows))
+    pairs = (profile.where(F.col("batch_id") != BASELINE_ID).groupBy("batch_id", "feature")
+             .agg(F.collect_list("value").alias("values"), F.collect_list("rows").alias("counts")))
+    slots = max(2, profile.sparkSession.sparkContext.defaultParallelism * 2)
+
+    def body(batches):
+        return _pair_stats_from_arrays(base.value)(batches)
+
+    return pairs.repartition(slots, "batch_id", "feature").mapInPandas(body, _PAIR_STATS)
+
+
+def pair_statistics_auto(profile: DataFrame, broadcast_baseline: bool | None = None) -> DataFrame:
+    """Broadcast path when the baseline value counts are small enough, else the join path."""
+    base = profile.where(F.col("batch_id") == BASELINE_ID).select("feature", "value", "rows")
+    if broadcast_baseline is None:
+        broadcast_baseline = base.count() <= MAX_BROADCAST_BASELINE
+    if broadcast_baseline:
+        rows = base.limit(MAX_BROADCAST_BASELINE + 1).collect()
+        if len(rows) <= MAX_BROADCAST_BASELINE:
+            return pair_statistics_broadcast(profile, rows)
+    return pair_statistics(profile, False)
 
 
 @F.pandas_udf(T.DoubleType())
@@ -156,7 +288,7 @@ def drift_tests(profile: DataFrame, which: tuple[str, ...] = ("ks", "chi_square"
     one-row-per-pair table is spread over the cores first, because these rows
     are few but CPU-heavy and adaptive execution would otherwise pack them
     into a single task."""
-    s = pair_statistics(profile, broadcast_baseline).withColumn("test", choose_test())
+    s = pair_statistics_auto(profile, broadcast_baseline).withColumn("test", choose_test())
     slots = max(2, s.sparkSession.sparkContext.defaultParallelism * 2)
     s = s.repartition(slots, "batch_id", "feature")
 

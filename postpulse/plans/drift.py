@@ -56,10 +56,11 @@ def dataset_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """The report per current batch, stored as a report table and a flat table."""
     scored, times = _setup(spark, base_dir)
     profile = D.drift_profile(D.drift_samples(scored, times, BASELINE_END))
-    per_feature = D.feature_drift(D.drift_tests(profile, only_chosen=True))
-    current = times.where(F.col("batch_time") >= F.lit(BASELINE_END))
-    report = D.dataset_drift(per_feature, current)
     out = new_run_dir(spark, "drift-reports")
-    report.write.mode("overwrite").parquet(f"{out}/report")
-    per_feature.write.mode("overwrite").parquet(f"{out}/by_feature")
+    # The flat table is written first and the report is built from it, so the
+    # tests run once.
+    D.feature_drift(D.drift_tests(profile, only_chosen=True)).write.parquet(f"{out}/by_feature")
+    per_feature = spark.read.parquet(f"{out}/by_feature")
+    current = times.where(F.col("batch_time") >= F.lit(BASELINE_END))
+    D.dataset_drift(per_feature, current).write.parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")

@@ -121,3 +121,23 @@ def test_z_test_on_two_values(spark):
     z = (p1 - p2) / math.sqrt(pooled * (1 - pooled) * (1 / 100 + 1 / 50))
     assert t.z == pytest.approx(z) and t.z_p == pytest.approx(math.erfc(abs(z) / math.sqrt(2)))
     assert D.feature_drift(D.drift_tests(D.drift_profile(_samples(spark, base, {1: cur})), only_chosen=True)).collect()[0].test == "z"
+
+
+def test_broadcast_and_join_paths_agree(spark):
+    rng = np.random.default_rng(11)
+    base = rng.integers(0, 60, 500)
+    batches = {b: rng.integers(0, 70, int(rng.integers(1, 90))) for b in range(20)}
+    profile = D.drift_profile(_samples(spark, base, batches))
+    cols = ["batch_id", "feature", "n", "m", "k", "ks_gap", "unseen", "x1", "x2"]
+    fast = {r.batch_id: r for r in D.pair_statistics_auto(profile, True).collect()}
+    slow = {r.batch_id: r for r in D.pair_statistics(profile, False).collect()}
+    assert set(fast) == set(slow)
+    for b in fast:
+        for c in cols:
+            assert fast[b][c] == slow[b][c], (b, c)
+        for c in ["wasserstein", "js_distance", "base_std"]:
+            assert fast[b][c] == pytest.approx(slow[b][c], rel=1e-9, abs=1e-12), (b, c)
+        if slow[b]["chi_stat"] is None:
+            assert fast[b]["chi_stat"] is None
+        else:
+            assert fast[b]["chi_stat"] == pytest.approx(slow[b]["chi_stat"], rel=1e-9)
