@@ -177,10 +177,11 @@ def _pair_stats_from_arrays(base: dict):
         k = len(values) + int((~present).sum())
         p_at = ref_at / n
         q_at = c / m
-        chi = None
-        if not unseen:
-            e = p_at * m
-            chi = float(((c - e) ** 2 / e).sum() + m * (1.0 - p_at.sum()))
+        # Chi-square over the baseline's values: batch values the baseline
+        # lacks are flagged by ``unseen``, not summed.
+        e = p_at * m
+        with np.errstate(divide="ignore", invalid="ignore"):
+            chi = float(np.where(present, (c - e) ** 2 / e, 0.0).sum() + m * (1.0 - p_at.sum()))
         mid = (p_at + q_at) / 2
         js = 0.0
         with np.errstate(divide="ignore", invalid="ignore"):
