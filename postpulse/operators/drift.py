@@ -119,116 +119,131 @@ _PAIR_STATS = T.StructType([
     T.StructField("base_std", T.DoubleType())])
 
 
-def _baseline_arrays(base_rows) -> dict:
+def _baseline_arrays(base: pd.DataFrame) -> dict:
     """Per feature: sorted values, counts, cumulative counts, the integral of the
     baseline CDF at each value, the total and the population std."""
     import numpy as np
-    by_feature: dict[str, list] = {}
-    for r in base_rows:
-        by_feature.setdefault(r["feature"], []).append((r["value"], r["rows"]))
     out = {}
-    for feature, pairs in by_feature.items():
-        pairs.sort()
-        values = np.array([p[0] for p in pairs], dtype=np.float64)
-        counts = np.array([p[1] for p in pairs], dtype=np.int64)
+    for feature, g in base.groupby("feature"):
+        g = g.sort_values("value", kind="mergesort")
+        values = g["value"].to_numpy(dtype=np.float64)
+        counts = g["rows"].to_numpy(dtype=np.int64)
         cum = np.cumsum(counts)
         n = int(cum[-1])
-        cdf = cum / n
-        integral = np.concatenate([[0.0], np.cumsum(cdf[:-1] * np.diff(values))])
+        integral = np.concatenate([[0.0], np.cumsum((cum[:-1] / n) * np.diff(values))])
         mean = float((values * counts).sum() / n)
         std = float(np.sqrt((counts * (values - mean) ** 2).sum() / n))
         out[feature] = (values, counts, cum, integral, n, std)
     return out
 
 
-def _pair_stats_from_arrays(base: dict):
-    """mapInPandas body: exact statistics of each (batch, feature) row against
-    the broadcast baseline, by binary search; no per-pair copy of the baseline."""
+_LOOKUP = T.StructType([
+    T.StructField("ref_at", T.LongType()), T.StructField("ref_lt", T.LongType()), T.StructField("n", T.LongType()),
+    T.StructField("base_k", T.LongType()), T.StructField("base_std", T.DoubleType()),
+    T.StructField("base_min", T.DoubleType()), T.StructField("base_min_rows", T.LongType()),
+    T.StructField("head", T.DoubleType()), T.StructField("area", T.DoubleType())])
+
+
+def _baseline_lookup(base: dict):
+    """Scalar pandas UDF over rows of one batch's value counts: what the
+    broadcast baseline holds at each value, and the area between the two CDFs
+    on the segment from this value to the next batch value.
+
+    Inputs per row: feature, value, the next batch value (null on the last
+    row), the batch's running count up to this value and its total m.  All
+    lookups are binary searches over a whole Arrow batch at once."""
     import numpy as np
 
     def integral_at(arr, x):
         values, _, cum, integral, n, _ = arr
         i = np.searchsorted(values, x, side="right") - 1
-        out = np.zeros_like(x, dtype=np.float64)
+        out = np.zeros(len(x), dtype=np.float64)
         inside = i >= 0
         ii = i[inside]
         out[inside] = integral[ii] + (cum[ii] / n) * (x[inside] - values[ii])
         return out
 
-    def one(feature, vals, cnts):
-        arr = base.get(feature)
-        if arr is None:
-            return None
-        values, counts, cum, integral, n, std = arr
-        order = np.argsort(vals, kind="mergesort")
-        v = np.asarray(vals, dtype=np.float64)[order]
-        c = np.asarray(cnts, dtype=np.int64)[order]
-        m = int(c.sum())
-        ccum = np.cumsum(c)
-        cprev = ccum - c
-        pos_le = np.searchsorted(values, v, side="right")
-        pos_lt = np.searchsorted(values, v, side="left")
-        ref_le = np.where(pos_le > 0, cum[np.maximum(pos_le - 1, 0)], 0)
-        ref_lt = np.where(pos_lt > 0, cum[np.maximum(pos_lt - 1, 0)], 0)
-        gap = int(max(np.abs(ref_le * m - ccum * n).max(), np.abs(ref_lt * m - cprev * n).max()))
-        present = pos_le > pos_lt
-        ref_at = np.where(present, counts[np.minimum(pos_lt, len(values) - 1)], 0)
-        unseen = bool((~present).any())
-        k = len(values) + int((~present).sum())
-        p_at = ref_at / n
-        q_at = c / m
-        # Chi-square over the baseline's values: batch values the baseline
-        # lacks are flagged by ``unseen``, not summed.
-        e = p_at * m
-        with np.errstate(divide="ignore", invalid="ignore"):
-            chi = float(np.where(present, (c - e) ** 2 / e, 0.0).sum() + m * (1.0 - p_at.sum()))
-        mid = (p_at + q_at) / 2
-        js = 0.0
-        with np.errstate(divide="ignore", invalid="ignore"):
-            js += 0.5 * float(np.where(p_at > 0, p_at * np.log(p_at / mid), 0.0).sum())
-            js += 0.5 * float(np.where(q_at > 0, q_at * np.log(q_at / mid), 0.0).sum())
-        js += 0.5 * math.log(2.0) * max(0.0, 1.0 - float(p_at.sum()))
-        # Wasserstein: the area between the CDFs, cut at the batch values; inside
-        # each cut the batch CDF is a constant g and the baseline CDF crosses g once.
-        lo = min(values[0], v[0])
-        hi = max(values[-1], v[-1])
-        starts = np.concatenate([[lo], v])
-        ends = np.concatenate([v, [hi]])
-        levels_num = np.concatenate([[0], ccum])
-        first_ge = np.searchsorted(cum * m, levels_num * n, side="left")
-        cross = np.where(levels_num == 0, -np.inf, values[np.minimum(first_ge, len(values) - 1)])
-        cross = np.clip(cross, starts, ends)
-        g = levels_num / m
-        ia, ib, ic = integral_at(arr, starts), integral_at(arr, ends), integral_at(arr, cross)
-        area = g * (cross - starts) - (ic - ia) + (ib - ic) - g * (ends - cross)
-        smallest = min(values[0], v[0])
-        x1 = int(counts[0]) if values[0] == smallest else 0
-        x2 = int(c[0]) if v[0] == smallest else 0
-        return (n, m, k, gap, float(np.maximum(area, 0.0).sum()), chi, unseen, math.sqrt(max(js, 0.0)), x1, x2, std)
-
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for b, f, vals, cnts in zip(pdf["batch_id"], pdf["feature"], pdf["values"], pdf["counts"]):
-                got = one(f, vals, cnts)
-                if got is not None:
-                    rows.append((b, f, *got))
-            yield pd.DataFrame(rows, columns=_PAIR_STATS.fieldNames())
-    return run
-
-
-def pair_statistics_broadcast(profile: DataFrame, baseline_rows: list) -> DataFrame:
-    """Pair statistics with the baseline broadcast (its size already checked):
-    one row per (batch, feature) holding that batch's own value counts."""
-    base = profile.sparkSession.sparkContext.broadcast(_baseline_arrays(baseline_rows))
-    pairs = (profile.where(F.col("batch_id") != BASELINE_ID).groupBy("batch_id", "feature")
-             .agg(F.collect_list("value").alias("values"), F.collect_list("rows").alias("counts")))
-    slots = max(2, profile.sparkSession.sparkContext.defaultParallelism * 2)
-
-    def body(batches):
-        return _pair_stats_from_arrays(base.value)(batches)
-
-    return pairs.repartition(slots, "batch_id", "feature").mapInPandas(body, _PAIR_STATS)
+    @F.pandas_udf(_LOOKUP)
+    def lookup(feature: pd.Series, value: pd.Series, nxt: pd.Series, ccum: pd.Series, m: pd.Series) -> pd.DataFrame:
+        size = len(feature)
+        out = {f.name: np.zeros(size, dtype=np.float64 if f.dataType == T.DoubleType() else np.int64)
+               for f in _LOOKUP.fields}
+        feats = feature.to_numpy()
+        for name in pd.unique(feats):
+            arr = base.get(name)
+            if arr is None:
+                continue
+            values, counts, cum, _, n, std = arr
+            idx = np.flatnonzero(feats == name)
+            v = value.to_numpy(dtype=np.float64)[idx]
+            level = ccum.to_numpy(dtype=np.int64)[idx]
+            mm = m.to_numpy(dtype=np.int64)[idx]
+            le = np.searchsorted(values, v, side="right")
+            lt = np.searchsorted(values, v, side="left")
+            ref_le = np.where(le > 0, cum[np.maximum(le - 1, 0)], 0)
+            ref_lt = np.where(lt > 0, cum[np.maximum(lt - 1, 0)], 0)
+            end = nxt.to_numpy(dtype=np.float64, na_value=np.nan)[idx]
+            end = np.where(np.isnan(end), np.maximum(v, values[-1]), end)
+            # On [v, end) the batch CDF is the constant g = level / m and the
+            # baseline CDF, non-decreasing, first reaches g at ``cross``.
+            first_ge = np.searchsorted(cum, -((-level * n) // mm), side="left")
+            cross = np.clip(values[np.minimum(first_ge, len(values) - 1)], v, end)
+            g = level / mm
+            i_start, i_end, i_cross = integral_at(arr, v), integral_at(arr, end), integral_at(arr, cross)
+            area = g * (cross - v) - (i_cross - i_start) + (i_end - i_cross) - g * (end - cross)
+            out["ref_at"][idx] = ref_le - ref_lt
+            out["ref_lt"][idx] = ref_lt
+            out["n"][idx] = n
+            out["base_k"][idx] = len(values)
+            out["base_std"][idx] = std
+            out["base_min"][idx] = values[0]
+            out["base_min_rows"][idx] = counts[0]
+            out["head"][idx] = i_start
+            out["area"][idx] = np.maximum(area, 0.0)
+        return pd.DataFrame(out)
+
+    return lookup
+
+
+def pair_statistics_broadcast(profile: DataFrame, baseline: pd.DataFrame) -> DataFrame:
+    """Pair statistics with the baseline value counts broadcast (their size
+    already checked).  Each batch row looks up the baseline at its value; the
+    statistics are then sums and maxima per (batch, feature) over the batch's
+    own distinct values, so work grows with the batch rows only."""
+    arrays = _baseline_arrays(baseline)
+    lookup = _baseline_lookup(arrays)
+    cur = profile.where((F.col("batch_id") != BASELINE_ID) & F.col("feature").isin(list(arrays)))
+    part = Window.partitionBy("batch_id", "feature")
+    ordered = part.orderBy("value")
+    cur = (cur.withColumn("m", F.sum("rows").over(part))
+           .withColumn("ccum", F.sum("rows").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+           .withColumn("next_value", F.lead("value").over(ordered))
+           .withColumn("first", F.row_number().over(ordered) == 1))
+    b = cur.withColumn("b", lookup("feature", "value", "next_value", "ccum", "m"))
+    c, m, n = F.col("rows"), F.col("m"), F.col("b.n")
+    ref_at, ref_lt = F.col("b.ref_at"), F.col("b.ref_lt")
+    cprev = F.col("ccum") - c
+    gap = F.greatest(F.abs((ref_lt + ref_at) * m - F.col("ccum") * n), F.abs(ref_lt * m - cprev * n))
+    expected = ref_at * m / n
+    p, q = ref_at / n, c / m
+    mid = (p + q) / 2
+    js = (F.when(p > 0, 0.5 * p * F.log(p / mid)).otherwise(F.lit(0.0)) + 0.5 * q * F.log(q / mid))
+    out = b.groupBy("batch_id", "feature").agg(
+        F.first(n).alias("n"), F.first(m).alias("m"),
+        (F.first("b.base_k") + F.sum((ref_at == 0).cast("long"))).alias("k"),
+        F.max(gap).alias("ks_gap"),
+        (F.sum("b.area") + F.max(F.when(F.col("first"), F.col("b.head")))).alias("wasserstein"),
+        (F.sum(F.when(ref_at > 0, (c - expected) ** 2 / expected).otherwise(F.lit(0.0)))
+         + F.first(m) * (F.lit(1.0) - F.sum(ref_at) / F.first(n))).alias("chi_stat"),
+        F.max(ref_at == 0).alias("unseen"),
+        (F.sum(js) + 0.5 * math.log(2.0) * (F.lit(1.0) - F.sum(ref_at) / F.first(n))).alias("__js"),
+        F.max(F.when(F.col("first"), F.when(F.col("b.base_min") <= F.col("value"), F.col("b.base_min_rows"))
+                     .otherwise(F.lit(0)))).alias("x1"),
+        F.max(F.when(F.col("first"), F.when(F.col("value") <= F.col("b.base_min"), c)
+                     .otherwise(F.lit(0)))).alias("x2"),
+        F.first("b.base_std").alias("base_std"))
+    out = out.withColumn("js_distance", F.sqrt(F.greatest(F.lit(0.0), F.col("__js"))))
+    return out.select(*_PAIR_STATS.fieldNames())
 
 
 def pair_statistics_auto(profile: DataFrame, broadcast_baseline: bool | None = None) -> DataFrame:
@@ -237,7 +252,7 @@ def pair_statistics_auto(profile: DataFrame, broadcast_baseline: bool | None = N
     if broadcast_baseline is None:
         broadcast_baseline = base.count() <= MAX_BROADCAST_BASELINE
     if broadcast_baseline:
-        rows = base.limit(MAX_BROADCAST_BASELINE + 1).collect()
+        rows = base.limit(MAX_BROADCAST_BASELINE + 1).toPandas()
         if len(rows) <= MAX_BROADCAST_BASELINE:
             return pair_statistics_broadcast(profile, rows)
     return pair_statistics(profile, False)

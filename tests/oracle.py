@@ -47,9 +47,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("f", round(v, 6) + 0.0)
+        return ("f", v + 0.0)
     if isinstance(v, decimal.Decimal):
-        return ("f", round(float(v), 6) + 0.0)
+        return ("f", float(v) + 0.0)
     if isinstance(v, bool):
         return ("b", v)
     if isinstance(v, int):
@@ -65,8 +65,28 @@ def _norm(v):
     return ("v", v)
 
 
+def _coarse(v):
+    """Sort key: floats rounded well above their last-bit noise."""
+    if isinstance(v, tuple):
+        if v and v[0] == "f":
+            x = v[1]
+            return ("f", x if math.isinf(x) or x == int(x) else round(x, 6))
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def normalized(rows) -> list:
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=lambda r: repr(_coarse(r)))
+
+
+def same(a, b, rel: float = 1e-9, abs_tol: float = 1e-9) -> bool:
+    """Equal normalized values, floats within a relative tolerance (summation
+    order differs between engines and between runs)."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        if a and b and a[0] == "f" and b[0] == "f":
+            return math.isclose(a[1], b[1], rel_tol=rel, abs_tol=abs_tol)
+        return len(a) == len(b) and all(same(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
 
 
 def compare(spark, name: str, base_dir: str) -> tuple[list, list]:

@@ -141,3 +141,27 @@ def test_broadcast_and_join_paths_agree(spark):
             assert fast[b]["chi_stat"] is None
         else:
             assert fast[b]["chi_stat"] == pytest.approx(slow[b]["chi_stat"], rel=1e-9)
+
+
+def test_both_paths_match_numpy_on_odd_batches(spark):
+    rng = np.random.default_rng(12)
+    base = np.round(rng.normal(0.3, 0.4, 700), 4)
+    batches = {1: np.array([-5.0]), 2: np.array([9.0, 9.0, 9.5]), 3: base[:40] + 0.0001,
+               4: np.round(rng.uniform(-2, 2, 95), 4), 5: np.array([float(base.min())] * 3),
+               6: np.array([float(base.max()), float(base.min())])}
+    profile = D.drift_profile(_samples(spark, base, batches))
+    for stats_df in (D.pair_statistics_auto(profile, True), D.pair_statistics(profile, False)):
+        got = {r.batch_id: r for r in stats_df.collect()}
+        for b, cur in batches.items():
+            ks, w, js, chi, sd = _brute(base, cur)
+            t = got[b]
+            assert t.ks_gap / (t.n * t.m) == pytest.approx(ks, abs=1e-12), b
+            assert t.wasserstein == pytest.approx(w, rel=1e-9, abs=1e-12), b
+            assert t.js_distance == pytest.approx(js, abs=1e-9), b
+            assert t.base_std == pytest.approx(sd, rel=1e-12), b
+            assert t.k == len(np.union1d(base, cur)), b
+            assert t.unseen == (chi is None), b
+            if chi is not None:
+                assert t.chi_stat == pytest.approx(chi, rel=1e-9), b
+            smallest = min(base.min(), cur.min())
+            assert (t.x1, t.x2) == (int((base == smallest).sum()), int((cur == smallest).sum())), b
