@@ -19,7 +19,7 @@ def _bucket(ts: Column, seconds: int) -> Column:
 
 def asof_latest(left: DataFrame, right: DataFrame, keys: list[str], left_time: str,
                 right_time: str, tiebreak: list[str], values: list[str],
-                lookback_seconds: int | None = None, bucket_seconds: int = 86_400,
+                lookback_seconds: int | None = None, bucket_seconds: int = 3_600,
                 match: str = "match") -> DataFrame:
     """For every left row, the newest right row with the same keys whose time is
     at or before the left time (and, with ``lookback_seconds``, not older than
@@ -27,21 +27,21 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: list[str], left_time: s
     rows with a struct column ``match`` of ``[right_time, *tiebreak, *values]``,
     null when there is no such row.  Left rows are never dropped or repeated.
 
-    With a lookback the right rows are copied into the buckets they can serve
-    (bucket width at least the lookback, so two copies).  Without one, each
-    bucket's newest right row is carried forward over a per-bucket table.
+    Rows are matched inside (keys, time bucket) partitions; a left row with no
+    right row earlier in its own bucket takes the newest right row of the
+    latest earlier bucket, carried forward over a table with one row per
+    (keys, bucket).  A lookback is a filter on the match: the newest row at or
+    before t lies in [t - lookback, t] exactly when any row does.  So buckets
+    stay small (an hour by default) whatever the lookback, and a hot key is
+    cut into one window partition per hour.
     """
     payload = list(dict.fromkeys([right_time, *tiebreak, *values]))
     lcols = left.columns
-    if lookback_seconds is not None:
-        bucket_seconds = max(bucket_seconds, lookback_seconds)
     rt = F.col("__t")
     r = right.select(*[F.col(k) for k in keys], F.col(right_time).alias("__t"),
                      F.struct(*[F.col(c) for c in payload]).alias("__r"),
                      *[F.col(c).alias(f"__tb{i}") for i, c in enumerate(tiebreak)])
     r = r.withColumn("__b", _bucket(rt, bucket_seconds))
-    if lookback_seconds is not None:
-        r = r.withColumn("__b", F.explode(F.array(F.col("__b"), F.col("__b") + 1)))
     l = left.select(*[F.col(c) for c in lcols], F.col(left_time).alias("__t"))
     l = l.withColumn("__b", _bucket(rt, bucket_seconds)).withColumn("__lid", F.lit(True))
 
@@ -51,12 +51,8 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: list[str], left_time: s
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = rows.withColumn("__m", F.last("__r", ignorenulls=True).over(w))
     found = rows.where(F.col("__lid"))
-    if lookback_seconds is not None:
-        oldest = F.col("__t") - F.make_dt_interval(secs=F.lit(lookback_seconds))
-        found = found.withColumn("__m", F.when(F.col("__m")[right_time] >= oldest, F.col("__m")))
-        return found.select(*lcols, F.col("__m").alias(match))
 
-    # Unbounded lookback: carry each bucket's newest right row to later buckets.
+    # Carry each bucket's newest right row to later buckets.
     newest = r.groupBy(*keys, "__b").agg(
         F.max_by("__r", F.struct(F.col("__t"), *[F.col(f"__tb{i}") for i in range(len(tiebreak))])).alias("__c"))
     missing = found.where(F.col("__m").isNull()).select(*keys, "__b").distinct()
@@ -67,18 +63,23 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: list[str], left_time: s
     wc = wk.orderBy("__b", (~F.col("__q")).cast("int")).rowsBetween(Window.unboundedPreceding, -1)
     carried = (carry_rows.withColumn("__carry", F.last("__c", ignorenulls=True).over(wc))
                .where(F.col("__q")).select(*keys, "__b", "__carry"))
-    done = found.where(F.col("__m").isNotNull()).select(*lcols, F.col("__m").alias(match))
+    done = found.where(F.col("__m").isNotNull()).select(*lcols, "__t", F.col("__m").alias(match))
     todo = (found.where(F.col("__m").isNull()).drop("__m")
             .join(carried, [*keys, "__b"], "left")
-            .select(*lcols, F.col("__carry").alias(match)))
-    return done.unionByName(todo)
+            .select(*lcols, "__t", F.col("__carry").alias(match)))
+    out = done.unionByName(todo)
+    if lookback_seconds is not None:
+        oldest = F.col("__t") - F.make_dt_interval(secs=F.lit(lookback_seconds))
+        out = out.withColumn(match, F.when(F.col(match)[right_time] >= oldest, F.col(match)))
+    return out.select(*lcols, match)
 
 
 def running_total_at(events: DataFrame, points: DataFrame, time: str, delta: str,
-                     bucket_seconds: int = 86_400, total: str = "running_total") -> DataFrame:
+                     bucket_seconds: int = 60, total: str = "running_total") -> DataFrame:
     """For every point, the sum of ``delta`` over events with time at or before
     the point's time.  A prefix sum computed per bucket, plus the totals of all
-    earlier buckets (a table with one row per bucket)."""
+    earlier buckets (a table with one row per bucket, so its size follows the
+    time span, not the data; a bucket of a minute keeps each sort small)."""
     ev = events.select(F.col(time).alias("__t"), F.col(delta).cast("bigint").alias("__d"))
     ev = ev.withColumn("__b", _bucket(F.col("__t"), bucket_seconds))
     pcols = points.columns

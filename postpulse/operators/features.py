@@ -34,8 +34,8 @@ def training_features(entities: DataFrame, features: DataFrame, event_time: str
     """For each entity row, the features of the newest version with
     ``event_timestamp - ttl <= event_time <= event_timestamp``, else nulls.
 
-    A point-in-time (as-of) join: one shuffle on (post_id, time bucket), with
-    each feature row copied to the two buckets it can serve."""
+    A point-in-time (as-of) join on (post_id, hourly time bucket); the TTL is a
+    filter on the newest version at or before the entity time."""
     tiebreak = [c for c in VERSION_ORDER if c != event_time]
     if event_time == "fetched_at":
         tiebreak = ["written_at"]

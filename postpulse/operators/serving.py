@@ -74,8 +74,8 @@ def serve_post_lookups(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Each lookup answered from the cache as it stood at the request time: the
     post's newest write at or before ``ts``, live while ``ts < written_at + 24 h``.
 
-    An as-of join whose right rows are copied into two day buckets, so a hot post
-    is split by day rather than landing in one task."""
+    An as-of join over hourly (post, time bucket) partitions, so a hot post is
+    split by hour rather than landing in one task."""
     values = ["title", "author", "score", "num_comments", "text", "created_at"]
     joined = asof_latest(requests, history.withColumnRenamed("id", "post_id"), ["post_id"], "ts", "written_at",
                          ["fetched_at"], values, lookback_seconds=CACHE_TTL_SECONDS)
