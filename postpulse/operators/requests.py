@@ -5,9 +5,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.operators.quantile import nearest_rank
+
 METRICS_PATH = "/metrics"
 # Default latency histogram bounds of the Prometheus client, in seconds, as exported.
 LATENCY_BOUNDS = ["0.005", "0.01", "0.025", "0.05", "0.075", "0.1", "0.25", "0.5", "0.75",
@@ -69,17 +71,13 @@ def _buckets(requests: DataFrame, minutes: int) -> DataFrame:
 def request_rate_p95(requests: DataFrame, minutes: int = 5) -> DataFrame:
     """Per bucket and path: requests, rate and the exact nearest-rank p95 latency.
 
-    The p95 is the value at 1-based rank ceil(0.95 n) of the sorted durations,
-    found with one window sort per (bucket, path) and integer rank arithmetic."""
+    The p95 is the value at 1-based rank ceil(0.95 n) of the sorted durations.
+    Small (bucket, path) groups are ranked with a window sort; a hot path is
+    narrowed by binned counts first, so no task sorts a whole hot group."""
     b = _buckets(requests, minutes)
-    part = Window.partitionBy("bucket_start", "path")
-    ranked = (b.withColumn("__n", F.count(F.lit(1)).over(part))
-              .withColumn("__rn", F.row_number().over(part.orderBy("duration_s"))))
-    target = (F.col("__n") * 95 + 99).cast("bigint") / 100
-    return (ranked.where(F.col("__rn") == F.floor(target))
-            .select("bucket_start", "path", F.col("__n").alias("requests"),
-                    (F.col("__n") / F.lit(minutes * 60.0)).alias("rate_per_s"),
-                    F.col("duration_s").alias("p95_latency")))
+    q = nearest_rank(b, ["bucket_start", "path"], "duration_s", 95, "p95_latency")
+    return q.select("bucket_start", "path", F.col("n").alias("requests"),
+                    (F.col("n") / F.lit(minutes * 60.0)).alias("rate_per_s"), "p95_latency")
 
 
 def request_rate_p95_approx(requests: DataFrame, minutes: int = 5, accuracy: int = 10_000) -> DataFrame:

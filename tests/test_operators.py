@@ -259,3 +259,26 @@ def test_write_history_days_uses_first_write_date_and_replaces_batches(spark, tm
     rows = sorted((r.batch_id, r.score, r.year, r.month, r.day) for r in back.collect())
     assert rows == [(1, 99, 2024, 3, 5), (2, 1, 2024, 3, 5)]
     assert back.where("year = 2024 and month = 3 and day = 5").count() == 2
+
+
+@pytest.mark.parametrize("max_sort_rows", [1, 7, 10_000])
+def test_nearest_rank_matches_sorting(spark, max_sort_rows):
+    import numpy as np
+
+    from postpulse.operators.quantile import nearest_rank
+    rng = np.random.default_rng(5)
+    rows = []
+    # A hot group, tied values, a one-value group, a two-row group and spread-out values.
+    rows += [("hot", float(v)) for v in np.round(rng.exponential(0.05, 3000), 6)]
+    rows += [("ties", 0.25)] * 40 + [("ties", 0.5)] * 3
+    rows += [("one", 7.0)]
+    rows += [("two", 1.0), ("two", 1e-9)]
+    rows += [("wide", float(v)) for v in [1e-12, 1e-6, 1e-3, 1.0, 1e3, 1e6, 40.0, 0.0]]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: (r.n, r.q) for r in nearest_rank(df, ["g"], "x", 95, "q", max_sort_rows=max_sort_rows,
+                                                 bins=16).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        xs = sorted(x for k, x in rows if k == g)
+        want[g] = (len(xs), xs[-(-95 * len(xs) // 100) - 1])
+    assert got == want
