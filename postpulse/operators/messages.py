@@ -69,10 +69,15 @@ def _checks(v: Column) -> dict[str, Column]:
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
-    """Every message with ``error`` (null when valid) and the typed ``post`` struct."""
+    """Every message with ``error`` (null when valid) and the typed ``post`` struct.
+
+    Both come out of a one-row generator: a filter on ``error`` cannot be
+    pushed below it, so the JSON is parsed and checked once per message rather
+    than once per use of each check in a pushed-down filter."""
     parsed = _parsed(messages)
     c = _checks(F.col("__v"))
-    return parsed.withColumns({"post": c["typed"], "error": c["error"]}).drop("__v")
+    checked = F.inline(F.array(F.struct(c["typed"].alias("post"), c["error"].alias("error"))))
+    return parsed.select(*[col for col in parsed.columns if col != "__v"], checked)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
