@@ -156,7 +156,13 @@ class Consumer:
             F.count(F.lit(1)).alias("last_batch_size"),
             F.sum(F.col("score").cast("decimal(38,0)")).alias("__s"),
             F.max("timestamp").alias("__event_time"))
-        cached = self.spark.read.parquet(o.cache).select("id", "written_at")
+        # Only writes in the 24 hours before the epoch's earliest batch time can
+        # still be live, so the scan of the cache log stays bounded (and skips
+        # older row groups by their statistics) however long the stream runs.
+        earliest = per_batch.agg(F.min("__event_time")).first()[0]
+        horizon = F.lit(earliest) - F.make_dt_interval(secs=F.lit(CACHE_TTL_SECONDS))
+        cached = (self.spark.read.parquet(o.cache).select("id", "written_at")
+                  .where(F.col("written_at") > horizon))
         live = live_posts_at(cached, per_batch, "__event_time", "total_posts_cached")
         stats = live.select("batch_id", "last_batch_size", iso_utc_micros(F.lit(written_at)).alias("last_batch_time"),
                             half_even_mean("__s", "last_batch_size").alias("avg_score"), "total_posts_cached")

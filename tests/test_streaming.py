@@ -56,6 +56,23 @@ def test_consumer_restart_matches_single_run(spark, split_topic, tmp_path):
     assert hist.count() == hist.select("partition", "offset").distinct().count()
     # The baseline was stored once, by the first micro-batch.
     assert spark.read.parquet(resumed.baseline).select("baseline_batch_id").distinct().count() == 1
+    _check_live_counts(spark, resumed, read_table(spark, data_dir("sf0.01"), "post_messages"))
+
+
+def _check_live_counts(spark, outputs, messages):
+    """Every batch's total_posts_cached equals a direct count over the cache log
+    as it stood after the batch's micro-batch: posts with a cache write in the
+    24 hours up to the batch's newest message."""
+    times = (C.read_history(spark, outputs).join(messages.select("partition", "offset", "timestamp"),
+                                                  ["partition", "offset"])
+             .groupBy("epoch", "batch_id").agg(F.max("timestamp").alias("t")))
+    writes = spark.read.parquet(outputs.cache).select("id", "written_at", F.col("epoch").alias("w_epoch"))
+    live = ((writes.w_epoch <= times.epoch) & (writes.written_at <= times.t)
+            & (writes.written_at > times.t - F.expr("INTERVAL 24 HOURS")))
+    want = {(r.epoch, r.batch_id): r.n for r in times.join(writes, live, "left")
+            .groupBy("epoch", "batch_id").agg(F.countDistinct("id").alias("n")).collect()}
+    got = {(r.epoch, r.batch_id): r.total_posts_cached for r in spark.read.parquet(outputs.stats).collect()}
+    assert len(got) > 0 and got == want
 
 
 def test_consumer_replayed_epoch_replaces_its_output(spark, split_topic, tmp_path):
