@@ -6,6 +6,7 @@ computed exactly in Spark; these functions only turn them into p-values.
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -71,8 +72,12 @@ def kolmogorov_sf(x: float) -> float:
     return float(min(1.0, max(0.0, total)))
 
 
+@functools.lru_cache(maxsize=65_536)
 def ks_pvalue(h: int, n: int, m: int) -> float:
-    """Exact for samples of at most 10,000 values each, else asymptotic."""
+    """Exact for samples of at most 10,000 values each, else asymptotic.
+
+    A pure function of three integers, and batches of one size against one
+    baseline repeat them often, so each Python worker remembers recent ones."""
     if n <= EXACT_KS_LIMIT and m <= EXACT_KS_LIMIT:
         return ks_exact_pvalue(h, n, m)
     d = h / (n * m)
