@@ -8,6 +8,7 @@ from postpulse.operators import history as H
 from postpulse.operators import requests as R
 from postpulse.operators import serving as S
 from postpulse.plans.common import MODEL_NAME, lexicon_model, table
+from postpulse.session import shared_dir
 
 
 def _requests(spark, base_dir):
@@ -48,5 +49,8 @@ def serve_post_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def serve_stats_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    stats = H.batch_stats(table(spark, base_dir, "post_history"))
+    """The as-of lookup reads the per-batch stats several times; they are one row
+    per batch, so they are computed once and checkpointed to the shared folder."""
+    shared_dir(spark)
+    stats = H.batch_stats(table(spark, base_dir, "post_history")).checkpoint(eager=True)
     return S.serve_stats_requests(S.stats_requests(table(spark, base_dir, "http_log")), stats)
