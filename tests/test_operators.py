@@ -282,3 +282,12 @@ def test_nearest_rank_matches_sorting(spark, max_sort_rows):
         xs = sorted(x for k, x in rows if k == g)
         want[g] = (len(xs), xs[-(-95 * len(xs) // 100) - 1])
     assert got == want
+
+
+def test_p95_series_same_when_every_group_is_narrowed(spark):
+    from conftest import data_dir
+    from postpulse.sources.tables import read_table
+    requests = R.served_requests(read_table(spark, data_dir("sf0.01"), "http_log"))
+    plain = sorted(tuple(r) for r in R.request_rate_p95(requests).collect())
+    narrowed = sorted(tuple(r) for r in R.request_rate_p95(requests, max_sort_rows=3, bins=8).collect())
+    assert len(plain) > 0 and narrowed == plain
