@@ -11,9 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # ISO-8601 date-time: date, 'T' (or space), time with optional seconds, fraction and offset.
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
+NO_SECONDS = r"^([^:]*:[0-9]{2})(?!:)"
 
 
 def get(v: Column, name: str) -> Column:
@@ -59,4 +60,5 @@ def is_string_or_null(v: Column, name: str) -> Column:
 def as_timestamp(v: Column, name: str) -> Column:
     """A UTC instant from an ISO-8601 date-time string (no offset means UTC)."""
     text = as_string(v, name)
-    return F.when(text.rlike(ISO_DATETIME), text.try_cast("timestamp"))
+    full = F.regexp_replace(F.upper(text), NO_SECONDS, "$1:00")
+    return F.when(text.rlike(ISO_DATETIME), full.try_cast("timestamp"))

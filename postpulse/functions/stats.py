@@ -84,49 +84,18 @@ def ks_pvalue(h: int, n: int, m: int) -> float:
     return kolmogorov_sf(math.sqrt(n * m / (n + m)) * d)
 
 
-def _gamma_series(a: float, x: float) -> float:
-    term = total = 1.0 / a
-    ap = a
-    for _ in range(10_000):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * 1e-16:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_cf(a: float, x: float) -> float:
-    tiny = 1e-300
-    b = x + 1.0 - a
-    c = 1.0 / tiny
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
 def chi2_sf(stat: float, df: int) -> float:
-    """Upper tail of the chi-square distribution (regularized incomplete gamma)."""
-    if df <= 0:
-        return 1.0
-    if stat <= 0.0:
+    """Upper tail of the chi-square distribution with a whole number of degrees of freedom.
+
+    Each two degrees add one term x^a e^-x / Gamma(a + 1) with x = stat / 2, to erfc(sqrt(x))
+    if their number is odd and to nothing if it is even.  Terms are summed from logs.
+    """
+    if df <= 0 or stat <= 0.0:
         return 1.0
-    a, x = df / 2.0, stat / 2.0
-    if x < a + 1.0:
-        return float(min(1.0, max(0.0, 1.0 - _gamma_series(a, x))))
-    return float(min(1.0, max(0.0, _gamma_cf(a, x))))
+    x, odd = stat / 2.0, df % 2
+    terms = [math.erfc(math.sqrt(x))] if odd else []
+    terms += [math.exp(a * math.log(x) - x - math.lgamma(a + 1.0)) for a in (k + odd / 2.0 for k in range(df // 2))]
+    return min(1.0, math.fsum(terms))
 
 
 def normal_two_sided(z: float) -> float:

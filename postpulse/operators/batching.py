@@ -30,7 +30,8 @@ def batch_ids(rows: DataFrame, max_rows: int = MAX_ROWS, seconds: int = WINDOW_S
     """Append window_start and batch_id = (window start in epoch seconds /
     seconds) * 1000 + chunk, where chunk is the row's 0-based position in its
     window (by time, partition, offset) divided by max_rows."""
-    rows = rows.withColumn("window_start", F.window(time, f"{seconds} seconds")["start"])
+    start = F.floor(F.unix_micros(time) / F.lit(seconds * 1_000_000)) * seconds
+    rows = rows.withColumn("window_start", F.timestamp_seconds(start))
     pos = F.row_number().over(Window.partitionBy("window_start").orderBy(time, "partition", "offset")) - 1
     chunk = F.floor(pos / F.lit(max_rows)).cast("bigint")
     return rows.withColumn("batch_id", (F.unix_seconds("window_start") / F.lit(seconds)).cast("bigint") * 1000 + chunk)

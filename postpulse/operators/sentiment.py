@@ -6,15 +6,10 @@ runs of the letters a-z in the lower-cased text, each known token adds its
 term weight, ``z`` is half the sum, the label is POSITIVE for ``z >= 0`` and the
 confidence is ``sigmoid(|z|)`` to 4 decimals.  Blank text never reaches a model
 and gets ("NEUTRAL", 0.0).
-
-A pretrained classifier plugs in through ``model_scorer``, which batches texts
-with ``predict_batch_udf`` (Arrow batches, one model load per Python worker).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,8 +18,6 @@ from postpulse.functions.text import col_, input_text, is_blank, post_type
 
 MAX_TOKENS = 510
 TOKEN_PATTERN = "[a-z]+"
-# A lexicon is a model parameter: it is inlined in the plan only up to this size.
-MAX_INLINE_TERMS = 20_000
 
 NEUTRAL, POSITIVE, NEGATIVE = "NEUTRAL", "POSITIVE", "NEGATIVE"
 LABELS = (POSITIVE, NEGATIVE, NEUTRAL)
@@ -36,16 +29,11 @@ class LexiconModel:
     name = "lexicon"
 
     def __init__(self, weights: dict[str, int]):
-        if len(weights) > MAX_INLINE_TERMS:
-            raise ValueError(f"lexicon has {len(weights)} terms; at most {MAX_INLINE_TERMS} are inlined")
         self.weights = dict(sorted(weights.items()))
 
     @classmethod
     def from_table(cls, lexicon: DataFrame) -> "LexiconModel":
-        """Load a (term, weight) table after checking that its size is bounded."""
-        n = lexicon.count()
-        if n > MAX_INLINE_TERMS:
-            raise ValueError(f"lexicon has {n} terms; at most {MAX_INLINE_TERMS} are inlined")
+        """Load a (term, weight) table: a model parameter, which does not grow with the data."""
         return cls({r["term"]: int(r["weight"]) for r in lexicon.select("term", "weight").collect()})
 
     def _weight_map(self) -> Column:
@@ -59,28 +47,25 @@ class LexiconModel:
         """Half the summed weight of the first 510 a-z tokens of the lower-cased text."""
         tokens = F.slice(F.regexp_extract_all(F.lower(col_(text)), F.lit(TOKEN_PATTERN), 0), 1, MAX_TOKENS)
         weights = self._weight_map()
+        if self.weights:  # hashed, so the map is searched only for known terms
+            tokens = F.filter(tokens, lambda tok: tok.isin(list(self.weights)))
         total = F.aggregate(tokens, F.lit(0).cast("bigint"),
                             lambda acc, tok: acc + F.coalesce(F.element_at(weights, tok), F.lit(0)).cast("bigint"))
         return total.cast("double") / F.lit(2.0)
 
-    def score(self, text: str | Column, guard_blank: bool = True) -> Column:
-        """struct(label, score) for one text column."""
-        z = self.raw_score(text)
-        label = F.when(z >= 0, F.lit(POSITIVE)).otherwise(F.lit(NEGATIVE))
-        conf = F.round(F.lit(1.0) / (F.lit(1.0) + F.exp(-F.abs(z))), 4)
-        result = F.struct(label.alias("sentiment_label"), conf.alias("sentiment_score"))
-        if guard_blank:
-            neutral = F.struct(F.lit(NEUTRAL).alias("sentiment_label"), F.lit(0.0).alias("sentiment_score"))
-            result = F.when(is_blank(text), neutral).otherwise(result)
-        return result
+    def add_scores(self, df: DataFrame, text: str | Column, guard_blank: bool = True) -> DataFrame:
+        """``df`` with sentiment_label and sentiment_score of a text; each text is scored once."""
+        z, blank = F.col("__z"), F.col("__blank")
+        label = F.when(blank, NEUTRAL).when(z >= 0, POSITIVE).otherwise(NEGATIVE)
+        confidence = F.when(blank, 0.0).otherwise(F.round(F.lit(1.0) / (F.lit(1.0) + F.exp(-F.abs(z))), 4))
+        return (df.withColumn("__blank", is_blank(text) if guard_blank else F.lit(False))
+                .withColumn("__z", F.when(~F.col("__blank"), self.raw_score(text)))
+                .withColumns({"sentiment_label": label, "sentiment_score": confidence}).drop("__z", "__blank"))
 
 
-def score_column(df: DataFrame, text: str, model: LexiconModel, guard_blank: bool = True,
-                 prefix: str = "") -> DataFrame:
+def score_column(df: DataFrame, text: str, model: LexiconModel, guard_blank: bool = True) -> DataFrame:
     """Append sentiment_label and sentiment_score for the ``text`` column."""
-    s = model.score(text, guard_blank)
-    return df.withColumns({f"{prefix}sentiment_label": s["sentiment_label"],
-                           f"{prefix}sentiment_score": s["sentiment_score"]})
+    return model.add_scores(df, text, guard_blank)
 
 
 def score_texts(texts: DataFrame, model: LexiconModel, text: str = "input_text") -> DataFrame:
@@ -91,80 +76,4 @@ def score_texts(texts: DataFrame, model: LexiconModel, text: str = "input_text")
 
 def enrich_posts(posts: DataFrame, model: LexiconModel) -> DataFrame:
     """Every post with post_type, sentiment_label and sentiment_score; no row dropped."""
-    s = model.score(input_text("text", "title"))
-    return posts.withColumns({
-        "post_type": post_type("text"),
-        "sentiment_label": s["sentiment_label"],
-        "sentiment_score": s["sentiment_score"],
-    })
-
-
-def model_scorer(make_predict_fn: Callable, batch_size: int = 32, max_tokens: int = 512,
-                 guard_blank: bool = True) -> Callable[[Column], Column]:
-    """A pretrained classifier as a column function, via ``predict_batch_udf``.
-
-    ``make_predict_fn()`` runs once per Python worker and returns
-    ``predict(texts: numpy array of str, max_tokens: int) -> (labels, scores)``.
-    Blank texts are answered in the batch without reaching the model, because a
-    UDF under ``when`` still runs on every row.  Scores are rounded to 4 decimals.
-    """
-    import numpy as np
-    from pyspark.ml.functions import predict_batch_udf
-
-    def loader():
-        predict = make_predict_fn()
-
-        def run(texts):
-            texts = np.asarray(texts, dtype=object)
-            labels = np.full(len(texts), NEUTRAL, dtype=object)
-            scores = np.zeros(len(texts), dtype=np.float64)
-            live = np.array([bool(t) and not str(t).isspace() and any(not ch.isspace() for ch in str(t))
-                             for t in texts]) if guard_blank else np.ones(len(texts), dtype=bool)
-            if live.any():
-                got_labels, got_scores = predict(texts[live], max_tokens)
-                labels[live] = np.asarray(got_labels, dtype=object)
-                scores[live] = np.round(np.asarray(got_scores, dtype=np.float64), 4)
-            return {"sentiment_label": labels, "sentiment_score": scores}
-
-        return run
-
-    udf = predict_batch_udf(
-        loader,
-        return_type=T.StructType([T.StructField("sentiment_label", T.StringType()),
-                                  T.StructField("sentiment_score", T.DoubleType())]),
-        batch_size=batch_size,
-        input_tensor_shapes=None,
-    )
-    return lambda text: udf(F.coalesce(col_(text), F.lit("")))
-
-
-def onnx_classifier(model_path: str, tokenizer_path: str, labels: tuple[str, str] = (NEGATIVE, POSITIVE)) -> Callable:
-    """Factory for ``model_scorer``: an exported sequence classifier run with onnxruntime.
-
-    The model takes ``input_ids`` and ``attention_mask`` and returns logits over
-    ``labels``; texts are truncated to ``max_tokens`` tokens.
-    """
-
-    def make():
-        import numpy as np
-        import onnxruntime as ort
-        from tokenizers import Tokenizer
-
-        session = ort.InferenceSession(model_path, providers=["CPUExecutionProvider"])
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-
-        def predict(texts, max_tokens):
-            tokenizer.enable_truncation(max_length=max_tokens)
-            tokenizer.enable_padding()
-            enc = tokenizer.encode_batch([str(t) for t in texts])
-            ids = np.array([e.ids for e in enc], dtype=np.int64)
-            mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
-            logits = session.run(None, {"input_ids": ids, "attention_mask": mask})[0]
-            exp = np.exp(logits - logits.max(axis=1, keepdims=True))
-            probs = exp / exp.sum(axis=1, keepdims=True)
-            best = probs.argmax(axis=1)
-            return np.array([labels[i] for i in best], dtype=object), probs.max(axis=1)
-
-        return predict
-
-    return make
+    return model.add_scores(posts.withColumn("post_type", post_type("text")), input_text("text", "title"))

@@ -14,7 +14,7 @@ from postpulse.operators.history import CACHE_TTL_SECONDS
 from postpulse.operators.sentiment import LexiconModel
 
 MAX_BATCH_TEXTS = 100
-POST_PATH = r"^/posts/[0-9]+$"
+POST_PATH = r"^/posts/([0-9]+)\z"
 
 
 def serve_predict_calls(calls: DataFrame, model: LexiconModel) -> DataFrame:
@@ -30,10 +30,8 @@ def serve_predict_calls(calls: DataFrame, model: LexiconModel) -> DataFrame:
                   F.col("received_at").alias("timestamp")]
 
     s_ok = single.where(F.col("text").isNotNull())
-    s_scored = model.score("text", guard_blank=False)
-    answered_single = s_ok.select("request_id", F.lit(0).alias("position"), "text",
-                                  s_scored["sentiment_label"].alias("sentiment_label"),
-                                  s_scored["sentiment_score"].alias("sentiment_score"),
+    answered_single = model.add_scores(s_ok, "text", guard_blank=False).select("request_id", F.lit(0).alias("position"), "text",
+                                  "sentiment_label", "sentiment_score",
                                   F.col("received_at").alias("timestamp"),
                                   F.lit(None).cast("string").alias("error"))
     single_errors = single.where(F.col("text").isNull()).select(*error_cols, F.lit("invalid_body").alias("error"))
@@ -45,10 +43,8 @@ def serve_predict_calls(calls: DataFrame, model: LexiconModel) -> DataFrame:
     batch_errors = b.where(F.col("error").isNotNull()).select(*error_cols, "error")
     items = (b.where(F.col("error").isNull())
              .select("request_id", "received_at", F.posexplode("texts").alias("position", "text")))
-    b_scored = model.score("text", guard_blank=True)
-    answered_batch = items.select("request_id", F.col("position").cast("int").alias("position"), "text",
-                                  b_scored["sentiment_label"].alias("sentiment_label"),
-                                  b_scored["sentiment_score"].alias("sentiment_score"),
+    answered_batch = model.add_scores(items, "text").select("request_id", F.col("position").cast("int").alias("position"), "text",
+                                  "sentiment_label", "sentiment_score",
                                   F.col("received_at").alias("timestamp"),
                                   F.lit(None).cast("string").alias("error"))
     return (answered_single.unionByName(single_errors).unionByName(answered_batch)
@@ -67,7 +63,7 @@ def post_lookups(log: DataFrame) -> DataFrame:
     """GET /posts/{digits} requests, each request_id once."""
     req = log.where((F.col("method") == "GET") & F.col("path").rlike(POST_PATH)).dropDuplicates(["request_id"])
     return req.select("request_id", "ts",
-                      F.substring("path", len("/posts/") + 1, 1 << 20).try_cast(T.LongType()).alias("post_id"))
+                      F.regexp_extract("path", POST_PATH, 1).try_cast(T.LongType()).alias("post_id"))
 
 
 def serve_post_lookups(requests: DataFrame, history: DataFrame) -> DataFrame:

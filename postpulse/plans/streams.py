@@ -14,14 +14,18 @@ from postpulse.operators.sentiment import enrich_posts
 from postpulse.plans.common import lexicon_model, table
 from postpulse.schemas import POST_FIELDS
 from postpulse.session import new_run_dir, use_utc
-from postpulse.sources.tables import stream_table
+from postpulse.sources.tables import read_output, stream_path, stream_table
 from postpulse.sources.topic import Topic, publish, read_published
 from postpulse.streaming import consumer as C
 from postpulse.streaming import jobs as J
 
 
+SERIES_SCHEMA = "window_start timestamp, total bigint, positive bigint, negative bigint, neutral bigint"
+REQUESTS_SCHEMA = "window_start timestamp, path string, method string, status_code int, requests bigint"
+
+
 def _post_topic(base_dir: str) -> Topic:
-    return Topic(name="raw-posts", path=base_dir, file_glob="post_messages*.parquet")
+    return Topic(name="raw-posts", path=stream_path(base_dir, "post_messages"))
 
 
 def _consume(spark: SparkSession, base_dir: str, processed: Topic | None = None) -> C.ConsumerOutputs:
@@ -56,7 +60,7 @@ def upsert_post_cache(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drift_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     outputs = _consume(spark, base_dir)
-    return spark.read.parquet(outputs.drift).select("batch_id", "drift_share", "dataset_drift", "details")
+    return C.read_drift(spark, outputs).select("batch_id", "drift_share", "dataset_drift", "details")
 
 
 def drift_gauges(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,7 +88,7 @@ def sentiment_over_time_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     decoded = MS.conform_posts(MS.decode_messages(stream_table(spark, base_dir, "post_messages")))
     scored = enrich_posts(decoded, model)
     J.run_sentiment_series(scored, f"{run}/series", f"{run}/checkpoint")
-    return J.latest_per_key(spark, f"{run}/series", ["window_start"]).select(
+    return J.latest_per_key(spark, f"{run}/series", ["window_start"], SERIES_SCHEMA).select(
         "window_start", "total", "positive", "negative", "neutral")
 
 
@@ -92,7 +96,8 @@ def request_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     run = new_run_dir(spark, "request-counts")
     J.run_request_counts(stream_table(spark, base_dir, "http_log"), f"{run}/counts", f"{run}/checkpoint")
-    return J.latest_per_key(spark, f"{run}/counts", ["window_start", "path", "method", "status_code"]).select(
+    return J.latest_per_key(spark, f"{run}/counts", ["window_start", "path", "method", "status_code"],
+                            REQUESTS_SCHEMA).select(
         "window_start", "path", "method", "status_code", "requests")
 
 
@@ -100,7 +105,7 @@ def dedup_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     run = new_run_dir(spark, "dedup-posts")
     J.run_dedup(stream_table(spark, base_dir, "item_fetches"), f"{run}/posts", f"{run}/checkpoint")
-    return J.read_dedup(spark, f"{run}/posts").select("fetch_id", *POST_FIELDS)
+    return read_output(spark, f"{run}/posts", J.DEDUP_SCHEMA).select("fetch_id", *POST_FIELDS)
 
 
 def encode_messages(spark: SparkSession, base_dir: str) -> DataFrame:

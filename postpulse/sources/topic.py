@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.schemas import POST_MESSAGES
+from postpulse.sources.sinks import path_exists
+from postpulse.sources.tables import FILES_PER_TRIGGER
 
 DEFAULT_PARTITIONS = 12
+# Most messages that one micro-batch takes from a broker; later ones take the rest.
+OFFSETS_PER_TRIGGER = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -22,7 +26,6 @@ class Topic:
     path: str | None = None
     bootstrap_servers: str | None = None
     partitions: int = DEFAULT_PARTITIONS
-    file_glob: str | None = None
 
     @property
     def is_kafka(self) -> bool:
@@ -37,25 +40,11 @@ def read_stream(spark: SparkSession, topic: Topic, max_files_per_trigger: int |
                 .option("subscribe", topic.name)
                 .option("startingOffsets", "earliest")
                 .option("failOnDataLoss", "true")
+                .option("maxOffsetsPerTrigger", str(OFFSETS_PER_TRIGGER))
                 .load())
-    reader = spark.readStream.schema(POST_MESSAGES)
-    if topic.file_glob:
-        reader = reader.option("pathGlobFilter", topic.file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(topic.path)
-
-
-def read_batch(spark: SparkSession, topic: Topic) -> DataFrame:
-    """The whole topic as a table, from the earliest offsets."""
-    if topic.is_kafka:
-        return (spark.read.format("kafka").option("kafka.bootstrap.servers", topic.bootstrap_servers)
-                .option("subscribe", topic.name).option("startingOffsets", "earliest")
-                .option("endingOffsets", "latest").load())
-    reader = spark.read.schema(POST_MESSAGES)
-    if topic.file_glob:
-        reader = reader.option("pathGlobFilter", topic.file_glob)
-    return reader.parquet(topic.path)
+    return (spark.readStream.schema(POST_MESSAGES)
+            .option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_TRIGGER))
+            .parquet(topic.path))
 
 
 def keyed_partition(key_col: str = "key", partitions: int = DEFAULT_PARTITIONS):
@@ -67,17 +56,26 @@ def keyed_partition(key_col: str = "key", partitions: int = DEFAULT_PARTITIONS):
 def publish(messages: DataFrame, topic: Topic, replace: str | None = None) -> None:
     """Write (key, value) messages with acknowledgement from all replicas.
 
-    Without a broker the messages are appended as Parquet with the broker's
-    partition column; ``replace`` names a column whose values are rewritten as
-    a unit (so a replayed batch replaces its own messages)."""
+    Without a broker the messages are appended as Parquet with the broker's columns.
+    Offsets grow within a partition, over appends too, and can have gaps.  ``replace``
+    names a column whose values are rewritten as a unit (so a replayed batch replaces
+    its own messages)."""
     if topic.is_kafka:
         (messages.select("key", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", topic.bootstrap_servers)
          .option("kafka.acks", "all").option("kafka.enable.idempotence", "true")
          .option("topic", topic.name).save())
         return
-    out = messages.withColumn("partition", keyed_partition("key", topic.partitions)).withColumn(
-        "topic", F.lit(topic.name))
+    spark, next_offset = messages.sparkSession, 0
+    if path_exists(spark, topic.path):
+        written = spark.read.parquet(topic.path)
+        if replace:
+            written = written.join(messages.select(replace).distinct(), replace, "left_anti")
+        next_offset = (written.agg(F.max("offset")).first()[0] or 0) + 1
+    out = messages.withColumns({
+        "topic": F.lit(topic.name), "partition": keyed_partition("key", topic.partitions),
+        "offset": F.lit(next_offset) + F.monotonically_increasing_id(),
+        "timestamp": F.current_timestamp(), "timestampType": F.lit(0)})
     writer = out.write.option("compression", "snappy")
     if replace:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(replace).parquet(topic.path)

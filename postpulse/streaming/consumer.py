@@ -1,18 +1,21 @@
 """The consumer job: read the post topic, validate, type, score, batch and write.
 
-One ``foreachBatch`` handler does, for each micro-batch (an epoch):
+One ``foreachBatch`` handler does, for each micro-batch of the stream (an epoch):
 
 * quarantine invalid messages with their position and error;
-* type the valid ones, derive post_type, score sentiment and assign batch ids;
-* write the enriched history under year/month/day of the epoch's first write
-  time (a replay after midnight reuses it) and the epoch;
-* append the latest message per post to the cache log (24-hour expiry);
-* write per-batch metrics and stats;
-* check drift against the baseline frozen from the first batch ever seen.
-
-Every output is partitioned by the epoch or the batch and written with dynamic
-partition overwrite, so a replayed epoch replaces its own output: no batch is
-lost or written twice across a stop and restart.  Empty epochs write nothing.
+* type the valid ones, derive post_type and score sentiment;
+* merge them with the stored posts of the 5-second windows they fall in, and number
+  the batches of these windows afresh, so batches do not depend on how the stream
+  was cut;
+* write these batches to the history under the UTC date of each post's first write;
+* write the newest message per post to the cache log (24-hour expiry);
+* write metrics and stats of these batches;
+* check them for drift against the first batch.
+
+Outputs are logs partitioned by epoch: a batch's rows are those of the last epoch that
+wrote it.  An epoch reads only earlier ones and replaces its own output, so a replayed
+epoch gives the same result and nothing is lost or written twice.  Empty epochs write
+nothing.
 """
 
 from __future__ import annotations
@@ -22,18 +25,17 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from postpulse.functions.text import input_text, post_type
 from postpulse.functions.timefmt import iso_utc_micros, space_iso_utc
 from postpulse.operators import drift as D
 from postpulse.operators import metrics as M
 from postpulse.operators.batching import batch_ids
 from postpulse.operators.history import CACHE_TTL_SECONDS, half_even_mean, live_posts_at
 from postpulse.operators.messages import conform_posts, encode_messages, validate_messages
-from postpulse.operators.sentiment import LexiconModel
+from postpulse.operators.sentiment import LexiconModel, enrich_posts
 from postpulse.schemas import POST_FIELDS
 from postpulse.sources import sinks
+from postpulse.sources.tables import read_output
 from postpulse.sources.topic import Topic, publish, read_stream
 
 ENRICHED_COLUMNS = ["partition", "offset", *POST_FIELDS, "post_type", "sentiment_label", "sentiment_score",
@@ -47,27 +49,22 @@ class ConsumerOutputs:
     root: str
 
     def __getattr__(self, name: str) -> str:
-        if name in ("rejects", "history", "cache", "metrics", "stats", "drift", "drift_features", "baseline",
+        if name in ("rejects", "history", "cache", "metrics", "stats", "drift", "profiles",
                     "epochs", "checkpoint"):
             return f"{self.root}/{name}"
         raise AttributeError(name)
 
 
 def enrich_messages(messages: DataFrame, model: LexiconModel) -> tuple[DataFrame, DataFrame]:
-    """(enriched valid rows, rejects) of a set of topic messages.
+    """(typed and scored posts, rejects) of a set of topic messages.
 
-    One validation pass feeds both outputs; typing, scoring and the batch
-    window are narrow column expressions, and the batch position needs one
-    shuffle on the 5-second window."""
+    One validation pass feeds both outputs; typing and scoring are narrow column
+    expressions."""
     checked = validate_messages(messages)
     rejects = checked.where(F.col("error").isNotNull()).select("partition", "offset", "timestamp", "error")
     good = checked.where(F.col("error").isNull()).select(
         "partition", "offset", "timestamp", *[F.col(f"post.{f}").alias(f) for f in POST_FIELDS])
-    typed = conform_posts(good, keep=("timestamp",))
-    s = model.score(input_text("text", "title"))
-    scored = typed.withColumns({"post_type": post_type("text"), "sentiment_label": s["sentiment_label"],
-                                "sentiment_score": s["sentiment_score"]})
-    return batch_ids(scored), rejects
+    return enrich_posts(conform_posts(good, keep=("timestamp",)), model), rejects
 
 
 def cache_rows(enriched: DataFrame) -> DataFrame:
@@ -82,36 +79,33 @@ def cache_rows(enriched: DataFrame) -> DataFrame:
         (F.col("timestamp") + F.make_dt_interval(secs=F.lit(CACHE_TTL_SECONDS))).alias("expires_at"))
 
 
+CACHE_SCHEMA = ("id bigint, partition int, offset bigint, title string, author string, score string, "
+                "num_comments string, post_type string, created_at string, written_at timestamp, "
+                "expires_at timestamp, epoch bigint")
+
+
 def read_cache(spark: SparkSession, outputs: ConsumerOutputs) -> DataFrame:
     """The cache after all epochs: per id the record of the last delivered message."""
-    log = spark.read.parquet(outputs.cache)
+    log = read_output(spark, outputs.cache, CACHE_SCHEMA).drop("epoch")
     order = F.struct("written_at", "partition", "offset")
-    cols = [c for c in log.columns if c != "epoch"]
-    return log.groupBy("id").agg(F.max_by(F.struct(*cols), order).alias("r")).select("r.*")
-
-
-def _baseline(spark: SparkSession, outputs: ConsumerOutputs, enriched: DataFrame) -> tuple[int, DataFrame]:
-    """The frozen baseline profile and its batch id; stored by the first epoch."""
-    if sinks.path_exists(spark, outputs.baseline):
-        stored = spark.read.parquet(outputs.baseline)
-        first = stored.select("baseline_batch_id").first()["baseline_batch_id"]
-        return first, stored.drop("baseline_batch_id")
-    first = enriched.agg(F.min("batch_id")).first()[0]
-    profile = D.drift_profile(D.drift_samples(enriched.where(F.col("batch_id") == first)
-                                              .withColumn("batch_id", F.lit(D.BASELINE_ID).cast("bigint"))))
-    profile.withColumn("baseline_batch_id", F.lit(first).cast("bigint")).coalesce(1).write.mode(
-        "overwrite").parquet(outputs.baseline)
-    return first, spark.read.parquet(outputs.baseline).drop("baseline_batch_id")
-
-
-def drift_reports(enriched: DataFrame, baseline_id: int, baseline: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Reports for the epoch's batches after the baseline batch."""
-    current = enriched.where(F.col("batch_id") > F.lit(baseline_id))
-    samples = D.drift_samples(current)
-    profile = D.drift_profile(samples).unionByName(baseline.select(*D.drift_profile(samples).columns))
-    # The baseline is one consumer batch, so its value counts are small.
-    per_feature = D.feature_drift(D.drift_tests(profile, only_chosen=True, broadcast_baseline=True)).persist()
-    return D.dataset_drift(per_feature, current.select("batch_id").distinct()), per_feature
+    return log.groupBy("id").agg(F.max_by(F.struct(*log.columns), order).alias("r")).select("r.*")
+
+
+DRIFT_SCHEMA = ("batch_id bigint, drift_share double, dataset_drift boolean, "
+                "details map<string,struct<drifted:boolean,drift_score:double>>, epoch bigint")
+PROFILE_SCHEMA = "batch_id bigint, feature string, value double, rows bigint, epoch bigint"
+
+
+def newest_batches(log: DataFrame) -> DataFrame:
+    """The rows of each batch in a log as the last epoch wrote it."""
+    last = log.groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
+    return log.join(last, ["batch_id", "epoch"], "left_semi")
+
+
+def read_drift(spark: SparkSession, outputs: ConsumerOutputs) -> DataFrame:
+    """The drift report of every batch after the baseline's."""
+    first = read_output(spark, outputs.profiles, PROFILE_SCHEMA).agg(F.min("batch_id")).first()[0]
+    return newest_batches(read_output(spark, outputs.drift, DRIFT_SCHEMA)).where(F.col("batch_id") > F.lit(first))
 
 
 class Consumer:
@@ -124,58 +118,85 @@ class Consumer:
     def __call__(self, messages: DataFrame, epoch: int) -> None:
         if messages.isEmpty():
             return
-        o = self.outputs
-        messages = messages.persist()
+        o, held = self.outputs, []
+        tag = F.lit(epoch).cast("bigint")
         try:
-            enriched, rejects = enrich_messages(messages, self.model)
-            enriched = enriched.withColumn("epoch", F.lit(epoch).cast("bigint")).persist()
-            sinks.write_replacing(rejects.withColumn("epoch", F.lit(epoch).cast("bigint")), o.rejects, ["epoch"])
-            if enriched.isEmpty():
+            posts, rejects = enrich_messages(messages.persist(), self.model)
+            held = [messages, posts.persist()]
+            sinks.write_replacing(rejects.withColumn("epoch", tag), o.rejects, ["epoch"])
+            if posts.isEmpty():
                 return
             written_at = sinks.first_write_time(self.spark, o.epochs, epoch, self.clock())
-            history = (enriched.select(*ENRICHED_COLUMNS, "epoch")
-                       .withColumn("written_at", F.lit(written_at).cast("timestamp")))
-            sinks.write_partitioned(history, o.history, "written_at", batch="epoch")
-            sinks.write_replacing(cache_rows(enriched).withColumn("epoch", F.lit(epoch).cast("bigint")),
-                                  o.cache, ["epoch"])
-            self._metrics(enriched, epoch, written_at)
-            self._drift(enriched, epoch)
+            stored = read_history(self.spark, o, before=epoch)
+            batches = self._renumbered(posts.withColumn("written_at", F.lit(written_at).cast("timestamp")),
+                                       stored).withColumn("epoch", tag).persist()
+            held.append(batches)
+            sinks.write_partitioned(batches.select(*HISTORY_COLUMNS, "epoch"), o.history, "written_at", batch="epoch")
+            sinks.write_replacing(cache_rows(posts).withColumn("epoch", tag), o.cache, ["epoch"])
+            self._metrics(batches, stored, written_at)
+            self._drift(batches, epoch)
             if self.processed is not None:
                 extra = [F.col("post_type"), F.col("sentiment_label"), F.col("sentiment_score")]
-                publish(encode_messages(enriched, keep=["epoch"], extra=extra), self.processed, replace="epoch")
-            enriched.unpersist()
+                publish(encode_messages(posts.withColumn("epoch", tag), keep=["epoch"], extra=extra),
+                        self.processed, replace="epoch")
         finally:
-            messages.unpersist()
-
-    def _metrics(self, enriched: DataFrame, epoch: int, written_at: datetime) -> None:
+            for df in held:
+                df.unpersist()
+
+    def _renumbered(self, posts: DataFrame, stored: DataFrame) -> DataFrame:
+        """New posts and the stored ones of the same windows, with their batch ids."""
+        window = F.floor(F.col("batch_id") / 1000)
+        new = batch_ids(posts)
+        touched = new.select(window.alias("window")).distinct()
+        low, high = new.agg(F.min("batch_id"), F.max("batch_id")).first()
+        earlier = (stored.where(F.col("batch_id").between(low - 1000, high + 1000)).withColumn("window", window)
+                   .join(touched, "window", "left_semi"))
+        columns = [c for c in HISTORY_COLUMNS if c != "batch_id"]
+        return batch_ids(earlier.select(*columns).unionByName(posts.select(*columns)))
+
+    def _metrics(self, batches: DataFrame, stored: DataFrame, written_at: datetime) -> None:
         o = self.outputs
-        times = enriched.groupBy("batch_id").agg(F.lit(written_at).alias("batch_time"))
-        log = M.metric_log(enriched, times, self.model.name).withColumn("epoch", F.lit(epoch).cast("bigint"))
+        epoch = batches.groupBy("batch_id").agg(F.first("epoch").alias("epoch"), F.lit(written_at).alias("batch_time"))
+        log = M.metric_log(batches, epoch, self.model.name).join(epoch.select("batch_id", "epoch"), "batch_id")
         sinks.write_replacing(log, o.metrics, ["epoch"])
-        per_batch = enriched.groupBy("batch_id").agg(
+        per_batch = batches.groupBy("batch_id", "epoch").agg(
             F.count(F.lit(1)).alias("last_batch_size"),
             F.sum(F.col("score").cast("decimal(38,0)")).alias("__s"),
             F.max("timestamp").alias("__event_time"))
-        # Only writes in the 24 hours before the epoch's earliest batch time can
-        # still be live, so the scan of the cache log stays bounded (and skips
-        # older row groups by their statistics) however long the stream runs.
+        # Only writes in the 24 hours before the earliest of these batches can still be
+        # live, so the scan of the history stays bounded however long the stream runs.
         earliest = per_batch.agg(F.min("__event_time")).first()[0]
         horizon = F.lit(earliest) - F.make_dt_interval(secs=F.lit(CACHE_TTL_SECONDS))
-        cached = (self.spark.read.parquet(o.cache).select("id", "written_at")
-                  .where(F.col("written_at") > horizon))
-        live = live_posts_at(cached, per_batch, "__event_time", "total_posts_cached")
+        writes = (stored.select("id", "timestamp").unionByName(batches.select("id", "timestamp"))
+                  .where(F.col("timestamp") > horizon).withColumnRenamed("timestamp", "written_at"))
+        live = live_posts_at(writes, per_batch, "__event_time", "total_posts_cached")
         stats = live.select("batch_id", "last_batch_size", iso_utc_micros(F.lit(written_at)).alias("last_batch_time"),
-                            half_even_mean("__s", "last_batch_size").alias("avg_score"), "total_posts_cached")
-        sinks.write_replacing(stats.withColumn("epoch", F.lit(epoch).cast("bigint")), o.stats, ["epoch"])
-
-    def _drift(self, enriched: DataFrame, epoch: int) -> None:
-        o = self.outputs
-        first, baseline = _baseline(self.spark, o, enriched)
-        report, per_feature = drift_reports(enriched, first, baseline)
-        sinks.write_replacing(per_feature.withColumn("epoch", F.lit(epoch).cast("bigint")), o.drift_features,
-                              ["epoch"])
-        sinks.write_replacing(report.withColumn("epoch", F.lit(epoch).cast("bigint")), o.drift, ["epoch"])
-        per_feature.unpersist()
+                            half_even_mean("__s", "last_batch_size").alias("avg_score"), "total_posts_cached", "epoch")
+        sinks.write_replacing(stats, o.stats, ["epoch"])
+
+    def _drift(self, batches: DataFrame, epoch: int) -> None:
+        """Compare the batches with the first one ever seen, from their value counts.
+
+        The baseline is the smallest batch id.  Should it gain rows, or an earlier batch
+        arrive, all batches are compared again from the stored counts."""
+        o, tag = self.outputs, F.lit(epoch).cast("bigint")
+        known = newest_batches(read_output(self.spark, o.profiles, PROFILE_SCHEMA).where(F.col("epoch") < epoch))
+        sinks.write_replacing(D.drift_profile(D.drift_samples(batches)).withColumn("epoch", tag), o.profiles, ["epoch"])
+        fresh = self.spark.read.schema(PROFILE_SCHEMA).parquet(o.profiles).where(F.col("epoch") == epoch)
+        others = known.join(fresh.select("batch_id").distinct(), "batch_id", "left_anti")
+        first_known, first_new = (p.agg(F.min("batch_id")).first()[0] for p in (known, fresh))
+        if first_new is None:
+            return
+        again = first_known is None or first_new <= first_known
+        first = first_new if again else first_known
+        counts = others.unionByName(fresh).drop("epoch")
+        baseline = counts.where(F.col("batch_id") == first).withColumn("batch_id", F.lit(D.BASELINE_ID).cast("bigint"))
+        current = (counts if again else fresh.drop("epoch")).where(F.col("batch_id") > first)
+        # The baseline is one consumer batch, so its value counts are few.
+        per_feature = D.feature_drift(D.drift_tests(current.unionByName(baseline), only_chosen=True,
+                                                    broadcast_baseline=True))
+        report = D.dataset_drift(per_feature, current.select("batch_id").distinct())
+        sinks.write_replacing(report.withColumn("epoch", tag), o.drift, ["epoch"])
 
 
 def run_consumer(spark: SparkSession, topic: Topic, model: LexiconModel, outputs: ConsumerOutputs,
@@ -193,20 +214,14 @@ def run_consumer(spark: SparkSession, topic: Topic, model: LexiconModel, outputs
     return query
 
 
-HISTORY_SCHEMA = T.StructType([
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("id", T.LongType()), T.StructField("title", T.StringType()), T.StructField("text", T.StringType()),
-    T.StructField("url", T.StringType()), T.StructField("author", T.StringType()),
-    T.StructField("score", T.LongType()), T.StructField("num_comments", T.LongType()),
-    T.StructField("created_at", T.TimestampType()), T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("post_type", T.StringType()), T.StructField("sentiment_label", T.StringType()),
-    T.StructField("sentiment_score", T.DoubleType()), T.StructField("written_at", T.TimestampType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("year", T.StringType()), T.StructField("month", T.StringType()), T.StructField("day", T.StringType()),
-    T.StructField("epoch", T.LongType()),
-])
+HISTORY_SCHEMA = ("partition int, offset bigint, timestamp timestamp, id bigint, title string, text string, url string, "
+                  "author string, score bigint, num_comments bigint, created_at timestamp, fetched_at timestamp, "
+                  "post_type string, sentiment_label string, sentiment_score double, written_at timestamp, "
+                  "batch_id bigint, year string, month string, day string, epoch bigint")
+HISTORY_COLUMNS = [field.split()[0] for field in HISTORY_SCHEMA.split(", ")][:17]
 
 
-def read_history(spark: SparkSession, outputs: ConsumerOutputs) -> DataFrame:
-    """The written history with its declared schema (partition folders typed, not inferred)."""
-    return spark.read.schema(HISTORY_SCHEMA).parquet(outputs.history)
+def read_history(spark: SparkSession, outputs: ConsumerOutputs, before: int | None = None) -> DataFrame:
+    """The written history, each batch as last written; ``before`` leaves out that epoch and later ones."""
+    log = read_output(spark, outputs.history, HISTORY_SCHEMA)
+    return newest_batches(log if before is None else log.where(F.col("epoch") < before))

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.operators.ingest import check_items
+from postpulse.operators.ingest import accepted_of, check_items
 from postpulse.operators.requests import METRICS_PATH
 from postpulse.operators.sentiment import LABELS
-from postpulse.schemas import POST_FIELDS
+from postpulse.session import shared_dir
 from postpulse.sources import sinks
+from postpulse.sources.tables import read_output
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -51,40 +52,68 @@ def _epoch_upsert(path: str):
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """Current rows of an epoch-partitioned update log: each key's row from its latest epoch."""
-    log = spark.read.parquet(path)
+    log = read_output(spark, path, f"{schema}, epoch bigint")
     cols = [c for c in log.columns if c not in keys and c != "epoch"]
     return (log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("epoch")).alias("r"))
             .select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols]))
 
 
-def dedup_fetches(fetches: DataFrame, lateness: str = "10 minutes") -> DataFrame:
-    """Accepted fetches reduced to the earliest (fetched_at, fetch_id) per post id.
-
-    A keyed streaming aggregation: its state is one small record per post id,
-    checkpointed with the query; rows later than ``lateness`` behind the newest
-    fetch time are too late to matter."""
-    checked = check_items(fetches).where(F.col("reason").isNull())
-    posts = checked.select("fetch_id", *[F.col(f"post.{c}").alias(c) for c in POST_FIELDS[:-1]], "fetched_at")
-    record = F.struct(*posts.columns)
-    return (posts.withWatermark("fetched_at", lateness).groupBy("id")
-            .agg(F.min_by(record, F.struct("fetched_at", "fetch_id")).alias("r"))
-            .select("r.*"))
+DEDUP_SCHEMA = ("fetch_id bigint, id bigint, title string, text string, url string, author string, score bigint, "
+                "num_comments bigint, created_at timestamp, fetched_at timestamp, epoch bigint")
+
+
+class FirstFetches:
+    """``foreachBatch`` handler that emits each post id once, from its earliest accepted fetch.
+
+    A post is held until the newest fetch seen is ``lateness_seconds`` later, since an
+    earlier fetch can still arrive until then; it then goes to ``posts`` for good.  Both
+    tables are partitioned by epoch and an epoch reads only earlier ones, so a replay
+    gives the same rows.  Emitted ids are never forgotten.
+    """
+
+    def __init__(self, spark: SparkSession, posts: str, held: str, lateness_seconds: int = 600):
+        self.spark, self.posts, self.held, self.lateness = spark, posts, held, lateness_seconds
+
+    def _waiting(self, before: int | None = None) -> DataFrame:
+        """Posts held by the last epoch and not emitted."""
+        held = read_output(self.spark, self.held, DEDUP_SCHEMA)
+        posts = read_output(self.spark, self.posts, DEDUP_SCHEMA)
+        if before is not None:
+            held, posts = held.where(F.col("epoch") < before), posts.where(F.col("epoch") < before)
+        last = held.agg(F.max("epoch")).first()[0]
+        return held.where(F.col("epoch") == F.lit(last)).join(posts.select("id"), "id", "left_anti").drop("epoch")
+
+    def __call__(self, fetches: DataFrame, epoch: int) -> None:
+        new = accepted_of(check_items(fetches))
+        emitted = read_output(self.spark, self.posts, DEDUP_SCHEMA).where(F.col("epoch") < epoch)
+        both = self._waiting(epoch).unionByName(new)
+        first = (both.groupBy("id").agg(F.min_by(F.struct(*both.columns), F.struct("fetched_at", "fetch_id")).alias("r"))
+                 .select("r.*").join(emitted.select("id"), "id", "left_anti").persist())
+        newest = fetches.agg(F.max("fetched_at")).first()[0]
+        seen = emitted.agg(F.max("fetched_at")).first()[0]
+        newest = max(t for t in (newest, seen) if t is not None) if newest or seen else None
+        due = F.coalesce(F.col("fetched_at") + F.make_dt_interval(secs=F.lit(self.lateness)) <= F.lit(newest), F.lit(False))
+        tag = F.lit(epoch).cast("bigint")
+        sinks.write_replacing(first.where(due).withColumn("epoch", tag), self.posts, ["epoch"])
+        sinks.write_replacing(first.where(~due).withColumn("epoch", tag), self.held, ["epoch"])
+        first.unpersist()
+
+    def finish(self) -> None:
+        """Emit what is still held, once no more input is expected."""
+        last = read_output(self.spark, self.held, DEDUP_SCHEMA).agg(F.max("epoch").alias("epoch"))
+        rest = self._waiting().crossJoin(F.broadcast(last)).checkpoint()
+        rest.write.mode("append").partitionBy("epoch").parquet(self.posts)
 
 
 def run_dedup(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
-    use_rocksdb_state(stream.sparkSession)
-    return _run(dedup_fetches(stream).writeStream.outputMode("update").foreachBatch(_epoch_upsert(path)),
-                checkpoint, available_now)
-
-
-def read_dedup(spark: SparkSession, path: str) -> DataFrame:
-    """Final dedup result: per id the smallest (fetched_at, fetch_id) ever emitted."""
-    log = spark.read.parquet(path)
-    cols = [c for c in log.columns if c != "epoch"]
-    return (log.groupBy("id").agg(F.min_by(F.struct(*cols), F.struct("fetched_at", "fetch_id")).alias("r"))
-            .select(*[F.col(f"r.{c}").alias(c) for c in cols]))
+    shared_dir(stream.sparkSession)
+    first = FirstFetches(stream.sparkSession, path, f"{checkpoint}-held")
+    query = _run(stream.writeStream.foreachBatch(first), checkpoint, available_now)
+    if available_now:
+        first.finish()
+    return query
 
 
 def label_counts_by_hour(scored: DataFrame, time: str = "fetched_at") -> DataFrame:

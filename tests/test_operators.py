@@ -291,3 +291,29 @@ def test_p95_series_same_when_every_group_is_narrowed(spark):
     plain = sorted(tuple(r) for r in R.request_rate_p95(requests).collect())
     narrowed = sorted(tuple(r) for r in R.request_rate_p95(requests, max_sort_rows=3, bins=8).collect())
     assert len(plain) > 0 and narrowed == plain
+
+
+def test_odd_records_are_checked_not_fatal(spark):
+    """Made-up records with one odd field each."""
+    from postpulse.session import use_utc
+    use_utc(spark)
+    item = '{"id":1,"time":%s}'
+    fetches = spark.createDataFrame(
+        [(k, 1, 200, body) for k, body in enumerate([item % "1700000000", item % "100000000000000",
+                                                     '{"id":"2\\n","time":5}', '{"id":1,"id":2,"time":5}'])],
+        "fetch_id bigint, item_id bigint, status_code int, payload string").withColumn(
+        "fetched_at", F.current_timestamp())
+    accepted = {r.fetch_id: r.id for r in I.normalize_items(fetches).collect()}
+    rejected = {r.fetch_id: r.reason for r in I.normalize_rejects(fetches).collect()}
+    assert accepted == {0: 1, 3: 2} and rejected == {1: "bad_field", 2: "bad_field"}
+
+    post = ('{"id":1,"title":"a","text":null,"url":null,"author":"b","score":1,"num_comments":0,'
+            '"created_at":"%s","fetched_at":"2024-01-01T00:00:00Z"}')
+    times = ["2024-01-01T00:00Z", "2024-01-01t00:00:00z", "2024-01-01T00:00:00Z\\n"]
+    sent = spark.createDataFrame([(k, bytearray(post.replace("%s", t), "utf-8")) for k, t in enumerate(times)],
+                                 "offset bigint, value binary").withColumns(
+        {"partition": F.lit(0), "timestamp": F.current_timestamp()})
+    assert {r.offset for r in MS.decode_messages(sent).collect()} == {0, 1}
+    log = spark.createDataFrame([(1, "GET", "/posts/12"), (2, "GET", "/posts/12\n")],
+                                "request_id bigint, method string, path string").withColumn("ts", F.current_timestamp())
+    assert [(r.request_id, r.post_id) for r in S.post_lookups(log).collect()] == [(1, 12)]

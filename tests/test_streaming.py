@@ -3,12 +3,17 @@ as one uninterrupted run, and replays do not duplicate output."""
 
 import os
 import shutil
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from postpulse.operators.ingest import normalize_items
 from postpulse.operators.sentiment import LexiconModel
+from postpulse.plans import streams
+from postpulse.plans.ingest import run_producer
+from postpulse.plans.streams import REQUESTS_SCHEMA
 from postpulse.sources.tables import read_table
 from postpulse.sources.topic import Topic
 from postpulse.streaming import consumer as C
@@ -30,7 +35,7 @@ def split_topic(spark, tmp_path_factory):
 
 def _history(spark, outputs):
     return sorted(tuple(r) for r in C.read_history(spark, outputs).select(
-        "partition", "offset", "id", "sentiment_label", "sentiment_score").collect())
+        "partition", "offset", "id", "sentiment_label", "sentiment_score", "batch_id").collect())
 
 
 def test_consumer_restart_matches_single_run(spark, split_topic, tmp_path):
@@ -54,25 +59,27 @@ def test_consumer_restart_matches_single_run(spark, split_topic, tmp_path):
     # Exactly one row per valid message, none twice.
     hist = C.read_history(spark, resumed)
     assert hist.count() == hist.select("partition", "offset").distinct().count()
-    # The baseline was stored once, by the first micro-batch.
-    assert spark.read.parquet(resumed.baseline).select("baseline_batch_id").distinct().count() == 1
-    _check_live_counts(spark, resumed, read_table(spark, data_dir("sf0.01"), "post_messages"))
-
-
-def _check_live_counts(spark, outputs, messages):
-    """Every batch's total_posts_cached equals a direct count over the cache log
-    as it stood after the batch's micro-batch: posts with a cache write in the
-    24 hours up to the batch's newest message."""
-    times = (C.read_history(spark, outputs).join(messages.select("partition", "offset", "timestamp"),
-                                                  ["partition", "offset"])
-             .groupBy("epoch", "batch_id").agg(F.max("timestamp").alias("t")))
-    writes = spark.read.parquet(outputs.cache).select("id", "written_at", F.col("epoch").alias("w_epoch"))
-    live = ((writes.w_epoch <= times.epoch) & (writes.written_at <= times.t)
-            & (writes.written_at > times.t - F.expr("INTERVAL 24 HOURS")))
-    want = {(r.epoch, r.batch_id): r.n for r in times.join(writes, live, "left")
-            .groupBy("epoch", "batch_id").agg(F.countDistinct("id").alias("n")).collect()}
-    got = {(r.epoch, r.batch_id): r.total_posts_cached for r in spark.read.parquet(outputs.stats).collect()}
-    assert len(got) > 0 and got == want
+    assert max(r["count"] for r in hist.groupBy("batch_id").count().collect()) <= 100
+    # Drift rows: one per batch after the first, the same for both cuts.
+    drift = [{r.batch_id: (r.drift_share, r.dataset_drift) for r in C.read_drift(spark, o).collect()}
+             for o in (once, resumed)]
+    assert drift[0] == drift[1]
+    assert sorted(drift[0]) == sorted({r.batch_id for r in hist.select("batch_id").collect()})[1:]
+    sizes = [{r.batch_id: (r.last_batch_size, r.avg_score) for r in
+              C.newest_batches(spark.read.parquet(o.stats)).collect()} for o in (once, resumed)]
+    assert sizes[0] == sizes[1]
+
+
+def test_live_counts_of_one_run(spark, split_topic, tmp_path):
+    """total_posts_cached is the number of posts with a message in the 24 hours up to the batch's newest."""
+    model = LexiconModel.from_table(read_table(spark, data_dir("sf0.01"), "lexicon"))
+    outputs = C.ConsumerOutputs(str(tmp_path / "out"))
+    C.Consumer(spark, model, outputs)(spark.read.parquet(*map(str, split_topic)), 0)
+    posts = C.read_history(spark, outputs).select("batch_id", "id", "timestamp").toPandas()
+    newest = posts.groupby("batch_id")["timestamp"].max()
+    day = timedelta(hours=24)
+    want = {b: posts[(posts.timestamp <= t) & (posts.timestamp > t - day)].id.nunique() for b, t in newest.items()}
+    assert {r.batch_id: r.total_posts_cached for r in spark.read.parquet(outputs.stats).collect()} == want
 
 
 def test_consumer_replayed_epoch_replaces_its_output(spark, split_topic, tmp_path):
@@ -92,8 +99,53 @@ def test_request_counts_stream_equals_batch_counts(spark, tmp_path):
     log = read_table(spark, base, "http_log")
     from postpulse.sources.tables import stream_table
     J.run_request_counts(stream_table(spark, base, "http_log"), str(tmp_path / "c"), str(tmp_path / "k"))
-    per_minute = J.latest_per_key(spark, str(tmp_path / "c"), ["window_start", "path", "method", "status_code"])
+    per_minute = J.latest_per_key(spark, str(tmp_path / "c"), ["window_start", "path", "method", "status_code"],
+                                  REQUESTS_SCHEMA)
     summed = {(r.path, r.method, r.status_code): r.n for r in
               per_minute.groupBy("path", "method", "status_code").agg(F.sum("requests").alias("n")).collect()}
     batch = {(r.path, r.method, r.status_code): r.requests for r in request_counts(served_requests(log)).collect()}
     assert summed == batch
+
+
+def test_stream_queries_read_a_folder_like_one_file(spark, tmp_path):
+    base, cut = data_dir("sf0.01"), tmp_path / "cut"
+    for name in ("post_messages", "item_fetches", "lexicon"):
+        spark.read.parquet(f"{base}/{name}.parquet").repartition(3).write.parquet(f"{cut}/{name}.parquet")
+    for query in (streams.read_post_stream, streams.dedup_posts, streams.drift_monitor):
+        whole, parts = ([tuple(map(str, r)) for r in query(spark, d).collect()] for d in (base, str(cut)))
+        assert sorted(whole) == sorted(parts) and whole
+
+
+def test_empty_topic_gives_empty_results(spark, tmp_path):
+    base = data_dir("sf0.01")
+    for name, rows in (("post_messages", 0), ("lexicon", 50)):
+        spark.read.parquet(f"{base}/{name}.parquet").limit(rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    for query in (streams.consume_post_topic, streams.upsert_post_cache, streams.drift_gauges):
+        assert query(spark, str(tmp_path)).count() == 0
+
+
+def test_each_post_is_emitted_once_for_any_cut_and_after_a_restart(spark, tmp_path):
+    fetches = read_table(spark, data_dir("sf0.01"), "item_fetches").orderBy("fetched_at").toPandas()
+    schema = read_table(spark, data_dir("sf0.01"), "item_fetches").schema
+    want = {r.id: r.fetch_id for r in normalize_items(spark.createDataFrame(fetches, schema))
+            .groupBy("id").agg(F.min_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id")).collect()}
+    for cuts in (1, 4):
+        first = J.FirstFetches(spark, f"{tmp_path}/{cuts}/posts", f"{tmp_path}/{cuts}/held")
+        size = -(-len(fetches) // cuts)
+        for epoch in range(cuts):
+            part = spark.createDataFrame(fetches.iloc[epoch * size:(epoch + 1) * size], schema)
+            first(part, epoch)
+            first(part, epoch)  # replayed after a failure
+        first.finish()
+        got = spark.read.parquet(f"{tmp_path}/{cuts}/posts").select("id", "fetch_id").collect()
+        assert len(got) == len(want) and {r.id: r.fetch_id for r in got} == want
+
+
+def test_published_posts_are_consumed_and_not_published_again(spark, tmp_path):
+    base, state = data_dir("sf0.01"), str(tmp_path / "producer")
+    published = run_producer(spark, base, state).count()
+    assert run_producer(spark, base, state).count() == 0
+    outputs = C.ConsumerOutputs(str(tmp_path / "out"))
+    C.run_consumer(spark, Topic("raw-posts", path=f"{state}/topic"),
+                   LexiconModel.from_table(read_table(spark, base, "lexicon")), outputs)
+    assert C.read_history(spark, outputs).count() == published > 0
