@@ -67,7 +67,7 @@ class LanguageCentroids:
         return self.language_of[best], np.clip(cosines[np.arange(len(best)), best], 0, 1)
 
 
-def fit_centroids(labelled: DataFrame, sample_docs: int = 4_000, per_language: int = 3,
+def fit_centroids(labelled: DataFrame, sample_docs: int = 2_500, per_language: int = 3,
                   seed: int = 7) -> LanguageCentroids:
     """Fit centroids to ``labelled`` (doc_id, text, lang).
 
@@ -88,12 +88,14 @@ def fit_centroids(labelled: DataFrame, sample_docs: int = 4_000, per_language: i
         return pd.Series([ngram_counts(t).tobytes() for t in texts])
 
     rows = usable.where(keep).select("lang", counted("text").alias("counts")).toPandas()
-    counts = np.stack([np.frombuffer(c, np.float32) for c in rows["counts"]]) if len(rows) else np.zeros((0, BINS))
+    counts = np.stack([np.frombuffer(c, np.float32) for c in rows["counts"]]) if len(rows) else np.zeros((0, BINS), np.float32)
     some = counts.sum(axis=1) > 0
     counts, langs = counts[some], rows["lang"].to_numpy()[some] if len(rows) else np.array([], dtype=object)
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
+    del rows
+    idf = (np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))) + 1).astype(np.float32)
     names = sorted(set(langs))
     vectors = _unit(np.log1p(counts) * idf)
+    del counts
     random = np.random.default_rng(seed)
     centroids, owners = [np.zeros((0, BINS))], []
     for k, name in enumerate(names):
@@ -105,7 +107,7 @@ def fit_centroids(labelled: DataFrame, sample_docs: int = 4_000, per_language: i
                                       for c in range(len(centres))]))
         centroids.append(centres)
         owners += [k] * len(centres)
-    return LanguageCentroids(names, idf.astype(np.float32), np.concatenate(centroids).astype(np.float32),
+    return LanguageCentroids(names, idf, np.concatenate(centroids).astype(np.float32),
                              np.array(owners, dtype=np.int64))
 
 
