@@ -41,6 +41,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
+        self.id_bytes = [k.to_bytes(4, "little") for k in range(self.tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {}
 
     def full(self, text: str) -> bytes:
@@ -54,8 +55,9 @@ class WordEncoder:
         lower = letters.lower()
         if marks or lower != letters:
             return self.word(lower) + (self.word(marks) if marks else b"")
-        written = word.encode("utf-8").decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.model.tokenize(written)], dtype="<u4").tobytes()
+        if not word.isascii():
+            word = word.encode("utf-8").decode("latin-1").translate(self.letters)
+        return b"".join([self.id_bytes[t.id] for t in self.model.tokenize(word)])
 
     def word(self, word: str) -> bytes:
         ids = self.known.get(word)
