@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from postpulse.llm.shared import staged
 
 # Most words whose ids a Python worker keeps, and the longest such word.
-KEPT_WORDS, KEPT_LENGTH = 1_000_000, 40
+KEPT_WORDS, KEPT_LENGTH = 800_000, 40
 # A word of Latin letters, perhaps with a run of closing marks.
 SIMPLE_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 # Characters at which Python ends a word and tokenizers do not.
