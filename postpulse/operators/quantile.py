@@ -1,98 +1,47 @@
 """Exact nearest-rank quantiles per group, without sorting a hot group in one task.
 
-Groups of at most ``max_sort_rows`` values are ranked with one window sort.  A
-larger group is narrowed first: each pass counts its remaining values in
-``bins`` equal-width bins between their minimum and maximum (an aggregation
-with map-side combine, so a group that holds a third of all rows is spread
-over every task), keeps only the bin that holds the wanted rank and moves the
-rank into that bin.  Binning is monotone in the value, so the rank is kept
-exactly; the minimum value of a range lands in the first bin and the maximum
-in the last, so every pass shrinks the range.  A range holding a single value
-is the answer; once a range holds few enough rows it is sorted.  The table of
-open groups has one row per large group and is checkpointed each pass.
-The common case, no large group, costs one aggregation and one sort.
+Rows are counted per (group, value) first, with map-side combine, so a group that
+holds a third of all rows is spread over every task.  The counts are summed in
+bins that keep the order of the values; running totals over a group's bins find
+the bin that holds the wanted rank, and running totals over the values of that one
+bin find the value.  Three aggregations, whatever the size of a group.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.session import shared_dir
-
-MAX_SORT_ROWS = 2_000_000
-BINS = 4096
-MAX_PASSES = 8
-# The open-groups table is broadcast to the value rows only up to this many groups.
-MAX_BROADCAST_GROUPS = 1_000_000
-
 
 def nearest_rank_target(n: Column, percent: int) -> Column:
     """1-based rank ceil(percent / 100 * n), in integer arithmetic."""
     return ((n * percent + 99) / 100).cast("bigint")
 
 
-def _sorted_pick(values: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
-    """The value at rank ``__k`` inside [__lo, __hi] of each target group, by a window sort."""
-    rows = values.join(targets.select(*keys, "__k", "__lo", "__hi"), keys)
-    rows = rows.where((F.col("__x") >= F.col("__lo")) & (F.col("__x") <= F.col("__hi")))
-    ranked = rows.withColumn("__rn", F.row_number().over(Window.partitionBy(*keys).orderBy("__x")))
-    return ranked.where(F.col("__rn") == F.col("__k")).select(*keys, F.col("__x").alias("__q"))
+def _bin(x: Column) -> Column:
+    """A bin number that never falls as ``x`` grows; above a millionth, bins are 0.1% wide."""
+    number = F.floor(F.signum(x) * F.log1p(F.abs(x) * 1e6) * 1000)
+    return F.when(F.isnan(x), F.lit(2**63 - 1)).otherwise(number)
 
 
-def _join_side(open_groups: DataFrame, size: int) -> DataFrame:
-    return F.broadcast(open_groups) if size <= MAX_BROADCAST_GROUPS else open_groups
+def _holding_rank(counts: DataFrame, keys: list[str], order: str, rank: Column) -> DataFrame:
+    """The row of each group where the running total of ``__c`` reaches ``rank``, with the total ``__before`` it."""
+    running = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = counts.withColumn("__before", F.sum("__c").over(running) - F.col("__c"))
+    return before.where((F.col("__before") < rank) & (rank <= F.col("__before") + F.col("__c")))
 
 
-def nearest_rank(df: DataFrame, keys: list[str], value: str, percent: int = 95, output: str = "quantile",
-                 max_sort_rows: int = MAX_SORT_ROWS, bins: int = BINS, max_passes: int = MAX_PASSES) -> DataFrame:
+def nearest_rank(df: DataFrame, keys: list[str], value: str, percent: int = 95, output: str = "quantile") -> DataFrame:
     """Per group of ``keys``: the row count ``n`` and the ``value`` at 1-based
     rank ceil(percent / 100 * n) of the group's non-null values, sorted
-    ascending.  Returns keys, ``n`` (count of non-null values) and ``output``;
-    key columns are expected to be non-null."""
-    spark = df.sparkSession
+    ascending (NaN last).  Returns keys, ``n`` (count of non-null values) and
+    ``output``; key columns are expected to be non-null."""
     values = df.select(*keys, F.col(value).cast("double").alias("__x")).where(F.col("__x").isNotNull())
-    sizes = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("__x").alias("__lo"),
-                                      F.max("__x").alias("__hi"))
-    sizes = sizes.withColumn("__k", nearest_rank_target(F.col("n"), percent)).withColumn("__c", F.col("n"))
-    # One row per group, from a scan and one aggregation: kept in memory (and
-    # recomputed from that short lineage if an executor is lost).
-    sizes = sizes.persist(StorageLevel.MEMORY_AND_DISK)
-    answers = [sizes.where(F.col("__lo") == F.col("__hi")).select(*keys, F.col("__lo").alias("__q"))]
-    small = sizes.where((F.col("__lo") < F.col("__hi")) & (F.col("__c") <= max_sort_rows))
-    answers.append(_sorted_pick(values, small, keys))
-    open_groups = sizes.where((F.col("__lo") < F.col("__hi")) & (F.col("__c") > max_sort_rows)).select(
-        *keys, "__k", "__lo", "__hi", "__c")
-    passes = 0
-    size = open_groups.count()
-    if size > 0:
-        shared_dir(spark)
-        open_groups = open_groups.checkpoint(eager=True)
-    while size > 0 and passes < max_passes:
-        passes += 1
-        rows = values.join(_join_side(open_groups, size), keys)
-        rows = rows.where((F.col("__x") >= F.col("__lo")) & (F.col("__x") <= F.col("__hi")))
-        width = F.col("__hi") - F.col("__lo")
-        b = F.least(F.floor((F.col("__x") - F.col("__lo")) / width * F.lit(float(bins))), F.lit(bins - 1))
-        per_bin = rows.groupBy(*keys, b.cast("int").alias("__bin")).agg(
-            F.count(F.lit(1)).alias("__bc"), F.min("__x").alias("__blo"), F.max("__x").alias("__bhi"))
-        per_bin = per_bin.join(open_groups.select(*keys, "__k"), keys)
-        run = Window.partitionBy(*keys).orderBy("__bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        per_bin = per_bin.withColumn("__cum", F.sum("__bc").over(run))
-        hit = per_bin.where((F.col("__cum") >= F.col("__k")) & (F.col("__cum") - F.col("__bc") < F.col("__k")))
-        narrowed = hit.select(*keys, (F.col("__k") - (F.col("__cum") - F.col("__bc"))).alias("__k"),
-                              F.col("__blo").alias("__lo"), F.col("__bhi").alias("__hi"),
-                              F.col("__bc").alias("__c")).checkpoint(eager=True)
-        answers.append(narrowed.where(F.col("__lo") == F.col("__hi")).select(*keys, F.col("__lo").alias("__q")))
-        answers.append(_sorted_pick(values, narrowed.where((F.col("__lo") < F.col("__hi"))
-                                                           & (F.col("__c") <= max_sort_rows)), keys))
-        open_groups = narrowed.where((F.col("__lo") < F.col("__hi")) & (F.col("__c") > max_sort_rows))
-        open_groups = open_groups.checkpoint(eager=True)
-        size = open_groups.count()
-    if size > 0:
-        answers.append(_sorted_pick(values, open_groups, keys))
-    picked = answers[0]
-    for a in answers[1:]:
-        picked = picked.unionByName(a)
-    return sizes.select(*keys, "n").join(picked, keys).select(*keys, "n", F.col("__q").alias(output))
+    counts = values.groupBy(*keys, "__x").agg(F.count(F.lit(1)).alias("__c")).withColumn("__bin", _bin(F.col("__x")))
+    bins = (counts.groupBy(*keys, "__bin").agg(F.sum("__c").alias("__c"))
+            .withColumn("n", F.sum("__c").over(Window.partitionBy(*keys))))
+    target = nearest_rank_target(F.col("n"), percent)
+    hit = (_holding_rank(bins, keys, "__bin", target)
+           .select(*keys, "__bin", "n", (target - F.col("__before")).alias("__rank")))
+    inside = counts.join(hit, [*keys, "__bin"])
+    return _holding_rank(inside, keys, "__x", F.col("__rank")).select(*keys, "n", F.col("__x").alias(output))

@@ -68,16 +68,13 @@ def _buckets(requests: DataFrame, minutes: int) -> DataFrame:
     return requests.withColumn("bucket_start", F.window("ts", f"{minutes} minutes")["start"])
 
 
-def request_rate_p95(requests: DataFrame, minutes: int = 5, **narrowing) -> DataFrame:
+def request_rate_p95(requests: DataFrame, minutes: int = 5) -> DataFrame:
     """Per bucket and path: requests, rate and the exact nearest-rank p95 latency.
 
     The p95 is the value at 1-based rank ceil(0.95 n) of the sorted durations.
-    Small (bucket, path) groups are ranked with a window sort; a hot path is
-    narrowed by binned counts first, so no task sorts a whole hot group.
-    ``narrowing`` passes ``max_sort_rows``, ``bins`` or ``max_passes`` on to
-    ``nearest_rank``."""
+    Durations are counted before they are ranked, so no task sorts a whole hot path."""
     b = _buckets(requests, minutes)
-    q = nearest_rank(b, ["bucket_start", "path"], "duration_s", 95, "p95_latency", **narrowing)
+    q = nearest_rank(b, ["bucket_start", "path"], "duration_s", 95, "p95_latency")
     return q.select("bucket_start", "path", F.col("n").alias("requests"),
                     (F.col("n") / F.lit(minutes * 60.0)).alias("rate_per_s"), "p95_latency")
 
