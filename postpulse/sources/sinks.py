@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postpulse.functions.timefmt import date_folders
+from postpulse.session import shared_dir
 
 
 def write_replacing(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -64,26 +65,46 @@ def first_write_time(spark: SparkSession, path: str, epoch: int, now: datetime)
 
 def write_history_days(batches: DataFrame, path: str, write_time: str = "written_at",
                        batch: str = "batch_id") -> None:
-    """Write batches under year=/month=/day= of their write time, replacing any
-    earlier copy of the same batches.
+    """Write batches under year=/month=/day= of the UTC time at which each was first written.
 
-    Only the day folders the input touches are rewritten: their other batches
-    are read back, merged with the input, materialized with ``checkpoint()``
-    (so nothing reads a folder while it is replaced) and written with dynamic
-    partition overwrite.  ``path`` can be any Hadoop file-system URI."""
+    A batch written again replaces its earlier copy, in the folder of its first
+    write.  ``path`` can be any Hadoop file-system URI."""
     merge_by_batch(with_date_folders(batches, write_time), path, ["year", "month", "day"], batch)
 
 
+def _match(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on ``keys`` where null equals null, keeping one copy of them."""
+    names = {k: f"__other_{k}" for k in keys}
+    same = [F.col(k).eqNullSafe(F.col(other)) for k, other in names.items()]
+    return rows.join(others.withColumnsRenamed(names), same, how).drop(*names.values())
+
+
 def merge_by_batch(rows: DataFrame, path: str, partition_by: list[str], batch: str = "batch_id") -> None:
-    """Replace the given batches in a partitioned table and keep every other batch."""
+    """Add batches to a partitioned table; a batch that it has already is replaced.
+
+    ``_first_writes`` beside the partitions holds one row per batch with its
+    folder.  New batches are appended without reading the table.  Only the
+    folders of batches written again are read and rewritten.  The folder of a
+    batch is recorded before its rows are written, so a repeated attempt after
+    a failure replaces what the first one left."""
     spark = rows.sparkSession
-    if path_exists(spark, path):
-        touched = rows.select(*partition_by).distinct()
-        existing = (spark.read.schema(rows.schema).parquet(path)
-                    .join(touched, partition_by, "left_semi")
-                    .join(rows.select(batch).distinct(), batch, "left_anti"))
-        rows = existing.unionByName(rows).checkpoint(eager=True)
-    write_replacing(rows, path, partition_by)
+    shared_dir(spark)
+    index = f"{path}/_first_writes"
+    given = rows.groupBy(batch).agg(F.min(F.struct(*partition_by)).alias("folder")).select(batch, "folder.*")
+    known = (spark.read.schema(given.schema).parquet(index) if path_exists(spark, index)
+             else spark.createDataFrame([], given.schema))
+    again = _match(known, given, [batch], "left_semi").checkpoint()
+    new = _match(given, known, [batch], "left_anti").checkpoint()
+    new.write.mode("append").parquet(index)
+    undated = rows.drop(*partition_by)
+    if not again.isEmpty():
+        kept = _match(spark.read.schema(rows.schema).parquet(path), again.select(*partition_by).distinct(),
+                      partition_by, "left_semi")
+        kept = _match(kept, again, [batch], "left_anti")
+        # Checkpointed, so that no folder is read while it is replaced.
+        write_replacing(kept.unionByName(_match(undated, again, [batch], "inner")).checkpoint(), path, partition_by)
+    (_match(undated, new, [batch], "inner").write.mode("append").option("compression", "snappy")
+     .partitionBy(*partition_by).parquet(path))
 
 
 def write_metric_log(log: DataFrame, path: str, batch: str = "batch_id", time: str = "logged_at") -> None:

@@ -261,8 +261,28 @@ def test_write_history_days_uses_first_write_date_and_replaces_batches(spark, tm
     assert back.where("year = 2024 and month = 3 and day = 5").count() == 2
 
 
-@pytest.mark.parametrize("max_sort_rows", [1, 7, 10_000])
-def test_nearest_rank_matches_sorting(spark, max_sort_rows):
+def test_replay_after_midnight_stays_in_its_first_folder(spark, tmp_path):
+    from postpulse.sources.sinks import write_history_days
+    path = str(tmp_path / "history")
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "ckpt"))
+
+    def write(*rows):
+        write_history_days(spark.createDataFrame([history_row(id=b, batch_id=b, score=s, written_at=t)
+                                                  for b, s, t in rows], POST_HISTORY), path)
+
+    late, next_day = datetime(2024, 12, 31, 23, 59, tzinfo=UTC), datetime(2025, 1, 1, 0, 5, tzinfo=UTC)
+    write((1, 10, late), (2, 20, late), (None, 30, late))
+    files = set((tmp_path / "history").glob("year=*/**/*.parquet"))
+    write((3, 40, next_day))
+    assert files < set((tmp_path / "history").glob("year=*/**/*.parquet"))
+    write((1, 11, next_day), (4, 50, next_day))
+    rows = {(r.batch_id, r.score, r.year, r.month, r.day) for r in spark.read.parquet(path).collect()}
+    assert rows == {(1, 11, 2024, 12, 31), (2, 20, 2024, 12, 31), (None, 30, 2024, 12, 31),
+                    (3, 40, 2025, 1, 1), (4, 50, 2025, 1, 1)}
+
+
+@pytest.mark.parametrize("percent", [1, 50, 95, 100])
+def test_nearest_rank_matches_sorting(spark, percent):
     import numpy as np
 
     from postpulse.operators.quantile import nearest_rank
@@ -274,23 +294,32 @@ def test_nearest_rank_matches_sorting(spark, max_sort_rows):
     rows += [("one", 7.0)]
     rows += [("two", 1.0), ("two", 1e-9)]
     rows += [("wide", float(v)) for v in [1e-12, 1e-6, 1e-3, 1.0, 1e3, 1e6, 40.0, 0.0]]
+    rows += [("signed", float(v)) for v in [*rng.normal(0, 1e-3, 500), -1e9, 1e300, float("inf"), float("-inf")]]
     df = spark.createDataFrame(rows, "g string, x double")
-    got = {r.g: (r.n, r.q) for r in nearest_rank(df, ["g"], "x", 95, "q", max_sort_rows=max_sort_rows,
-                                                 bins=16).collect()}
+    got = {r.g: (r.n, r.q) for r in nearest_rank(df, ["g"], "x", percent, "q").collect()}
     want = {}
     for g in {r[0] for r in rows}:
         xs = sorted(x for k, x in rows if k == g)
-        want[g] = (len(xs), xs[-(-95 * len(xs) // 100) - 1])
+        want[g] = (len(xs), xs[-(-percent * len(xs) // 100) - 1])
     assert got == want
 
 
-def test_p95_series_same_when_every_group_is_narrowed(spark):
+def test_p95_series_matches_sorted_durations(spark):
+    from collections import defaultdict
+
     from conftest import data_dir
     from postpulse.sources.tables import read_table
     requests = R.served_requests(read_table(spark, data_dir("sf0.01"), "http_log"))
-    plain = sorted(tuple(r) for r in R.request_rate_p95(requests).collect())
-    narrowed = sorted(tuple(r) for r in R.request_rate_p95(requests, max_sort_rows=3, bins=8).collect())
-    assert len(plain) > 0 and narrowed == plain
+    durations = defaultdict(list)
+    for r in requests.select((F.floor(F.unix_timestamp("ts") / 300) * 300).alias("start"), "path", "duration_s").collect():
+        durations[r.start, r.path].append(r.duration_s)
+    want = {k: (len(v), sorted(v)[-(-95 * len(v) // 100) - 1]) for k, v in durations.items()}
+    start = F.unix_timestamp("bucket_start").alias("start")
+    exact = {(r.start, r.path): (r.requests, r.p95_latency)
+             for r in R.request_rate_p95(requests).select(start, "path", "requests", "p95_latency").collect()}
+    sketched = {(r.start, r.path): (r.requests, r.p95_latency)
+                for r in R.request_rate_p95_approx(requests).select(start, "path", "requests", "p95_latency").collect()}
+    assert len(want) > 0 and exact == want and sketched == want
 
 
 def test_odd_records_are_checked_not_fatal(spark):
