@@ -15,27 +15,26 @@ from postpulse.llm.language import fit_centroids, language_column
 from postpulse.llm.line_runs import dedup_line_runs
 from postpulse.llm.packing import pack_documents
 from postpulse.llm.queries import tokenizer_file
-from postpulse.llm.shared import read_table, staged
+from postpulse.llm.shared import prepare, read_table, staged
 from postpulse.llm.simhash import simhash_groups
-from postpulse.session import use_utc
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose text is near some language."""
-    use_utc(spark)
+    prepare(spark)
     model = fit_centroids(docs.select("doc_id", "text", "lang"))
     return docs.where(~language_column(docs["text"], model)["rejected"])
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without passages of 50 words or more that an earlier document has."""
-    use_utc(spark)
+    prepare(spark)
     return dedup_line_runs(docs, min_words=50).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The first document of each near-duplicate group."""
-    use_utc(spark)
+    prepare(spark)
     first = (simhash_groups(docs, shingle_words=3, max_distance=2)
              .where("doc_id = component_id").select("doc_id").distinct())
     return docs.join(first, "doc_id", "left_semi")
@@ -43,13 +42,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    use_utc(spark)
+    prepare(spark)
     return drop_leaks(docs, read_table(spark, base_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Where each piece of each document stands in the training sequences."""
-    use_utc(spark)
+    prepare(spark)
     return pack_documents(docs, Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8"))
 
 

@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from postpulse.session import new_run_dir, use_utc
 
 
+# Rows that a Python worker gets at once: texts are long, and a worker holds a whole batch.
+TEXTS_AT_ONCE = 1_000
+
+
+def prepare(spark: SparkSession) -> None:
+    """Set the session's time zone, and batches small enough for long texts."""
+    use_utc(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One table of the corpus (documents, embeddings, labels, ...)."""
     use_utc(spark)
