@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from postpulse.session import new_run_dir, use_utc
 
 
-# Rows that a Python worker gets at once: texts are long, and a worker holds a whole batch.
+# What a Python worker gets at once, whichever is reached first: a worker holds a
+# whole batch, and some texts are very long.
 TEXTS_AT_ONCE = 1_000
+BYTES_AT_ONCE = 8 << 20
 
 
 def prepare(spark: SparkSession) -> None:
     """Set the session's time zone, and batches small enough for long texts."""
     use_utc(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_AT_ONCE)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
