@@ -1,11 +1,11 @@
 """Data drift of the monitored columns, each current batch against a baseline.
 
 Everything reduces to value counts first (the columns are integers or
-4-decimal scores), so windows run over distinct values, not rows.  Per
-(batch, feature) the baseline counts are aligned with the batch counts and the
-statistics are computed exactly in Spark: the KS gap in integers, the
-Wasserstein area, chi-square, Jensen-Shannon and the z-test counts.  Only the
-p-values, on one row per (batch, feature), run in a pandas UDF.
+4-decimal scores), so windows run over distinct values, not rows.  Each value
+of a batch looks up the baseline's counts there, and the statistics are computed
+exactly in Spark: the KS gap in integers, the Wasserstein area, chi-square,
+Jensen-Shannon and the z-test counts.  Only the p-values, on one row per
+(batch, feature), run in a pandas UDF.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ BASELINE_ID = -1
 P_THRESHOLD = 0.05
 DISTANCE_THRESHOLD = 0.1
 SMALL_BASELINE = 1000
-# Baseline value counts broadcast to every batch only up to this many rows.
-MAX_BROADCAST_BASELINE = 2_000_000
+# Parts that a feature's values are cut into, so that no task sorts all of them.
+SLICES = 1_024
 
 DETAIL_TYPE = T.MapType(T.StringType(), T.StructType([
     T.StructField("drifted", T.BooleanType()), T.StructField("drift_score", T.DoubleType())]))
@@ -52,210 +52,127 @@ def drift_profile(samples: DataFrame) -> DataFrame:
     return samples.groupBy("batch_id", "feature", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _aligned(profile: DataFrame, broadcast_baseline: bool | None = None) -> DataFrame:
-    """(batch_id, feature, value, c_ref, c_cur) over the union of values of each
-    current batch and the baseline, for pairs with values on both sides.
-
-    The baseline counts are broadcast when they are known (or counted) to be
-    at most MAX_BROADCAST_BASELINE rows; otherwise they are shuffle-joined."""
-    base = profile.where(F.col("batch_id") == BASELINE_ID).select("feature", "value", F.col("rows").alias("c_ref"))
-    cur = profile.where(F.col("batch_id") != BASELINE_ID).select("batch_id", "feature", "value",
-                                                                 F.col("rows").alias("c_cur"))
-    pairs = cur.select("batch_id", "feature").distinct().join(base.select("feature").distinct(), "feature")
-    if broadcast_baseline is None:
-        broadcast_baseline = base.count() <= MAX_BROADCAST_BASELINE
-    base_side = F.broadcast(base) if broadcast_baseline else base
-    expanded = pairs.join(base_side, "feature")
-    return (expanded.join(cur.join(pairs, ["batch_id", "feature"]), ["batch_id", "feature", "value"], "full_outer")
-            .select("batch_id", "feature", "value",
-                    F.coalesce("c_ref", F.lit(0)).cast("bigint").alias("c_ref"),
-                    F.coalesce("c_cur", F.lit(0)).cast("bigint").alias("c_cur")))
-
-
-def pair_statistics(profile: DataFrame, broadcast_baseline: bool | None = None) -> DataFrame:
+def _monitored(profile: DataFrame) -> DataFrame:
+    """One row per feature that has a baseline: its size and moments, and the range of all values."""
+    based = F.col("batch_id") == BASELINE_ID
+    rows = F.when(based, F.col("rows"))
+    sizes = profile.groupBy("feature").agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.sum(rows).alias("n"),
+        (F.sum(rows * F.col("value")) / F.sum(rows)).alias("mean"), F.count(rows).alias("base_k"),
+        F.min(F.when(based, F.struct("value", "rows")))["rows"].alias("base_min_rows")).where("n > 0")
+    spread = (profile.where(based).join(F.broadcast(sizes.select("feature", "mean")), "feature").groupBy("feature")
+              .agg(F.sqrt(F.sum(F.col("rows") * (F.col("value") - F.col("mean")) ** 2) / F.sum("rows"))
+                   .alias("base_std")))
+    return sizes.drop("mean").join(F.broadcast(spread), "feature")
+
+
+def _slice(at, low, high):
+    """The slice of a feature's axis from ``low`` to ``high`` that ``at`` lies in."""
+    return F.coalesce(F.width_bucket(at.cast("double"), low.cast("double"), high.cast("double"), F.lit(SLICES)),
+                      F.lit(0)).alias("slice")
+
+
+def _earlier_slices():
+    return Window.partitionBy("feature").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _baseline_at_values(profile: DataFrame, monitored: DataFrame) -> DataFrame:
+    """What the baseline holds at and below each distinct value of a feature.
+
+    ``ref_at`` baseline rows have the value; ``ref_lt`` rows have a smaller one, and
+    ``sum_lt`` is the sum of those.  Running totals are taken inside slices of the value
+    axis and added to the totals of earlier slices."""
+    ref = F.when(F.col("batch_id") == BASELINE_ID, F.col("rows")).otherwise(F.lit(0))
+    values = (profile.groupBy("feature", "value").agg(F.sum(ref).alias("ref_at"))
+              .join(F.broadcast(monitored), "feature")
+              .select("*", _slice(F.col("value"), F.col("low"), F.col("high"))))
+    total = F.col("ref_at") * F.col("value")
+    before = (values.groupBy("feature", "slice").agg(F.sum("ref_at").alias("rows"), F.sum(total).alias("total"))
+              .select("feature", "slice", F.sum("rows").over(_earlier_slices()).alias("rows_before"),
+                      F.sum("total").over(_earlier_slices()).alias("total_before")))
+    smaller = (Window.partitionBy("feature", "slice").orderBy("value")
+               .rowsBetween(Window.unboundedPreceding, -1))
+
+    def running(column, earlier: str):
+        return F.coalesce(F.sum(column).over(smaller), F.lit(0)) + F.coalesce(earlier, F.lit(0))
+
+    return (values.join(F.broadcast(before), ["feature", "slice"])
+            .withColumn("ref_lt", running(F.col("ref_at"), "rows_before"))
+            .withColumn("sum_lt", running(total, "total_before"))
+            .drop("slice", "rows_before", "total_before", "low", "high"))
+
+
+def _baseline_at_ranks(ranks: DataFrame, values: DataFrame) -> DataFrame:
+    """The baseline value at each (feature, rank) of the sorted baseline, ranks from 1.
+
+    It is the last value with fewer than ``rank`` rows below it, taken from the rank's own
+    slice of the baseline or else from the nearest earlier one."""
+    marks = values.where("ref_at > 0").select(
+        "feature", "n", F.col("ref_lt").alias("at"), F.struct("value", "ref_lt", "sum_lt").alias("hit"))
+    rows = (marks.unionByName(ranks.withColumn("at", F.col("rank") - 1), allowMissingColumns=True)
+            .select("*", _slice(F.col("at"), F.lit(0), F.col("n"))))
+    before = (rows.groupBy("feature", "slice").agg(F.max("hit").alias("hit"))
+              .select("feature", "slice", F.last("hit", ignorenulls=True).over(_earlier_slices()).alias("earlier")))
+    up_to = (Window.partitionBy("feature", "slice").orderBy("at", F.col("rank").asc_nulls_first())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.withColumn("hit", F.last("hit", ignorenulls=True).over(up_to)).where("rank is not null")
+            .join(F.broadcast(before), ["feature", "slice"])
+            .select("feature", "rank", F.coalesce("hit", "earlier").alias("hit")))
+
+
+def pair_statistics(profile: DataFrame) -> DataFrame:
     """One row per (current batch, feature) with values on both sides: sizes,
-    distinct values, and the exact statistics of every test."""
-    a = _aligned(profile, broadcast_baseline)
-    part = Window.partitionBy("batch_id", "feature")
-    ordered = part.orderBy("value")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    a = (a.withColumn("n", F.sum("c_ref").over(part)).withColumn("m", F.sum("c_cur").over(part))
-         .withColumn("cum_ref", F.sum("c_ref").over(running)).withColumn("cum_cur", F.sum("c_cur").over(running))
-         .withColumn("next_value", F.lead("value").over(ordered))
-         .withColumn("first", F.row_number().over(ordered) == 1))
-    p = F.col("c_ref") / F.col("n")
-    q = F.col("c_cur") / F.col("m")
-    mid = (p + q) / 2
-    expected = p * F.col("m")
-    gap = F.abs(F.col("cum_ref") * F.col("m") - F.col("cum_cur") * F.col("n"))
-    area = F.abs(F.col("cum_ref") / F.col("n") - F.col("cum_cur") / F.col("m")) * (F.col("next_value") - F.col("value"))
-    base_moments = (profile.where(F.col("batch_id") == BASELINE_ID).groupBy("feature")
-                    .agg((F.sum(F.col("value") * F.col("rows")) / F.sum("rows")).alias("__mean")))
-    base_var = (profile.where(F.col("batch_id") == BASELINE_ID).join(base_moments, "feature").groupBy("feature")
-                .agg(F.sqrt(F.sum(F.col("rows") * (F.col("value") - F.col("__mean")) ** 2) / F.sum("rows"))
-                     .alias("base_std")))
-    out = a.groupBy("batch_id", "feature").agg(
-        F.first("n").alias("n"), F.first("m").alias("m"), F.count(F.lit(1)).alias("k"),
-        F.max(gap).alias("ks_gap"),
-        F.coalesce(F.sum(area), F.lit(0.0)).alias("wasserstein"),
-        F.sum(F.when(F.col("c_ref") > 0, (F.col("c_cur") - expected) ** 2 / expected)).alias("chi_stat"),
-        F.max((F.col("c_ref") == 0) & (F.col("c_cur") > 0)).alias("unseen"),
-        F.sum(F.when(p > 0, p * F.log(p / mid)).otherwise(F.lit(0.0))).alias("__js_p"),
-        F.sum(F.when(q > 0, q * F.log(q / mid)).otherwise(F.lit(0.0))).alias("__js_q"),
-        F.max(F.when(F.col("first"), F.col("c_ref"))).alias("x1"),
-        F.max(F.when(F.col("first"), F.col("c_cur"))).alias("x2"),
-    )
-    out = out.withColumn("js_distance", F.sqrt(F.greatest(F.lit(0.0), 0.5 * F.col("__js_p") + 0.5 * F.col("__js_q"))))
-    out = out.join(F.broadcast(base_var), "feature", "left").drop("__js_p", "__js_q")
-    return out.where((F.col("n") > 0) & (F.col("m") > 0)).select(*_PAIR_STATS.fieldNames())
-
-
-_PAIR_STATS = T.StructType([
-    T.StructField("batch_id", T.LongType()), T.StructField("feature", T.StringType()),
-    T.StructField("n", T.LongType()), T.StructField("m", T.LongType()), T.StructField("k", T.LongType()),
-    T.StructField("ks_gap", T.LongType()), T.StructField("wasserstein", T.DoubleType()),
-    T.StructField("chi_stat", T.DoubleType()), T.StructField("unseen", T.BooleanType()),
-    T.StructField("js_distance", T.DoubleType()), T.StructField("x1", T.LongType()), T.StructField("x2", T.LongType()),
-    T.StructField("base_std", T.DoubleType())])
-
-
-def _baseline_arrays(base: pd.DataFrame) -> dict:
-    """Per feature: sorted values, counts, cumulative counts, the integral of the
-    baseline CDF at each value, the total and the population std."""
-    import numpy as np
-    out = {}
-    for feature, g in base.groupby("feature"):
-        g = g.sort_values("value", kind="mergesort")
-        values = g["value"].to_numpy(dtype=np.float64)
-        counts = g["rows"].to_numpy(dtype=np.int64)
-        cum = np.cumsum(counts)
-        n = int(cum[-1])
-        integral = np.concatenate([[0.0], np.cumsum((cum[:-1] / n) * np.diff(values))])
-        mean = float((values * counts).sum() / n)
-        std = float(np.sqrt((counts * (values - mean) ** 2).sum() / n))
-        out[feature] = (values, counts, cum, integral, n, std)
-    return out
+    distinct values, and the exact statistics of every test.
 
+    Each value of a batch looks up what the baseline holds there; the statistics are
+    sums and maxima over the batch's own values, so batches are never paired with all
+    baseline values.  ``profile`` is read several times: pass a stored one.
 
-_LOOKUP = T.StructType([
-    T.StructField("ref_at", T.LongType()), T.StructField("ref_lt", T.LongType()), T.StructField("n", T.LongType()),
-    T.StructField("base_k", T.LongType()), T.StructField("base_std", T.DoubleType()),
-    T.StructField("base_min", T.DoubleType()), T.StructField("base_min_rows", T.LongType()),
-    T.StructField("head", T.DoubleType()), T.StructField("area", T.DoubleType())])
-
-
-def _baseline_lookup(base: dict):
-    """Scalar pandas UDF over rows of one batch's value counts: what the
-    broadcast baseline holds at each value, and the area between the two CDFs
-    on the segment from this value to the next batch value.
-
-    Inputs per row: feature, value, the next batch value (null on the last
-    row), the batch's running count up to this value and its total m.  All
-    lookups are binary searches over a whole Arrow batch at once."""
-    import numpy as np
-
-    def integral_at(arr, x):
-        values, _, cum, integral, n, _ = arr
-        i = np.searchsorted(values, x, side="right") - 1
-        out = np.zeros(len(x), dtype=np.float64)
-        inside = i >= 0
-        ii = i[inside]
-        out[inside] = integral[ii] + (cum[ii] / n) * (x[inside] - values[ii])
-        return out
-
-    @F.pandas_udf(_LOOKUP)
-    def lookup(feature: pd.Series, value: pd.Series, nxt: pd.Series, ccum: pd.Series, m: pd.Series) -> pd.DataFrame:
-        size = len(feature)
-        out = {f.name: np.zeros(size, dtype=np.float64 if f.dataType == T.DoubleType() else np.int64)
-               for f in _LOOKUP.fields}
-        feats = feature.to_numpy()
-        for name in pd.unique(feats):
-            arr = base.get(name)
-            if arr is None:
-                continue
-            values, counts, cum, _, n, std = arr
-            idx = np.flatnonzero(feats == name)
-            v = value.to_numpy(dtype=np.float64)[idx]
-            level = ccum.to_numpy(dtype=np.int64)[idx]
-            mm = m.to_numpy(dtype=np.int64)[idx]
-            le = np.searchsorted(values, v, side="right")
-            lt = np.searchsorted(values, v, side="left")
-            ref_le = np.where(le > 0, cum[np.maximum(le - 1, 0)], 0)
-            ref_lt = np.where(lt > 0, cum[np.maximum(lt - 1, 0)], 0)
-            end = nxt.to_numpy(dtype=np.float64, na_value=np.nan)[idx]
-            end = np.where(np.isnan(end), np.maximum(v, values[-1]), end)
-            # On [v, end) the batch CDF is the constant g = level / m and the
-            # baseline CDF, non-decreasing, first reaches g at ``cross``.
-            first_ge = np.searchsorted(cum, -((-level * n) // mm), side="left")
-            cross = np.clip(values[np.minimum(first_ge, len(values) - 1)], v, end)
-            g = level / mm
-            i_start, i_end, i_cross = integral_at(arr, v), integral_at(arr, end), integral_at(arr, cross)
-            area = g * (cross - v) - (i_cross - i_start) + (i_end - i_cross) - g * (end - cross)
-            out["ref_at"][idx] = ref_le - ref_lt
-            out["ref_lt"][idx] = ref_lt
-            out["n"][idx] = n
-            out["base_k"][idx] = len(values)
-            out["base_std"][idx] = std
-            out["base_min"][idx] = values[0]
-            out["base_min_rows"][idx] = counts[0]
-            out["head"][idx] = i_start
-            out["area"][idx] = np.maximum(area, 0.0)
-        return pd.DataFrame(out)
-
-    return lookup
-
-
-def pair_statistics_broadcast(profile: DataFrame, baseline: pd.DataFrame) -> DataFrame:
-    """Pair statistics with the baseline value counts broadcast (their size
-    already checked).  Each batch row looks up the baseline at its value; the
-    statistics are then sums and maxima per (batch, feature) over the batch's
-    own distinct values, so work grows with the batch rows only."""
-    arrays = _baseline_arrays(baseline)
-    lookup = _baseline_lookup(arrays)
-    cur = profile.where((F.col("batch_id") != BASELINE_ID) & F.col("feature").isin(list(arrays)))
+    Between two neighbouring values of a batch its distribution function is constant,
+    and the baseline's crosses that level at the baseline value of the same rank.  The
+    area between the two follows from the baseline's integral at the ends and there."""
+    values = _baseline_at_values(profile, _monitored(profile))
     part = Window.partitionBy("batch_id", "feature")
     ordered = part.orderBy("value")
-    cur = (cur.withColumn("m", F.sum("rows").over(part))
+    value, n, m, c = F.col("value"), F.col("n"), F.col("m"), F.col("rows")
+    ref_at, ref_lt, ccum = F.col("ref_at"), F.col("ref_lt"), F.col("ccum")
+    cur = (profile.where(F.col("batch_id") != BASELINE_ID).join(values, ["feature", "value"])
+           .withColumn("below", (value * ref_lt - F.col("sum_lt")) / n)
+           .withColumn("m", F.sum("rows").over(part))
            .withColumn("ccum", F.sum("rows").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
            .withColumn("next_value", F.lead("value").over(ordered))
-           .withColumn("first", F.row_number().over(ordered) == 1))
-    b = cur.withColumn("b", lookup("feature", "value", "next_value", "ccum", "m"))
-    c, m, n = F.col("rows"), F.col("m"), F.col("b.n")
-    ref_at, ref_lt = F.col("b.ref_at"), F.col("b.ref_lt")
-    cprev = F.col("ccum") - c
-    gap = F.greatest(F.abs((ref_lt + ref_at) * m - F.col("ccum") * n), F.abs(ref_lt * m - cprev * n))
+           .withColumn("next_below", F.lead("below").over(ordered))
+           .withColumn("first", F.row_number().over(ordered) == 1)
+           .withColumn("rank", F.expr("(ccum * n + m - 1) div m")))
+    found = _baseline_at_ranks(cur.select("feature", "n", "rank").distinct(), values)
+
+    level = F.col("hit.value")
+    level_below = (level * F.col("hit.ref_lt") - F.col("hit.sum_lt")) / n
+    end = F.coalesce("next_value", F.greatest(value, level))
+    end_below = F.coalesce("next_below", F.when(level > value, level_below).otherwise(F.col("below")))
+    cross = F.least(F.greatest(level, value), end)
+    cross_below = F.when(level <= value, F.col("below")).when(level >= end, end_below).otherwise(level_below)
+    area = F.greatest(F.lit(0.0), ccum / m * (2 * cross - value - end) + F.col("below") + end_below - 2 * cross_below)
+
+    gap = F.greatest(F.abs((ref_lt + ref_at) * m - ccum * n), F.abs(ref_lt * m - (ccum - c) * n))
     expected = ref_at * m / n
     p, q = ref_at / n, c / m
-    mid = (p + q) / 2
-    js = (F.when(p > 0, 0.5 * p * F.log(p / mid)).otherwise(F.lit(0.0)) + 0.5 * q * F.log(q / mid))
-    out = b.groupBy("batch_id", "feature").agg(
+    js = F.when(p > 0, 0.5 * p * F.log(p / ((p + q) / 2))).otherwise(F.lit(0.0)) + 0.5 * q * F.log(q / ((p + q) / 2))
+    unmet = F.lit(1.0) - F.sum(ref_at) / F.first(n)
+    smallest = F.col("first") & (ref_lt == 0)
+    out = cur.join(found, ["feature", "rank"]).groupBy("batch_id", "feature").agg(
         F.first(n).alias("n"), F.first(m).alias("m"),
-        (F.first("b.base_k") + F.sum((ref_at == 0).cast("long"))).alias("k"),
+        (F.first("base_k") + F.sum((ref_at == 0).cast("long"))).alias("k"),
         F.max(gap).alias("ks_gap"),
-        (F.sum("b.area") + F.max(F.when(F.col("first"), F.col("b.head")))).alias("wasserstein"),
+        (F.sum(area) + F.max(F.when(F.col("first"), F.col("below")))).alias("wasserstein"),
         (F.sum(F.when(ref_at > 0, (c - expected) ** 2 / expected).otherwise(F.lit(0.0)))
-         + F.first(m) * (F.lit(1.0) - F.sum(ref_at) / F.first(n))).alias("chi_stat"),
+         + F.first(m) * unmet).alias("chi_stat"),
         F.max(ref_at == 0).alias("unseen"),
-        (F.sum(js) + 0.5 * math.log(2.0) * (F.lit(1.0) - F.sum(ref_at) / F.first(n))).alias("__js"),
-        F.max(F.when(F.col("first"), F.when(F.col("b.base_min") <= F.col("value"), F.col("b.base_min_rows"))
-                     .otherwise(F.lit(0)))).alias("x1"),
-        F.max(F.when(F.col("first"), F.when(F.col("value") <= F.col("b.base_min"), c)
-                     .otherwise(F.lit(0)))).alias("x2"),
-        F.first("b.base_std").alias("base_std"))
-    out = out.withColumn("js_distance", F.sqrt(F.greatest(F.lit(0.0), F.col("__js"))))
-    return out.select(*_PAIR_STATS.fieldNames())
-
-
-def pair_statistics_auto(profile: DataFrame, broadcast_baseline: bool | None = None) -> DataFrame:
-    """Broadcast path when the baseline value counts are small enough, else the join path."""
-    base = profile.where(F.col("batch_id") == BASELINE_ID).select("feature", "value", "rows")
-    if broadcast_baseline is None:
-        broadcast_baseline = base.count() <= MAX_BROADCAST_BASELINE
-    if broadcast_baseline:
-        rows = base.limit(MAX_BROADCAST_BASELINE + 1).toPandas()
-        if len(rows) <= MAX_BROADCAST_BASELINE:
-            return pair_statistics_broadcast(profile, rows)
-    return pair_statistics(profile, False)
+        F.sqrt(F.greatest(F.lit(0.0), F.sum(js) + 0.5 * math.log(2.0) * unmet)).alias("js_distance"),
+        F.max(F.when(smallest, ref_at).when(F.col("first"), F.col("base_min_rows"))).alias("x1"),
+        F.max(F.when(smallest, c).when(F.col("first"), F.lit(0))).alias("x2"),
+        F.first("base_std").alias("base_std"))
+    return out
 
 
 @F.pandas_udf(T.DoubleType())
@@ -296,7 +213,7 @@ def choose_test() -> "F.Column":
 
 
 def drift_tests(profile: DataFrame, which: tuple[str, ...] = ("ks", "chi_square", "z"),
-                only_chosen: bool = False, broadcast_baseline: bool | None = None) -> DataFrame:
+                only_chosen: bool = False) -> DataFrame:
     """Every test's result per (current batch, feature).
 
     p-values are computed for the tests in ``which`` only (and, with
@@ -304,7 +221,7 @@ def drift_tests(profile: DataFrame, which: tuple[str, ...] = ("ks", "chi_square"
     one-row-per-pair table is spread over the cores first, because these rows
     are few but CPU-heavy and adaptive execution would otherwise pack them
     into a single task."""
-    s = pair_statistics_auto(profile, broadcast_baseline).withColumn("test", choose_test())
+    s = pair_statistics(profile).withColumn("test", choose_test())
     slots = max(2, s.sparkSession.sparkContext.defaultParallelism * 2)
     s = s.repartition(slots, "batch_id", "feature")
 

@@ -24,8 +24,16 @@ def drift_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.drift_profile(D.drift_samples(scored, times, BASELINE_END))
 
 
+def _stored(profile: DataFrame) -> DataFrame:
+    """The profile written once, so that the posts are scored once however often it is read."""
+    spark = profile.sparkSession
+    path = new_run_dir(spark, "drift-profile")
+    profile.write.parquet(path)
+    return spark.read.schema(profile.schema).parquet(path)
+
+
 def _tests(spark, base_dir, which=(), only_chosen=False):
-    return D.drift_tests(drift_profile(spark, base_dir), which, only_chosen)
+    return D.drift_tests(_stored(drift_profile(spark, base_dir)), which, only_chosen)
 
 
 def drift_ks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,7 +63,7 @@ def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 def dataset_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """The report per current batch, stored as a report table and a flat table."""
     scored, times = _setup(spark, base_dir)
-    profile = D.drift_profile(D.drift_samples(scored, times, BASELINE_END))
+    profile = _stored(D.drift_profile(D.drift_samples(scored, times, BASELINE_END)))
     out = new_run_dir(spark, "drift-reports")
     # The flat table is written first and the report is built from it, so the
     # tests run once.

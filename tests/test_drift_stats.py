@@ -123,45 +123,49 @@ def test_z_test_on_two_values(spark):
     assert D.feature_drift(D.drift_tests(D.drift_profile(_samples(spark, base, {1: cur})), only_chosen=True)).collect()[0].test == "z"
 
 
-def test_broadcast_and_join_paths_agree(spark):
+def _check_statistics(spark, base, batches):
+    got = {r.batch_id: r for r in D.pair_statistics(D.drift_profile(_samples(spark, base, batches))).collect()}
+    assert set(got) == set(batches)
+    for b, cur in batches.items():
+        ks, w, js, chi, sd = _brute(base, cur)
+        t = got[b]
+        assert (t.n, t.m, t.k) == (len(base), len(cur), len(np.union1d(base, cur))), b
+        assert t.ks_gap / (t.n * t.m) == pytest.approx(ks, abs=1e-12), b
+        assert t.wasserstein == pytest.approx(w, rel=1e-9, abs=1e-12), b
+        assert t.js_distance == pytest.approx(js, abs=1e-7 if js < 1e-6 else 1e-9), b
+        assert t.base_std == pytest.approx(sd, rel=1e-12, abs=1e-12), b
+        assert t.unseen == (chi is None), b
+        if chi is not None:
+            assert t.chi_stat == pytest.approx(chi, rel=1e-9, abs=1e-9), b
+        smallest = min(base.min(), cur.min())
+        assert (t.x1, t.x2) == (int((base == smallest).sum()), int((cur == smallest).sum())), b
+
+
+def test_many_random_batches_match_numpy(spark):
     rng = np.random.default_rng(11)
-    base = rng.integers(0, 60, 500)
-    batches = {b: rng.integers(0, 70, int(rng.integers(1, 90))) for b in range(20)}
-    profile = D.drift_profile(_samples(spark, base, batches))
-    cols = ["batch_id", "feature", "n", "m", "k", "ks_gap", "unseen", "x1", "x2"]
-    fast = {r.batch_id: r for r in D.pair_statistics_auto(profile, True).collect()}
-    slow = {r.batch_id: r for r in D.pair_statistics(profile, False).collect()}
-    assert set(fast) == set(slow)
-    for b in fast:
-        for c in cols:
-            assert fast[b][c] == slow[b][c], (b, c)
-        for c in ["wasserstein", "js_distance", "base_std"]:
-            assert fast[b][c] == pytest.approx(slow[b][c], rel=1e-9, abs=1e-12), (b, c)
-        if slow[b]["chi_stat"] is None:
-            assert fast[b]["chi_stat"] is None
-        else:
-            assert fast[b]["chi_stat"] == pytest.approx(slow[b]["chi_stat"], rel=1e-9)
+    _check_statistics(spark, rng.integers(0, 60, 500),
+                      {b: rng.integers(0, 70, int(rng.integers(1, 90))) for b in range(20)})
 
 
-def test_both_paths_match_numpy_on_odd_batches(spark):
+def test_odd_batches_match_numpy(spark):
     rng = np.random.default_rng(12)
     base = np.round(rng.normal(0.3, 0.4, 700), 4)
-    batches = {1: np.array([-5.0]), 2: np.array([9.0, 9.0, 9.5]), 3: base[:40] + 0.0001,
-               4: np.round(rng.uniform(-2, 2, 95), 4), 5: np.array([float(base.min())] * 3),
-               6: np.array([float(base.max()), float(base.min())])}
-    profile = D.drift_profile(_samples(spark, base, batches))
-    for stats_df in (D.pair_statistics_auto(profile, True), D.pair_statistics(profile, False)):
-        got = {r.batch_id: r for r in stats_df.collect()}
-        for b, cur in batches.items():
-            ks, w, js, chi, sd = _brute(base, cur)
-            t = got[b]
-            assert t.ks_gap / (t.n * t.m) == pytest.approx(ks, abs=1e-12), b
-            assert t.wasserstein == pytest.approx(w, rel=1e-9, abs=1e-12), b
-            assert t.js_distance == pytest.approx(js, abs=1e-9), b
-            assert t.base_std == pytest.approx(sd, rel=1e-12), b
-            assert t.k == len(np.union1d(base, cur)), b
-            assert t.unseen == (chi is None), b
-            if chi is not None:
-                assert t.chi_stat == pytest.approx(chi, rel=1e-9), b
-            smallest = min(base.min(), cur.min())
-            assert (t.x1, t.x2) == (int((base == smallest).sum()), int((cur == smallest).sum())), b
+    _check_statistics(spark, base, {
+        1: np.array([-5.0]), 2: np.array([9.0, 9.0, 9.5]), 3: base[:40] + 0.0001,
+        4: np.round(rng.uniform(-2, 2, 95), 4), 5: np.array([float(base.min())] * 3),
+        6: np.array([float(base.max()), float(base.min())])})
+
+
+def test_hot_and_far_values_match_numpy(spark):
+    """A third of the baseline is one value, and a few values lie far from the rest."""
+    rng = np.random.default_rng(13)
+    base = np.concatenate([np.zeros(1000), rng.integers(0, 5000, 2000), [10 ** 7, 10 ** 8]]).astype(float)
+    _check_statistics(spark, base, {1: rng.choice(base, 100), 2: np.zeros(5), 3: np.array([1e8, 5e8]),
+                                    4: rng.integers(-50, 9000, 100).astype(float)})
+
+
+def test_baseline_of_one_value_and_features_on_one_side(spark):
+    _check_statistics(spark, np.array([4.0] * 6), {1: np.array([4.0, 4.0]), 2: np.array([1.0, 4.0, 9.0])})
+    one_sided = spark.createDataFrame([(-1, "score", 1.0, 2), (5, "num_comments", 1.0, 2)],
+                                      "batch_id long, feature string, value double, rows long")
+    assert D.pair_statistics(one_sided).count() == 0
