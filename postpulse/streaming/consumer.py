@@ -192,9 +192,13 @@ class Consumer:
         counts = others.unionByName(fresh).drop("epoch")
         baseline = counts.where(F.col("batch_id") == first).withColumn("batch_id", F.lit(D.BASELINE_ID).cast("bigint"))
         current = (counts if again else fresh.drop("epoch")).where(F.col("batch_id") > first)
-        per_feature = D.feature_drift(D.drift_tests(current.unionByName(baseline), only_chosen=True))
-        report = D.dataset_drift(per_feature, current.select("batch_id").distinct())
-        sinks.write_replacing(report.withColumn("epoch", tag), o.drift, ["epoch"])
+        profile = current.unionByName(baseline).persist()
+        try:
+            per_feature = D.feature_drift(D.drift_tests(profile, only_chosen=True))
+            report = D.dataset_drift(per_feature, current.select("batch_id").distinct())
+            sinks.write_replacing(report.withColumn("epoch", tag), o.drift, ["epoch"])
+        finally:
+            profile.unpersist()
 
 
 def run_consumer(spark: SparkSession, topic: Topic, model: LexiconModel, outputs: ConsumerOutputs,
