@@ -6,6 +6,7 @@ import shutil
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -14,6 +15,7 @@ from postpulse.operators.sentiment import LexiconModel
 from postpulse.plans import streams
 from postpulse.plans.ingest import run_producer
 from postpulse.plans.streams import REQUESTS_SCHEMA
+from postpulse.sources import tables
 from postpulse.sources.tables import read_table
 from postpulse.sources.topic import Topic
 from postpulse.streaming import consumer as C
@@ -107,6 +109,25 @@ def test_request_counts_stream_equals_batch_counts(spark, tmp_path):
     assert summed == batch
 
 
+def test_files_out_of_time_order_lose_no_events(spark, tmp_path, monkeypatch):
+    """The newest events lie in the oldest files, and a bounded micro-batch takes one file."""
+    monkeypatch.setattr(tables, "FILES_PER_TRIGGER", 1)
+    for name, time in (("http_log", "ts"), ("item_fetches", "fetched_at")):
+        rows = read_table(spark, data_dir("sf0.01"), name)
+        slices = F.ntile(3).over(Window.orderBy(F.desc(time)))
+        rows = rows.withColumn("slice", slices).persist()
+        for k in (1, 2, 3):
+            part = rows.where(F.col("slice") == k).drop("slice").coalesce(1)
+            part.write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+            for file in (tmp_path / f"{name}.parquet").glob("*.parquet"):
+                os.utime(file, (file.stat().st_atime, file.stat().st_mtime - 60))
+        rows.unpersist()
+    for query in (streams.request_counts_stream, streams.dedup_posts):
+        whole, parts = ([tuple(map(str, r)) for r in query(spark, d).collect()]
+                        for d in (data_dir("sf0.01"), str(tmp_path)))
+        assert sorted(whole) == sorted(parts) and whole
+
+
 def test_stream_queries_read_a_folder_like_one_file(spark, tmp_path):
     base, cut = data_dir("sf0.01"), tmp_path / "cut"
     for name in ("post_messages", "item_fetches", "lexicon"):
