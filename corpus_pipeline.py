@@ -33,11 +33,18 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The first document of each near-duplicate group."""
+    """One row of each near-duplicate group: the one with the smallest doc_id.
+
+    Rows are told apart by a key of their own, so one row stays of several with the
+    same doc_id.  Rows without doc_id are documents like any other and come last: one
+    stays only if no row of its group has a doc_id.
+    """
     prepare(spark)
-    first = (simhash_groups(docs, shingle_words=3, max_distance=2)
-             .where("doc_id = component_id").select("doc_id").distinct())
-    return docs.join(first, "doc_id", "left_semi")
+    keyed = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), "_row")
+    first = (simhash_groups(keyed.select(place.alias("doc_id"), "text"), shingle_words=3, max_distance=2)
+             .where("doc_id = component_id").select("doc_id._row"))
+    return keyed.join(first, "_row", "left_semi").drop("_row")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
