@@ -50,12 +50,18 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageCentroids:
-    """Centroids of TF-IDF vectors, several per language."""
+    """Centroids of TF-IDF vectors, several per language.
+
+    ``low`` is the cosine that nearly all fitted texts reach when they have ``sizes``
+    different n-grams: short texts are far from every centroid, long ones are not.
+    """
 
     languages: list[str]
     idf: np.ndarray
     centroids: np.ndarray
     language_of: np.ndarray
+    sizes: np.ndarray
+    low: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         return _unit(np.log1p(counts) * self.idf)
@@ -66,6 +72,37 @@ class LanguageCentroids:
         best = cosines.argmax(axis=1)
         return self.language_of[best], np.clip(cosines[np.arange(len(best)), best], 0, 1)
 
+    def usual_low(self, counts: np.ndarray) -> np.ndarray:
+        """``low`` for as many different n-grams as each text has."""
+        return np.interp(np.log2(np.maximum(1, np.count_nonzero(counts, axis=1))), np.log2(self.sizes), self.low)
+
+
+def _cosines_by_size(counts: np.ndarray, idf: np.ndarray, centres: np.ndarray,
+                     random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Number of different n-grams of each text, and its cosine to its row of ``centres``.
+
+    Texts count whole and with a half, a quarter, ... of their n-grams, as short texts.
+    """
+    sizes, cosines = [np.zeros(0, np.int64)], [np.zeros(0)]
+    while len(counts):
+        sizes.append(np.count_nonzero(counts, axis=1))
+        cosines.append((_unit(np.log1p(counts) * idf) * centres).sum(axis=1))
+        counts = random.binomial(counts.astype(np.int64), 0.5).astype(np.float32)
+        enough = np.count_nonzero(counts, axis=1) >= 4
+        counts, centres = counts[enough], centres[enough]
+    return np.concatenate(sizes), np.concatenate(cosines)
+
+
+def _low_by_size(sizes: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cosine that 99% of the texts of about one size reach, for sizes that double."""
+    level = np.log2(np.maximum(1, sizes)).astype(int)
+    levels = np.unique(level)
+    if not len(levels):
+        return np.ones(1), np.zeros(1)
+    low = np.array([np.quantile(cosines[level == k], 0.01) for k in levels])
+    middle = np.array([np.exp2(np.log2(np.maximum(1, sizes[level == k])).mean()) for k in levels])
+    return middle, np.maximum.accumulate(low)
+
 
 def fit_centroids(labelled: DataFrame, sample_docs: int = 2_500, per_language: int = 3,
                   seed: int = 7) -> LanguageCentroids:
@@ -74,6 +111,8 @@ def fit_centroids(labelled: DataFrame, sample_docs: int = 2_500, per_language: i
     About ``sample_docs`` documents are used, in equal parts per language as far as
     there are so many, chosen by a hash of doc_id; their n-gram counts are what the
     driver gets.  Rows with a null text or lang, or without letters, teach nothing.
+    The usual cosines are those of the sample to its own centroids, each text being
+    left out of the centroid that it is compared with.
     """
     usable = labelled.where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
@@ -95,9 +134,8 @@ def fit_centroids(labelled: DataFrame, sample_docs: int = 2_500, per_language: i
     idf = (np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))) + 1).astype(np.float32)
     names = sorted(set(langs))
     vectors = _unit(np.log1p(counts) * idf)
-    del counts
     random = np.random.default_rng(seed)
-    centroids, owners = [np.zeros((0, BINS))], []
+    centroids, owners, measured = [np.zeros((0, BINS))], [], []
     for k, name in enumerate(names):
         own = vectors[langs == name]
         centres = own[random.permutation(len(own))[:per_language]]
@@ -107,20 +145,26 @@ def fit_centroids(labelled: DataFrame, sample_docs: int = 2_500, per_language: i
                                       for c in range(len(centres))]))
         centroids.append(centres)
         owners += [k] * len(centres)
+        others = np.stack([own[nearest == c].sum(axis=0) for c in range(len(centres))])[nearest] - own
+        shared = np.bincount(nearest)[nearest] > 1
+        measured.append(_cosines_by_size(counts[langs == name][shared], idf, _unit(others[shared]), random))
+    sizes, low = _low_by_size(*(np.concatenate([m[i] for m in measured] or [[]]) for i in (0, 1)))
     return LanguageCentroids(names, idf, np.concatenate(centroids).astype(np.float32),
-                             np.array(owners, dtype=np.int64))
+                             np.array(owners, dtype=np.int64), sizes, low)
 
 
-def language_column(text: Column, model: LanguageCentroids, reject_below: float = 0.05) -> Column:
+def language_column(text: Column, model: LanguageCentroids, reject_below: float = 0.4) -> Column:
     """Language of a text: struct of lang_pred, score and ``rejected``.
 
     ``score`` is the cosine to the nearest centroid.  A text that is null, or has no
-    letter, is ``und`` with score 0 and rejected; so is the distance of any text whose
-    cosine is under ``reject_below``, which keeps the nearest language as its name.
+    letter, is ``und`` with score 0 and rejected.  So is any text whose cosine is under
+    ``reject_below`` times what fitted texts with as many different n-grams usually reach
+    at least; it keeps the nearest language as its name.
     """
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
         names, scores = np.full(len(texts), "und", dtype=object), np.zeros(len(texts))
+        least = np.zeros(len(texts))
         for at in range(0, len(texts), 500):
             counts = np.stack([ngram_counts(t or "") for t in texts[at:at + 500]])
             lettered = np.array([any(map(str.isalpha, t or "")) for t in texts[at:at + 500]])
@@ -128,11 +172,12 @@ def language_column(text: Column, model: LanguageCentroids, reject_below: float
                 language, cosine = model.nearest(counts[lettered])
                 names[at:at + 500][lettered] = np.array(model.languages, dtype=object)[language]
                 scores[at:at + 500][lettered] = cosine
-        return pd.DataFrame({"lang_pred": names, "score": scores, "rejected": scores < reject_below})
+                least[at:at + 500][lettered] = reject_below * model.usual_low(counts[lettered])
+        return pd.DataFrame({"lang_pred": names, "score": scores, "rejected": (scores == 0) | (scores < least)})
 
     return predict(text)
 
 
-def identify_languages(docs: DataFrame, model: LanguageCentroids, reject_below: float = 0.05) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageCentroids, reject_below: float = 0.4) -> DataFrame:
     """doc_id, lang_pred, score and rejected of every row of ``docs`` (doc_id, text), whole texts read."""
     return docs.select("doc_id", language_column(docs["text"], model, reject_below).alias("p")).select("doc_id", "p.*")

@@ -153,6 +153,25 @@ def test_languages_of_held_out_texts(spark, corpus):
     assert {r.lang_pred for r in language.identify_languages(corpus, empty).collect()} == {"und"}
 
 
+def test_unknown_languages_and_long_noise_are_rejected_and_short_texts_stay(spark):
+    """Languages made up for the test: each builds its words from syllables of its own."""
+    rng = random.Random(6)
+    syllables = [c + v + e for c in "bcdfghjklmnprstvz" for v in "aeiou" for e in ("", "n", "r", "s")]
+    rng.shuffle(syllables)
+    spoken = {lang: syllables[k * 80:(k + 1) * 80] for k, lang in enumerate(("aa", "bb", "unknown"))}
+
+    def say(lang, n):
+        return " ".join("".join(rng.choices(spoken[lang], k=rng.randrange(1, 4))) for _ in range(n))
+
+    known = [(k, say(lang, rng.randrange(20, 300)), lang) for k in range(150) for lang in ("aa", "bb")]
+    model = language.fit_centroids(spark.createDataFrame(known, "doc_id bigint, text string, lang string"))
+    noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=3_000)) for _ in range(20)]
+    strange = noise + [say("unknown", 200) for _ in range(20)]
+    clean = [say(lang, n) for n in (3, 6, 12, 200) for lang in ("aa", "bb") for _ in range(10)] + [say("aa", 8) * 50]
+    rows = language.identify_languages(documents(spark, strange + clean), model).collect()
+    assert [r.rejected for r in sorted(rows, key=lambda r: r.doc_id)] == [True] * len(strange) + [False] * len(clean)
+
+
 def test_swap_penalty_spares_neutral_mentions(spark, corpus):
     free, fair = (toxicity.fit_toxicity(corpus, min_docs=2, swap_penalty=p) for p in (0.0, 10.0))
     neutral = "the thing with muslims that other"
