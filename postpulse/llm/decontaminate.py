@@ -84,7 +84,7 @@ class ItemMatcher:
 
 def benchmark_blocks(benchmark: DataFrame, block_chars: int = 2_000_000) -> Iterator[list[tuple[int, str]]]:
     """The items of ``benchmark`` (item_id, text) in blocks of about ``block_chars`` characters."""
-    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
+    items = benchmark.where("text is not null").select("item_id", "text").distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + total // block_chars
     for block in range(blocks):
@@ -111,8 +111,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_error: float = 0.08) -
     pieces; one of them must occur unchanged, so exact hits of pieces (one pass with an
     Aho-Corasick automaton) lead to all candidates, which Myers' distance then checks.
     Items are taken in blocks of bounded size, each against all documents, so neither
-    table is shuffled.  Null and empty texts and items match nothing; repeated items
-    give one pair, repeated documents one pair each.
+    table is shuffled.  Null and empty texts match nothing, on either side; an item without
+    item_id is searched for like any other and gives pairs with a null item_id.  Repeated
+    items give one pair, repeated documents one pair each.
     """
     pairs = None
     for items in benchmark_blocks(benchmark):

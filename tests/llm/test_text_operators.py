@@ -88,6 +88,14 @@ def test_leaks_within_the_edit_budget_only(spark):
     assert decontaminate.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_items_without_id_are_found_too(spark):
+    item = words(random.Random(7), 30)
+    docs = documents(spark, ["before " + item, "clean text"])
+    benchmark = spark.createDataFrame([(None, item), (None, None)], "item_id bigint, text string")
+    assert [tuple(r) for r in decontaminate.find_leaks(docs, benchmark).collect()] == [(0, None, 0)]
+    assert [r.doc_id for r in decontaminate.drop_leaks(docs, benchmark).collect()] == [1]
+
+
 def test_bit_parallel_distance_equals_the_table():
     rng = random.Random(4)
     for _ in range(200):
