@@ -64,7 +64,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Returns one row per document with such lines: doc_id, ``text_hash`` (XXH64 of the
     text) and ``cuts``, a flat array of line ranges [from, to, from, to, ...] to
-    delete; a range ends before ``to``.  The earliest copy by (doc_id, line) stays.
+    delete; a range ends before ``to``.  The earliest copy by (doc_id, text_hash, line) stays.
     A repeat that overlaps the first copy in its own document starts after that copy.
 
     Suffixes of the documents' line sequences are brought together by the name of
@@ -92,9 +92,9 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
         "line-suffixes")
     intervals = staged(
         suffixes.groupBy("high", "low")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "begin", "end")).alias("first"))
+        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_hash", "begin", "end")).alias("first"))
         .where("copies > 1").select("high", "low", "first"), "line-intervals")
-    same_doc = F.col("doc_id") == F.col("first.doc_id")
+    same_doc = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
     return (suffixes.join(intervals, ["high", "low"])
             .withColumn("from", F.when(same_doc, F.greatest("begin", "first.end")).otherwise(F.col("begin")))
             .where(~(same_doc & (F.col("begin") == F.col("first.begin"))) & (F.col("from") < F.col("end")))
@@ -119,7 +119,8 @@ def dedup_line_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     A run is one or more whole lines with ``min_words`` words or more in all; lines
     are equal if their words are.  The earliest copy by (doc_id, line) stays, and
-    shorter repeats stay everywhere.  All rows and columns are kept; a text that is
+    shorter repeats stay everywhere.  Different texts with one doc_id are documents of
+    their own, in the order of their hashes.  All rows and columns are kept; a text that is
     all repeats becomes empty.  Rows without doc_id or text are returned unchanged,
     and repeated rows of one doc_id with equal text are treated as one document.
     """

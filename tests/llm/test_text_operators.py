@@ -124,6 +124,15 @@ def test_repeated_runs_go_and_the_first_copy_stays(spark):
     assert line_runs.dedup_line_runs(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_a_doc_id_lose_their_common_passage_once(spark):
+    passage = "\n".join(" ".join(f"w{k}x{j}" for j in range(20)) for k in range(4))
+    for texts in ([f"{passage}\none", f"{passage}\ntwo"], [f"{passage}\none", f"line\n{passage}\ntwo"]):
+        docs = spark.createDataFrame([(1, t) for t in texts], "doc_id bigint, text string")
+        got = sorted(r.text for r in line_runs.dedup_line_runs(docs).collect())
+        rests = [t.replace(f"{passage}\n", "") for t in texts]
+        assert got in (sorted([texts[0], rests[1]]), sorted([rests[0], texts[1]]))
+
+
 def test_license_phrases_and_fuzzy_notices(spark):
     texts = ["Under CC-BY, cc  by; all rights\nRESERVED.", "Released under the MlT Licence.", None, "", "rights reserved",
              "éCC BY x"]
