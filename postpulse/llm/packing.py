@@ -15,12 +15,21 @@ from tokenizers import Tokenizer
 
 from postpulse.llm.shared import staged
 
-# Most words whose ids a Python worker keeps, and the longest such word.
-KEPT_WORDS, KEPT_LENGTH = 800_000, 40
-# A word of Latin letters, perhaps with a run of closing marks.
-SIMPLE_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# Bytes of words and ids that a Python worker keeps, what a kept word takes besides
+# them, and the longest such word.
+KEPT_BYTES, KEPT_EXTRA, KEPT_LENGTH = 48 << 20, 140, 40
+# A word of Latin letters, perhaps with a run of closing marks; and the same in
+# lower-case Latin-1 bytes.
+SIMPLE_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+SIMPLE_BYTES = re.compile(rb"([a-z\xdf-\xf6\xf8-\xff]+)([!-&(-/:-@\[-`{-~]*)")
 # Characters at which Python ends a word and tokenizers do not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
+_LATIN = bytes(range(256)).decode("latin-1")
+# Latin-1 bytes in lower case, with a blank for all white space.
+LOWER = "".join(" " if c.isspace() and c not in SEPARATORS else c.lower() for c in _LATIN).encode("latin-1")
+# The kind of each byte: blank, letter or digit (a), full stop or comma (,) and other marks (.).
+KINDS = "".join(" " if c.isspace() and c not in SEPARATORS else "a" if c.isalnum() else "," if c in ".,"
+                else "." for c in _LATIN).encode("latin-1")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -30,52 +39,66 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(256 + k) for k, b in enumerate(rest)}
 
 
-class WordEncoder:
-    """Token ids of whole texts, remembered word by word.
+class WordEncoder(dict):
+    """Token ids of whole texts, remembered word by word: a dict from parts of a text to ids.
 
     For tokenizers that lower-case, drop white space and encode each word's bytes by
     itself (BPE with word ends).  The result is the tokenizer's own for any text.
     """
 
     def __init__(self, definition: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.id_bytes = [k.to_bytes(4, "little") for k in range(self.tokenizer.get_vocab_size())]
-        self.known: dict[str, bytes] = {}
+        self.room = KEPT_BYTES
 
     def full(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _new(self, word: str) -> bytes:
-        simple = SIMPLE_WORD.fullmatch(word)
-        if simple is None:
-            return self.full(word)
-        letters, marks = simple.groups()
-        lower = letters.lower()
-        if marks or lower != letters:
-            return self.word(lower) + (self.word(marks) if marks else b"")
+    def _letters(self, word: str) -> bytes:
+        """Ids of a word of lower-case Latin letters."""
         if not word.isascii():
             word = word.encode("utf-8").decode("latin-1").translate(self.letters)
         return b"".join([self.id_bytes[t.id] for t in self.model.tokenize(word)])
 
-    def word(self, word: str) -> bytes:
-        ids = self.known.get(word)
-        if ids is None:
-            ids = self._new(word)
-            if len(word) <= KEPT_LENGTH and len(self.known) < KEPT_WORDS:
-                self.known[word] = ids
+    def __missing__(self, word: str | bytes) -> bytes:
+        """Ids of a new part of a text; a word and the marks after it are remembered apart."""
+        latin = isinstance(word, bytes)
+        simple = (SIMPLE_BYTES if latin else SIMPLE_WORD).fullmatch(word)
+        if simple is None:
+            ids = self.full(word.decode("latin-1") if latin else word)
+        else:
+            letters, marks = simple.groups()
+            if marks:
+                return self[letters] + self[marks]
+            ids = self._letters(word.decode("latin-1") if latin else word.lower())
+        if len(word) <= KEPT_LENGTH and self.room > 0:
+            self[word] = ids
+            self.room -= len(word) + len(ids) + KEPT_EXTRA
         return ids
 
+    def _words(self, text: str) -> list[str] | list[bytes]:
+        """Parts of a text that the tokenizer encodes each by itself.
+
+        Latin-1 texts give lower-case bytes, where a full stop or comma after a word is a
+        part of its own unless other marks stand before it: fewer words to remember.
+        """
+        try:
+            raw = text.encode("latin-1") + b" "
+        except UnicodeEncodeError:
+            return text.split()
+        kinds, raw = raw.translate(KINDS), raw.translate(LOWER)
+        if b",, " not in kinds and b"., " not in kinds:
+            raw = raw.replace(b". ", b" . ").replace(b", ", b" , ")
+        return raw.split(b" ")
+
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         if any(c in text for c in SEPARATORS):
             return self.full(text)
-        words = text.split()
-        ids = list(map(self.known.get, words))
-        if None in ids:
-            ids = [self.word(w) if i is None else i for w, i in zip(words, ids)]
-        return b"".join(ids)
+        return b"".join(map(self.__getitem__, self._words(text)))
 
 
 @lru_cache(maxsize=2)
