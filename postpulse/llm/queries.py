@@ -33,7 +33,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     held_out = fold(F.col("doc_id"), 4) == 2
     labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels)
     return score_toxicity(docs, model, threshold=0.3).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

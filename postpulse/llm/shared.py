@@ -43,3 +43,23 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 def fold(key: Column, folds: int) -> Column:
     """The fold of a row: CRC-32 of its key as text, modulo ``folds``."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit(""))) % folds
+
+
+def draw_labelled(docs: DataFrame, labels: DataFrame, label: str, sample_docs: int,
+                  seed: int) -> tuple[DataFrame, dict[int, float]]:
+    """A sample of labelled documents, and the share of each label's documents drawn for it.
+
+    ``labels`` (doc_id and a 0/1 column ``label``) alone decides: of each label, the
+    ``sample_docs`` / 2 ids that come first by a hash.  Only these ids travel to ``docs``,
+    so texts outside the sample are never moved.  Returns (doc_id, text, ``label``), written
+    once; null texts are empty, and a doc_id counts once however often it is repeated.
+    """
+    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.max(F.col(label).cast("int")).alias(label))
+    order = [F.xxhash64(F.col("doc_id"), F.lit(seed)), F.col("doc_id")]
+    sizes = {r[label]: r["count"] for r in known.groupBy(label).count().collect()}
+    drawn = [known.where(F.col(label) == value).orderBy(*order).limit(sample_docs // 2) for value in (0, 1)]
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    sample = (texts.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+              .groupBy("doc_id").agg(F.min("text").alias("text"), F.first(label).alias(label)))
+    return staged(sample, "labelled-sample"), {v: min(1.0, sample_docs / 2 / n) for v, n in sizes.items()}

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.decontaminate import plain
+from postpulse.llm.shared import draw_labelled
 
 # Terms for people of a group; each can stand for the others of its line in a sentence.
 IDENTITY_TERMS = (
@@ -92,24 +93,20 @@ def fit_weights(texts: list[np.ndarray], swapped: list[np.ndarray], toxic: np.nd
     return weights, base
 
 
-def fit_toxicity(labelled: DataFrame, sample_docs: int = 12_000, features: int = 3_000, min_docs: int = 4,
-                 swap_penalty: float = 1.0, ridge: float = 1e-5, seed: int = 11) -> ToxicityModel:
-    """Fit the classifier to ``labelled`` (doc_id, text, toxic 0/1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 12_000, features: int = 3_000,
+                 min_docs: int = 4, swap_penalty: float = 1.0, ridge: float = 1e-5, seed: int = 11) -> ToxicityModel:
+    """Fit the classifier to the texts of ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0/1).
 
-    About ``sample_docs`` labelled documents are used, chosen by a hash of doc_id, half
-    of them toxic as far as there are so many; the base is set back to the true share.
+    At most ``sample_docs`` labelled documents are used (see ``draw_labelled``), half of
+    them toxic as far as there are so many; the base is set back to the true share.
     Of all features in at least ``min_docs`` of them, Spark keeps the ``features`` that tell
     the classes apart best, besides the identity terms.  Rows with a null label teach
-    nothing, and null texts count as empty.
+    nothing, null texts count as empty, and repeated rows of a document count once.
+    Without labels of both kinds the model gives every text the score of the kind there is.
     """
-    usable = labelled.where("toxic in (0, 1)").select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                                                      F.col("toxic").cast("int").alias("toxic"))
-    sizes = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
-        return ToxicityModel({}, 6.0 if 1 in sizes else -6.0)
-    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1_000_000))
-    share = {k: min(1.0, sample_docs / 2 / size) for k, size in sizes.items()}
-    sample = usable.where(draw < F.when(F.col("toxic") == 1, int(1e6 * share[1])).otherwise(int(1e6 * share[0])))
+    sample, share = draw_labelled(docs, labels, "toxic", sample_docs, seed)
+    if len(share) < 2:
+        return ToxicityModel({}, 6.0 if 1 in share else -6.0)
 
     @F.pandas_udf("array<string>")
     def featured(texts: pd.Series) -> pd.Series:

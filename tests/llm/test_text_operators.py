@@ -190,10 +190,10 @@ def test_unknown_languages_and_long_noise_are_rejected_and_short_texts_stay(spar
 
 
 def test_swap_penalty_spares_neutral_mentions(spark, corpus):
-    free, fair = (toxicity.fit_toxicity(corpus, min_docs=2, swap_penalty=p) for p in (0.0, 10.0))
+    free, fair = (toxicity.fit_toxicity(corpus, corpus.select("doc_id", "toxic"), min_docs=2, swap_penalty=p) for p in (0.0, 10.0))
     neutral = "the thing with muslims that other"
     assert fair.score(neutral) < free.score(neutral)
     rows = toxicity.score_toxicity(corpus, fair).join(corpus.select("doc_id", F.col("toxic")), "doc_id").collect()
     assert all(r.predicted == r.toxic for r in rows if r.doc_id < 300 and r.doc_id % 10)
     assert all(0 <= r.score <= 1 for r in rows)
-    assert toxicity.fit_toxicity(corpus.limit(0)).score("moron") < 0.3
+    assert toxicity.fit_toxicity(corpus, corpus.select("doc_id", "toxic").limit(0)).score("moron") < 0.3
