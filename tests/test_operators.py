@@ -45,7 +45,7 @@ def test_input_text_prefers_body_and_blank_body_is_neutral(spark):
 def test_tokens_are_runs_of_a_to_z_and_capped_at_510(spark):
     text = "Good!bad " + "x " * 600 + "bad"
     df = spark.createDataFrame([(text,), ("GOOD-good not",), ("goodness",)], "t string")
-    got = [r.s for r in df.select(MODEL.score("t").alias("s")).collect()]
+    got = MODEL.add_scores(df, "t").collect()
     assert (got[0].sentiment_label, got[0].sentiment_score) == ("POSITIVE", 0.5)
     assert (got[1].sentiment_label, got[1].sentiment_score) == ("POSITIVE", 0.8176)  # z = (2 + 2 - 1) / 2
     assert got[2].sentiment_score == 0.5
