@@ -17,7 +17,8 @@ from postpulse.llm.language import fit_centroids, identify_languages
 from postpulse.llm.licenses import scan_licenses
 from postpulse.llm.line_runs import dedup_line_runs
 from postpulse.llm.packing import pack_documents
-from postpulse.llm.shared import fold, read_table
+from postpulse.llm.quality import fit_quality, score_quality
+from postpulse.llm.shared import fold, prepare, read_table
 from postpulse.llm.simhash import simhash_groups
 from postpulse.llm.token_counts import count_tokens, read_vocabulary
 from postpulse.llm.toxicity import fit_toxicity, score_toxicity
@@ -88,3 +89,12 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents without line runs of 50 words or more that repeat an earlier passage."""
     docs = read_table(spark, base_dir, "documents")
     return dedup_line_runs(docs, min_words=50).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document; a quarter of the labels is held out from fitting."""
+    prepare(spark)
+    docs = read_table(spark, base_dir, "documents")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    model = fit_quality(docs, read_table(spark, base_dir, "labels").where(~held_out))
+    return score_quality(docs, model, threshold=0.7).select("doc_id", held_out.alias("held_out"), "score", "predicted")

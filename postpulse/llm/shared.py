@@ -27,8 +27,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
+def staged(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """``df`` written once to the shared folder, in folders by ``partition_by``, and read back.
 
     Later stages start from the files, so a lost executor costs no recomputation,
     and the rows are no longer tied to a partitioning: a join on a hot key can then
@@ -36,10 +36,27 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+class GrowingTable:
+    """A table in the shared folder that gains rows, each addition in a folder of its own."""
+
+    def __init__(self, spark: SparkSession, name: str, schema: str):
+        self.spark, self.schema, self.path, self.parts = spark, schema, new_run_dir(spark, name), []
+
+    def add(self, rows: DataFrame) -> None:
+        part = f"{self.path}/{len(self.parts)}"
+        rows.write.parquet(part)
+        self.parts.append(part)
+
+    def read(self) -> DataFrame:
+        if not self.parts:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*self.parts)
+
+
 def fold(key: Column, folds: int) -> Column:
     """The fold of a row: CRC-32 of its key as text, modulo ``folds``."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit(""))) % folds
