@@ -120,9 +120,10 @@ def _baseline_at_ranks(ranks: DataFrame, values: DataFrame) -> DataFrame:
             .select("feature", "rank", F.coalesce("hit", "earlier").alias("hit")))
 
 
-def pair_statistics(profile: DataFrame) -> DataFrame:
+def pair_statistics(profile: DataFrame, distance: bool = True) -> DataFrame:
     """One row per (current batch, feature) with values on both sides: sizes,
-    distinct values, and the exact statistics of every test.
+    distinct values, and the exact statistics of every test.  ``distance=False`` leaves
+    the Wasserstein area null and saves the look-ups that only it needs.
 
     Each value of a batch looks up what the baseline holds there; the statistics are
     sums and maxima over the batch's own values, so batches are never paired with all
@@ -144,7 +145,9 @@ def pair_statistics(profile: DataFrame) -> DataFrame:
            .withColumn("next_below", F.lead("below").over(ordered))
            .withColumn("first", F.row_number().over(ordered) == 1)
            .withColumn("rank", F.expr("(ccum * n + m - 1) div m")))
-    found = _baseline_at_ranks(cur.select("feature", "n", "rank").distinct(), values)
+    if distance:
+        found = _baseline_at_ranks(cur.select("feature", "n", "rank").distinct(), values)
+        cur = cur.join(found, ["feature", "rank"])
 
     level = F.col("hit.value")
     level_below = (level * F.col("hit.ref_lt") - F.col("hit.sum_lt")) / n
@@ -160,11 +163,12 @@ def pair_statistics(profile: DataFrame) -> DataFrame:
     js = F.when(p > 0, 0.5 * p * F.log(p / ((p + q) / 2))).otherwise(F.lit(0.0)) + 0.5 * q * F.log(q / ((p + q) / 2))
     unmet = F.lit(1.0) - F.sum(ref_at) / F.first(n)
     smallest = F.col("first") & (ref_lt == 0)
-    out = cur.join(found, ["feature", "rank"]).groupBy("batch_id", "feature").agg(
+    return cur.groupBy("batch_id", "feature").agg(
         F.first(n).alias("n"), F.first(m).alias("m"),
         (F.first("base_k") + F.sum((ref_at == 0).cast("long"))).alias("k"),
         F.max(gap).alias("ks_gap"),
-        (F.sum(area) + F.max(F.when(F.col("first"), F.col("below")))).alias("wasserstein"),
+        (F.sum(area) + F.max(F.when(F.col("first"), F.col("below"))) if distance
+         else F.first(F.lit(None).cast("double"))).alias("wasserstein"),
         (F.sum(F.when(ref_at > 0, (c - expected) ** 2 / expected).otherwise(F.lit(0.0)))
          + F.first(m) * unmet).alias("chi_stat"),
         F.max(ref_at == 0).alias("unseen"),
@@ -172,7 +176,6 @@ def pair_statistics(profile: DataFrame) -> DataFrame:
         F.max(F.when(smallest, ref_at).when(F.col("first"), F.col("base_min_rows"))).alias("x1"),
         F.max(F.when(smallest, c).when(F.col("first"), F.lit(0))).alias("x2"),
         F.first("base_std").alias("base_std"))
-    return out
 
 
 @F.pandas_udf(T.DoubleType())
@@ -213,15 +216,16 @@ def choose_test() -> "F.Column":
 
 
 def drift_tests(profile: DataFrame, which: tuple[str, ...] = ("ks", "chi_square", "z"),
-                only_chosen: bool = False) -> DataFrame:
-    """Every test's result per (current batch, feature).
+                only_chosen: bool = False, distance: bool = True) -> DataFrame:
+    """Every test's result per (current batch, feature).  Without ``distance`` there is no
+    Wasserstein distance; a baseline of up to ``SMALL_BASELINE`` rows never chooses it.
 
     p-values are computed for the tests in ``which`` only (and, with
     ``only_chosen``, only where that test is the column's chosen one).  The
     one-row-per-pair table is spread over the cores first, because these rows
     are few but CPU-heavy and adaptive execution would otherwise pack them
     into a single task."""
-    s = pair_statistics(profile).withColumn("test", choose_test())
+    s = pair_statistics(profile, distance).withColumn("test", choose_test())
     slots = max(2, s.sparkSession.sparkContext.defaultParallelism * 2)
     s = s.repartition(slots, "batch_id", "feature")
 

@@ -32,8 +32,8 @@ def _stored(profile: DataFrame) -> DataFrame:
     return spark.read.schema(profile.schema).parquet(path)
 
 
-def _tests(spark, base_dir, which=(), only_chosen=False):
-    return D.drift_tests(_stored(drift_profile(spark, base_dir)), which, only_chosen)
+def _tests(spark, base_dir, which=(), only_chosen=False, distance=False):
+    return D.drift_tests(_stored(drift_profile(spark, base_dir)), which, only_chosen, distance)
 
 
 def drift_ks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def drift_z_test(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drift_wasserstein(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.wasserstein(_tests(spark, base_dir))
+    return D.wasserstein(_tests(spark, base_dir, distance=True))
 
 
 def drift_jensen_shannon(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def drift_jensen_shannon(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.feature_drift(_tests(spark, base_dir, ("ks", "chi_square", "z"), only_chosen=True))
+    return D.feature_drift(_tests(spark, base_dir, ("ks", "chi_square", "z"), only_chosen=True, distance=True))
 
 
 def dataset_drift(spark: SparkSession, base_dir: str) -> DataFrame:

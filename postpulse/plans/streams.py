@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import messages as MS
+from postpulse.operators.drift import BASELINE_ID
 from postpulse.operators.sentiment import enrich_posts
+from postpulse.plans import drift
 from postpulse.plans.common import lexicon_model, table
 from postpulse.schemas import POST_FIELDS
 from postpulse.session import new_run_dir, use_utc
@@ -28,10 +30,13 @@ def _post_topic(base_dir: str) -> Topic:
     return Topic(name="raw-posts", path=stream_path(base_dir, "post_messages"))
 
 
-def _consume(spark: SparkSession, base_dir: str, processed: Topic | None = None) -> C.ConsumerOutputs:
+def _consume(spark: SparkSession, base_dir: str, parts: tuple[str, ...] = C.PARTS, processed: Topic | None = None,
+             baseline: DataFrame | None = None) -> C.ConsumerOutputs:
+    """Run the consumer over the landed topic, keeping the side outputs ``parts``."""
     use_utc(spark)
     outputs = C.ConsumerOutputs(new_run_dir(spark, "consumer"))
-    C.run_consumer(spark, _post_topic(base_dir), lexicon_model(spark, base_dir), outputs, processed)
+    C.run_consumer(spark, _post_topic(base_dir), lexicon_model(spark, base_dir), outputs, processed, parts=parts,
+                   baseline=baseline)
     return outputs
 
 
@@ -48,18 +53,26 @@ def consume_post_topic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    outputs = _consume(spark, base_dir)
+    outputs = _consume(spark, base_dir, ("history",))
     return C.read_history(spark, outputs).select(*[c for c in C.ENRICHED_COLUMNS if c not in ("partition", "offset")])
 
 
 def upsert_post_cache(spark: SparkSession, base_dir: str) -> DataFrame:
-    outputs = _consume(spark, base_dir)
-    return C.read_cache(spark, outputs).select("id", "partition", "offset", "title", "author", "score",
+    """The newest message of every post as a cache record, live or expired."""
+    outputs = _consume(spark, base_dir, ("cache",))
+    return C.read_cache(spark, outputs, with_expired=True).select("id", "partition", "offset", "title", "author", "score",
                                                "num_comments", "post_type", "created_at", "written_at", "expires_at")
 
 
 def drift_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
-    outputs = _consume(spark, base_dir)
+    outputs = _consume(spark, base_dir, ("drift",))
+    return C.read_drift(spark, outputs).select("batch_id", "drift_share", "dataset_drift", "details")
+
+
+def drift_against_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The drift report of every batch of the topic against the first days of the post history."""
+    profile = drift.drift_profile(spark, base_dir)
+    outputs = _consume(spark, base_dir, ("drift",), baseline=profile.where(F.col("batch_id") == BASELINE_ID))
     return C.read_drift(spark, outputs).select("batch_id", "drift_share", "dataset_drift", "details")
 
 
@@ -77,7 +90,7 @@ def drift_gauges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publish_scored_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     processed = Topic(name="processed-posts", path=new_run_dir(spark, "processed-topic"))
-    _consume(spark, base_dir, processed)
+    _consume(spark, base_dir, (), processed)
     return read_published(spark, processed).select("key", "value")
 
 
