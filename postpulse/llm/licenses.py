@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,11 @@ NOTICES = {
     "subject to the terms of the mozilla public license": "mpl",
     "all rights reserved": "reserved",
 }
+# The words that tell a notice's license from others; they must stand in it unchanged.
+IDENTIFYING = {
+    "apache": "apache", "bsd": "source and binary", "cc0": "public domain", "gpl": "general public", "lgpl": "lesser",
+    "mit": "mit", "mpl": "mozilla", "reserved": "reserved",
+}
 # Lower-case letters, digits and bytes over 0x7F stay; other bytes end a word.
 _WORDS = bytes(b | 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
                for b in range(256))
@@ -41,8 +47,15 @@ def word_line(text: str) -> bytes:
     return b" " + b"".join(w + b" " for w in text.encode("utf-8", "surrogatepass").translate(_WORDS).split())
 
 
+def blanks(line: str | bytes) -> np.ndarray:
+    """Where the blanks of a line stand, ascending: how many lie before a place is the number of its word."""
+    codes = np.frombuffer(line, np.uint8) if isinstance(line, bytes) else np.frombuffer(
+        line.encode("utf-32-le", "surrogatepass"), np.uint32)
+    return np.flatnonzero(codes == 32)
+
+
 class NoticeFinder:
-    """Notices within a number of edits, ``max_error`` per character."""
+    """Notices within a number of edits, ``max_error`` per character, outside their identifying words."""
 
     def __init__(self, notices: dict[str, str], max_error: float):
         self.notices, self.seeds = [], ahocorasick.Automaton()
@@ -50,7 +63,8 @@ class NoticeFinder:
         for number, (notice, label) in enumerate(notices.items()):
             budget = int(len(notice) * max_error)
             pattern = regex.compile(f"(?b)(?:{regex.escape(notice, literal_spaces=True)}){{e<={budget}}}")
-            self.notices.append((notice, label, budget, pattern))
+            own = next((w for w in ("cc by", "attribution", IDENTIFYING.get(label)) if w and w in notice), notice.split()[0])
+            self.notices.append((notice, label, budget, pattern, own))
             cuts = [len(notice) * k // (budget + 1) for k in range(budget + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 seeds.setdefault(notice[a:b], []).append((number, a))
@@ -68,13 +82,13 @@ class NoticeFinder:
         reached: dict[int, int] = {}
         for last, (length, owners) in self.seeds.iter(line):
             for number, offset in owners:
-                notice, label, budget, pattern = self.notices[number]
+                notice, label, budget, pattern, own = self.notices[number]
                 start = last + 1 - length - offset
                 if start + budget < reached.get(number, 0):
                     continue
                 low = max(0, start - budget)
                 hit = pattern.search(line, low, min(len(line), start + len(notice) + budget))
-                if hit is None:
+                if hit is None or f" {own} " not in line[max(0, hit.start() - 1):hit.end() + 1]:
                     continue
                 edits = sum(hit.fuzzy_counts)
                 reached[number] = hit.end()
@@ -85,12 +99,13 @@ class NoticeFinder:
 
 def phrase_places(line: bytes, phrases: dict[str, str]) -> list[tuple[int, str]]:
     """(word number, label) of every place where a phrase's words stand consecutively."""
-    places = []
+    places, before = [], None
     for phrase, label in phrases.items():
         wanted = f" {phrase} ".encode()
         at = line.find(wanted)
         while at >= 0:
-            places.append((line.count(b" ", 0, at), label))
+            before = blanks(line) if before is None else before
+            places.append((int(np.searchsorted(before, at)), label))
             at = line.find(wanted, at + 1)
     return sorted(places)
 
@@ -118,9 +133,11 @@ def licenses_column(text: Column, phrases: dict[str, str] = PHRASES, notices: di
             for text in texts:
                 line = word_line(text)
                 written = line.decode("utf-8", "surrogatepass")
-                spans = [{"label": s["label"], "first_word": written.count(" ", 0, s["begin"] + 1) - 1,
-                          "last_word": written.count(" ", 0, s["end"] - 1) - 1, "edits": s["edits"],
-                          "similarity": s["similarity"]} for s in finder.find(written)]
+                found = finder.find(written)
+                before = blanks(written) if found else None
+                word = lambda at: int(np.searchsorted(before, at)) - 1
+                spans = [{"label": s["label"], "first_word": word(s["begin"] + 1), "last_word": word(s["end"] - 1),
+                          "edits": s["edits"], "similarity": s["similarity"]} for s in found]
                 places = [{"word": w, "label": label} for w, label in phrase_places(line, phrases)]
                 rows.append((line.count(b" ") - 1, places, spans))
             yield pd.DataFrame(rows, columns=["n_words", "places", "notices"])

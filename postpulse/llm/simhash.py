@@ -112,7 +112,9 @@ def link_fingerprints(prints: DataFrame, radius: int, tree_size: int = TREE_SIZE
             dst.append(own[root[linked]])
         return pd.DataFrame({"src": np.concatenate(src), "dst": np.concatenate(dst)})
 
-    return (searches.groupBy(F.pmod(F.xxhash64(*key), F.lit(tasks)).alias("task"))
+    # Dealt out by an explicit number, which adaptive execution leaves as it is: small rows, long searches.
+    spread = min(tasks, 4 * prints.sparkSession.sparkContext.defaultParallelism)
+    return (searches.withColumn("task", F.pmod(F.xxhash64(*key), F.lit(tasks))).repartition(int(spread), "task").groupBy("task")
             .applyInPandas(lambda part: links(part), "src bigint, dst bigint"))
 
 

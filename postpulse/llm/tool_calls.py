@@ -86,8 +86,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     ``message``, the canonical JSON of id, name, arguments and result.
 
     Of several results of one call, the first by (turn, content) counts.  Repeated calls
-    each get a row.  Errors: no call, no result, unknown tool, arguments that are no JSON
-    or break the schema, an unknown reference, a cycle.  A null conv_id or call_id links
+    each get a row, and of several schemas of a tool the smallest text counts.  Errors: no call, no result, unknown tool, arguments that are no JSON
+    (or nested too deeply) or break the schema, an unknown reference, a cycle.  A null conv_id or call_id links
     with nothing.
     """
     @F.pandas_udf("array<string>")
@@ -95,7 +95,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
         def of(text: str | None) -> list[str]:
             try:
                 return sorted(references(json.loads(text or "null")))
-            except ValueError:
+            except (ValueError, RecursionError):
                 return []
         return pd.Series([of(a) for a in arguments], dtype=object)
 
@@ -107,10 +107,13 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
             if row.called:
                 try:
                     value = json.loads(row.arguments or "")
+                    list(references(value))  # as deep as any later step goes
+                    errors += schema_errors(value, json.loads(row.schema)) if row.schema else []
                 except ValueError:
                     errors.append("arguments are not JSON")
-                else:
-                    errors += schema_errors(value, json.loads(row.schema)) if row.schema else []
+                except RecursionError:
+                    value = None
+                    errors.append("arguments are nested too deeply")
                 errors += [] if row.schema else ["unknown tool"]
                 errors += ["unknown reference"] if row.lost else []
                 errors += ["cycle"] if row.cyclic else []
@@ -132,7 +135,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
                .select(*KEY, F.col("answer.turn").alias("answer_turn"), "answer.content", F.lit(True).alias("answered")))
     linked = (asked.withColumn("called", F.lit(True)).join(answers, KEY, "full_outer")
               .join(levels, KEY, "left").join(lost, KEY, "left")
-              .join(tools.dropDuplicates(["name"]).select("name", "schema"), "name", "left"))
+              .join(tools.groupBy("name").agg(F.min("schema").alias("schema")), "name", "left"))
     flags = {c: F.coalesce(F.col(c), F.lit(False)) for c in ("called", "answered", "lost", "listed")}
     ready = (linked.withColumns(flags).withColumn("cyclic", F.col("listed") & F.col("level").isNull())
              .withColumn("level", F.when(F.col("called") & ~F.col("cyclic"), F.coalesce("level", F.lit(0)))))

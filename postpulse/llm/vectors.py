@@ -43,7 +43,8 @@ def grid_blocks(vectors: DataFrame, directions: np.ndarray, cell: float, block_s
 
     @F.pandas_udf("array<double>")
     def projected(units: pd.Series) -> pd.Series:
-        return pd.Series([np.asarray(u) @ directions[:len(u)] for u in units], dtype=object)
+        # A vector longer than the sampled ones counts with its first components: still no farther apart than in full.
+        return pd.Series([np.asarray(u)[:len(directions)] @ directions[:len(u)] for u in units], dtype=object)
 
     placed = vectors.withColumn("at", projected("unit"))
     cells = [F.floor(F.col("at")[k] / cell).alias(f"cell{k}") for k in range(dims)]

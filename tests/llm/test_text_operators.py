@@ -134,7 +134,7 @@ def test_texts_that_share_a_doc_id_lose_their_common_passage_once(spark):
 
 
 def test_license_phrases_and_fuzzy_notices(spark):
-    texts = ["Under CC-BY, cc  by; all rights\nRESERVED.", "Released under the MlT Licence.", None, "", "rights reserved",
+    texts = ["Under CC-BY, cc  by; all rights\nRESERVED.", "Released undr the MIT Licence.", None, "", "rights reserved",
              "éCC BY x"]
     rows = licenses.scan_licenses(documents(spark, texts)).collect()
     assert [(p.word, p.label) for p in rows[0].places] == [(1, "cc-by"), (3, "cc-by"), (5, "reserved")]
@@ -143,6 +143,21 @@ def test_license_phrases_and_fuzzy_notices(spark):
     assert all(not r.places and not r.notices for r in rows[2:])
 
 
+def test_licenses_are_told_apart_by_their_own_words():
+    finder = licenses.notice_finder(tuple(licenses.NOTICES.items()), 0.1)
+    labels = lambda text: {s["label"] for s in finder.find(licenses.word_line(text).decode())}
+    for notice, label in licenses.NOTICES.items():
+        assert label in labels(notice.upper())
+    assert not labels("Released under the BSD license") | labels("Released under the GPL license")
+    assert not labels("Licensed under the Apple license") | labels("licensed under cc nd")
+
+
+def test_many_phrases_take_time_in_proportion():
+    line = licenses.word_line("cc by " * 400_000)
+    places = licenses.phrase_places(line, licenses.PHRASES)  # minutes if each place counted the words before it
+    assert places == [(2 * k, "cc-by") for k in range(400_000)]
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     rng = random.Random(5)

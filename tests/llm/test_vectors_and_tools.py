@@ -5,6 +5,7 @@ import json
 import numpy as np
 import pytest
 
+from postpulse.llm import vectors
 from postpulse.llm.tool_calls import link_tool_calls
 from postpulse.llm.vectors import similar_vectors
 
@@ -52,3 +53,21 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert rows["e"].errors == ["$.q: not string", "no result"]
     assert rows["f"].errors == ["arguments are not JSON", "unknown tool", "no result"]
     assert rows["lost"].errors == ["no call"]
+
+
+def test_vectors_longer_than_the_sampled_ones(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "leading_directions", lambda units, dims: np.eye(3)[:, :2])  # as if all sampled ones had 3 numbers
+    table = spark.createDataFrame([(k, [1.0, 2.0, 3.0 + k / 50] + [1.0] * (k % 2 * 4), 1) for k in range(8)],
+                                  "vec_id bigint, embedding array<double>, label int")
+    assert {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(table).collect()} == {k: (3, k % 2) for k in range(8)}
+
+
+def test_deep_arguments_and_tools_with_two_schemas(spark):
+    deep = "[" * 100_000 + "]" * 100_000
+    calls = spark.createDataFrame([(1, 1, "a", "find", deep), (1, 2, "b", "find", "{}")],
+                                  "conv_id bigint, turn bigint, call_id string, name string, arguments string")
+    results = spark.createDataFrame([], "conv_id bigint, turn bigint, call_id string, content string")
+    tools = spark.createDataFrame([("find", '{"type": "string"}'), ("find", '{"type": "object"}')], "name string, schema string")
+    rows = {r.call_id: r.errors for r in link_tool_calls(calls, results, tools).collect()}
+    assert rows == {"a": ["arguments are nested too deeply", "no result"], "b": ["no result"]}
+    assert link_tool_calls(calls.limit(0), results, tools).count() == 0
