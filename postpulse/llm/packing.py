@@ -17,7 +17,7 @@ from postpulse.llm.shared import staged
 
 # Bytes of words and ids that a Python worker keeps, what a kept word takes besides
 # them, and the longest such word.
-KEPT_BYTES, KEPT_EXTRA, KEPT_LENGTH = 48 << 20, 140, 40
+KEPT_BYTES, KEPT_EXTRA, KEPT_LENGTH = 24 << 20, 140, 40
 # A word of Latin letters, perhaps with a run of closing marks; and the same in
 # lower-case Latin-1 bytes.
 SIMPLE_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
