@@ -120,3 +120,20 @@ def latest_stats(stats: DataFrame, now: datetime) -> DataFrame:
               .where(F.col("__r").isNotNull()).select("__r.*"))
     return latest.select("batch_id", iso_utc_micros("batch_time").alias("last_batch_time"),
                          "last_batch_size", "avg_score", "total_posts_cached")
+
+
+def daily_gains(versions: DataFrame, most: int = 10) -> DataFrame:
+    """Per UTC day of fetching, the ``most`` posts whose score grew most, as their last version of the day.
+
+    A post's last version of a day is the one fetched last, then by score, title and text.  ``gain`` is its
+    score minus that of the post's last version on the nearest earlier day it was fetched, or
+    its whole score.  Ties go to the smaller id; ``place`` counts from 1.  Versions combine before the
+    first shuffle, and each task cuts its days to ``most`` posts before the second.
+    """
+    row = F.struct("fetched_at", "score", "title", "text")
+    closing = (versions.groupBy("id", F.to_date("fetched_at").alias("day")).agg(F.max(row).alias("r"))
+               .select("id", "day", "r.score", "r.title", "r.text"))
+    earlier = F.lag("score").over(Window.partitionBy("id").orderBy("day"))
+    place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("gain"), "id"))
+    return (closing.withColumn("gain", F.col("score") - F.coalesce(earlier, F.lit(0)))
+            .withColumn("place", place).where(F.col("place") <= most))

@@ -105,3 +105,10 @@ def write_history_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
     write_history_days(H.dedup_history(_history(spark, base_dir)), path)
     schema = T.StructType(list(POST_HISTORY.fields) + [T.StructField(c, T.StringType()) for c in ("year", "month", "day")])
     return spark.read.schema(schema).parquet(path)
+
+
+def trending_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten posts that gained the most votes on each day, with their sentiment."""
+    top = H.daily_gains(H.dedup_history(_history(spark, base_dir)))
+    return _enrich(top, lexicon_model(spark, base_dir)).select(
+        "day", "place", "id", "gain", "score", "title", "sentiment_label")

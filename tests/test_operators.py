@@ -346,3 +346,12 @@ def test_odd_records_are_checked_not_fatal(spark):
     log = spark.createDataFrame([(1, "GET", "/posts/12"), (2, "GET", "/posts/12\n")],
                                 "request_id bigint, method string, path string").withColumn("ts", F.current_timestamp())
     assert [(r.request_id, r.post_id) for r in S.post_lookups(log).collect()] == [(1, 12)]
+
+
+def test_daily_gains_with_ties_and_gaps_between_days(spark):
+    at = lambda day, hour=0: datetime(2025, 6, day, hour, tzinfo=UTC)
+    rows = [(1, 5, at(1)), (1, 9, at(1, 3)), (1, 12, at(4)), (2, 9, at(1)), (2, 8, at(2)), (3, 3, at(4)), (4, 2, at(1))]
+    versions = spark.createDataFrame([(i, s, t, "t", None) for i, s, t in rows],
+                                     "id bigint, score bigint, fetched_at timestamp, title string, text string")
+    got = sorted((r.day.day, r.place, r.id, r.gain) for r in H.daily_gains(versions, most=2).collect())
+    assert got == [(1, 1, 1, 9), (1, 2, 2, 9), (2, 1, 2, -1), (4, 1, 1, 3), (4, 2, 3, 3)]
