@@ -108,16 +108,14 @@ def sentiment_over_time_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def request_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     run = new_run_dir(spark, "request-counts")
-    J.run_request_counts(stream_table(spark, base_dir, "http_log", at_once=True), f"{run}/counts", f"{run}/checkpoint")
-    return J.latest_per_key(spark, f"{run}/counts", ["window_start", "path", "method", "status_code"],
-                            REQUESTS_SCHEMA).select(
-        "window_start", "path", "method", "status_code", "requests")
+    J.count_landed_requests(table(spark, base_dir, "http_log"), f"{run}/counts", f"{run}/checkpoint")
+    return read_output(spark, f"{run}/counts", REQUESTS_SCHEMA).drop("epoch")
 
 
 def dedup_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     run = new_run_dir(spark, "dedup-posts")
-    J.run_dedup(stream_table(spark, base_dir, "item_fetches", at_once=True), f"{run}/posts", f"{run}/checkpoint")
+    J.dedup_landed(table(spark, base_dir, "item_fetches"), f"{run}/posts", f"{run}/checkpoint")
     return read_output(spark, f"{run}/posts", J.DEDUP_SCHEMA).select("fetch_id", *POST_FIELDS)
 
 

@@ -28,18 +28,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
-                 max_files_per_trigger: int | None = None, at_once: bool = False) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed table, one file or a folder of files, read as a file stream: every
     file is an input, and a micro-batch takes a bounded number of them.
 
-    With ``at_once`` a micro-batch takes all files that are there.  Files come in order
-    of their modification time, which need not be the order of the events in them; a job
-    that gives up on late events would lose those of a later file.
+    Files come in order of their modification time, which need not be the order of the
+    events in them.  A job that gives up on late events takes ``slices`` instead.
     """
-    reader = spark.readStream.schema(TABLES[name])
-    if not at_once:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_TRIGGER))
-    return reader.parquet(stream_path(base_dir, name))
+    return (spark.readStream.schema(TABLES[name])
+            .option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_TRIGGER))
+            .parquet(stream_path(base_dir, name)))
 
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -56,7 +56,8 @@ def keyed_partition(key_col: str = "key", partitions: int = DEFAULT_PARTITIONS):
 def publish(messages: DataFrame, topic: Topic, replace: str | None = None) -> None:
     """Write (key, value) messages with acknowledgement from all replicas.
 
-    Without a broker the messages are appended as Parquet with the broker's columns.
+    Without a broker the messages are appended as Parquet with the broker's columns; a
+    ``timestamp`` that they bring is kept.
     Offsets grow within a partition, over appends too, and can have gaps.  ``replace``
     names a column whose values are rewritten as a unit (so a replayed batch replaces
     its own messages)."""
@@ -68,15 +69,17 @@ def publish(messages: DataFrame, topic: Topic, replace: str | None = None) -> No
         return
     spark, next_offset = messages.sparkSession, 0
     if path_exists(spark, topic.path):
-        written = spark.read.parquet(topic.path)
-        if replace:
+        written = spark.read.schema(POST_MESSAGES).parquet(topic.path)
+        if replace in written.columns:
             written = written.join(messages.select(replace).distinct(), replace, "left_anti")
-        next_offset = (written.agg(F.max("offset")).first()[0] or 0) + 1
+        last = written.agg(F.max("offset")).first()[0]
+        next_offset = 0 if last is None else last + 1
     out = messages.withColumns({
         "topic": F.lit(topic.name), "partition": keyed_partition("key", topic.partitions),
         "offset": F.lit(next_offset) + F.monotonically_increasing_id(),
-        "timestamp": F.current_timestamp(), "timestampType": F.lit(0)})
-    writer = out.write.option("compression", "snappy")
+        "timestamp": F.col("timestamp") if "timestamp" in messages.columns else F.current_timestamp(),
+        "timestampType": F.lit(0)})
+    writer = out.write.option("compression", "snappy").option("maxRecordsPerFile", OFFSETS_PER_TRIGGER // FILES_PER_TRIGGER)
     if replace:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(replace).parquet(topic.path)
     else:

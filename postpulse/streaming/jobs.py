@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators.ingest import accepted_of, check_items
-from postpulse.operators.requests import METRICS_PATH
+from postpulse.operators.requests import METRICS_PATH, served_requests
 from postpulse.operators.sentiment import LABELS
 from postpulse.session import shared_dir
 from postpulse.sources import sinks
+from postpulse.sources.slices import ROWS_PER_SLICE, run_in_time_order
 from postpulse.sources.tables import read_output
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -107,13 +108,19 @@ class FirstFetches:
         rest.write.mode("append").partitionBy("epoch").parquet(self.posts)
 
 
-def run_dedup(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+def run_dedup(stream: DataFrame, path: str, checkpoint: str):
+    """First fetches of a live stream, whose fetches come at most ten minutes late."""
     shared_dir(stream.sparkSession)
-    first = FirstFetches(stream.sparkSession, path, f"{checkpoint}-held")
-    query = _run(stream.writeStream.foreachBatch(first), checkpoint, available_now)
-    if available_now:
+    return _run(stream.writeStream.foreachBatch(FirstFetches(stream.sparkSession, path, f"{checkpoint}-held")),
+                checkpoint, available_now=False)
+
+
+def dedup_landed(fetches: DataFrame, path: str, checkpoint: str, rows_per_slice: int = ROWS_PER_SLICE) -> None:
+    """First fetches of a landed table, taken in the order of fetch times."""
+    shared_dir(fetches.sparkSession)
+    first = FirstFetches(fetches.sparkSession, path, f"{checkpoint}-held")
+    if run_in_time_order(fetches, "fetched_at", first, checkpoint, rows_per_slice) is not None:
         first.finish()
-    return query
 
 
 def label_counts_by_hour(scored: DataFrame, time: str = "fetched_at") -> DataFrame:
@@ -133,8 +140,11 @@ def request_counts_by_minute(log: DataFrame, lateness: str = "2 minutes") -> Dat
     """Per UTC minute of request start: requests per path, method and status,
     each request_id once and the metrics endpoint left out.  State is bounded by
     the watermark on the request start time."""
-    requests = (log.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["request_id"])
-                .where(F.col("path") != F.lit(METRICS_PATH)))
+    return _per_minute(log.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["request_id"])
+                       .where(F.col("path") != F.lit(METRICS_PATH)))
+
+
+def _per_minute(requests: DataFrame) -> DataFrame:
     return (requests.groupBy(F.window("ts", "1 minute")["start"].alias("window_start"), "path", "method",
                              "status_code").agg(F.count(F.lit(1)).alias("requests")))
 
@@ -143,3 +153,13 @@ def run_request_counts(log_stream: DataFrame, path: str, checkpoint: str, availa
     use_rocksdb_state(log_stream.sparkSession)
     agg = request_counts_by_minute(log_stream)
     return _run(agg.writeStream.outputMode("update").foreachBatch(_epoch_upsert(path)), checkpoint, available_now)
+
+
+def count_landed_requests(log: DataFrame, path: str, checkpoint: str, rows_per_slice: int = ROWS_PER_SLICE) -> None:
+    """The same counts for a landed log, taken in the order of request starts.
+
+    A slice holds whole minutes, and repeated lines have one start.  So its counts are
+    final, and no state outlives its micro-batch."""
+    write = _epoch_upsert(path)
+    run_in_time_order(log, "ts", lambda part, epoch: write(_per_minute(served_requests(part)), epoch), checkpoint,
+                      rows_per_slice)

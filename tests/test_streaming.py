@@ -1,7 +1,6 @@
 """Streaming jobs: a stop and restart from the checkpoint gives the same output
 as one uninterrupted run, and replays do not duplicate output."""
 
-import os
 import shutil
 from datetime import timedelta
 
@@ -12,14 +11,16 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from postpulse.operators.ingest import normalize_items
 from postpulse.operators.sentiment import LexiconModel
-from postpulse.plans import streams
-from postpulse.plans.ingest import run_producer
+from postpulse.plans import ingest, streams
+from postpulse.plans.common import lexicon_model
 from postpulse.plans.streams import REQUESTS_SCHEMA
 from postpulse.sources import tables
+from postpulse.sources.slices import run_in_time_order, time_slices
 from postpulse.sources.tables import read_table
 from postpulse.sources.topic import Topic
 from postpulse.streaming import consumer as C
 from postpulse.streaming import jobs as J
+from postpulse.streaming import producer
 
 
 @pytest.fixture(scope="module")
@@ -109,23 +110,42 @@ def test_request_counts_stream_equals_batch_counts(spark, tmp_path):
     assert summed == batch
 
 
-def test_files_out_of_time_order_lose_no_events(spark, tmp_path, monkeypatch):
-    """The newest events lie in the oldest files, and a bounded micro-batch takes one file."""
-    monkeypatch.setattr(tables, "FILES_PER_TRIGGER", 1)
-    for name, time in (("http_log", "ts"), ("item_fetches", "fetched_at")):
-        rows = read_table(spark, data_dir("sf0.01"), name)
-        slices = F.ntile(3).over(Window.orderBy(F.desc(time)))
-        rows = rows.withColumn("slice", slices).persist()
-        for k in (1, 2, 3):
-            part = rows.where(F.col("slice") == k).drop("slice").coalesce(1)
+def test_files_out_of_time_order_lose_no_events_in_small_micro_batches(spark, tmp_path):
+    """The newest events lie in the oldest files; every micro-batch takes a bounded part of the rows."""
+    jobs = (("http_log", "ts", J.count_landed_requests, streams.request_counts_stream, REQUESTS_SCHEMA),
+            ("item_fetches", "fetched_at", J.dedup_landed, streams.dedup_posts, J.DEDUP_SCHEMA))
+    for name, time, job, query, schema in jobs:
+        rows = read_table(spark, data_dir("sf0.001"), name)
+        for part in rows.withColumn("slice", F.ntile(3).over(Window.orderBy(F.desc(time)))).repartition(
+                3, "slice").drop("slice").randomSplit([1.0, 1.0], 7):
             part.write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
-            for file in (tmp_path / f"{name}.parquet").glob("*.parquet"):
-                os.utime(file, (file.stat().st_atime, file.stat().st_mtime - 60))
-        rows.unpersist()
-    for query in (streams.request_counts_stream, streams.dedup_posts):
-        whole, parts = ([tuple(map(str, r)) for r in query(spark, d).collect()]
-                        for d in (data_dir("sf0.01"), str(tmp_path)))
-        assert sorted(whole) == sorted(parts) and whole
+        landed = read_table(spark, str(tmp_path), name)
+        out = f"{tmp_path}/{name}-out"
+        job(landed, out, f"{tmp_path}/{name}-checkpoint", rows_per_slice=rows.count() // 4)
+        got = tables.read_output(spark, out, schema)
+        assert got.select("epoch").distinct().count() > 2
+        whole = query(spark, data_dir("sf0.001"))
+        parts = got.select(*whole.columns).collect()
+        assert sorted(tuple(map(str, r)) for r in parts) == sorted(tuple(map(str, r)) for r in whole.collect())
+        assert parts
+
+
+def test_a_stopped_run_goes_on_with_the_next_slice(spark, tmp_path):
+    hours = spark.sql("select timestamp'2025-06-01 00:10:00' + make_dt_interval(0, h) as t, h from "
+                      "(select explode(sequence(0, 5)) as h) union all select null, 9")
+    assert [(b - a).total_seconds() for a, b in time_slices(hours, "t", 2)] == [7200] * 3
+    taken, fail = [], ["stopped"]
+
+    def handler(rows, epoch):
+        if epoch == 1 and fail:
+            raise RuntimeError(fail.pop())
+        taken.append((epoch, sorted(r.h for r in rows.collect())))
+
+    with pytest.raises(Exception, match="stopped"):
+        run_in_time_order(hours, "t", handler, f"{tmp_path}/c", rows_per_slice=2)
+    run_in_time_order(hours, "t", handler, f"{tmp_path}/c", rows_per_slice=2)
+    assert taken == [(0, [0, 1]), (1, [2, 3]), (2, [4, 5])]
+    assert run_in_time_order(hours.where("false"), "t", handler, f"{tmp_path}/empty") is None
 
 
 def test_stream_queries_read_a_folder_like_one_file(spark, tmp_path):
@@ -162,11 +182,29 @@ def test_each_post_is_emitted_once_for_any_cut_and_after_a_restart(spark, tmp_pa
         assert len(got) == len(want) and {r.id: r.fetch_id for r in got} == want
 
 
-def test_published_posts_are_consumed_and_not_published_again(spark, tmp_path):
-    base, state = data_dir("sf0.01"), str(tmp_path / "producer")
-    published = run_producer(spark, base, state).count()
-    assert run_producer(spark, base, state).count() == 0
-    outputs = C.ConsumerOutputs(str(tmp_path / "out"))
-    C.run_consumer(spark, Topic("raw-posts", path=f"{state}/topic"),
-                   LexiconModel.from_table(read_table(spark, base, "lexicon")), outputs)
-    assert C.read_history(spark, outputs).count() == published > 0
+def test_a_restarted_ingest_publishes_and_stores_each_post_once(spark, tmp_path, monkeypatch):
+    base = data_dir("sf0.001")
+    polls, fetches = (read_table(spark, base, name) for name in ("feed_polls", "item_fetches"))
+    want = sorted((r.id, bytes(r.value)) for r in ingest.produce_post_topic(spark, base).collect())
+    first = polls.where("polled_at < '2025-06-15'")
+
+    def lost(*args, **kwargs):
+        raise RuntimeError("no broker")
+
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        broken.setattr(producer, "publish", lost)
+        producer.Producer(spark, f"{tmp_path}/p").run(first, fetches)
+    restarted = producer.Producer(spark, f"{tmp_path}/p")
+    assert restarted.run(first, fetches).count() == 0  # only what the stopped run had left
+    assert restarted.run(polls, fetches).count() > 0
+    assert restarted.run(polls, fetches).count() == 0
+    topic = spark.read.parquet(restarted.topic.path).toPandas()
+    assert sorted((int(k), bytes(v)) for k, v in zip(topic.key, topic.value)) == want
+    assert not topic.duplicated(["partition", "offset"]).any()
+    assert topic[topic.run == 0].offset.max() < topic[topic.run == 1].offset.min()
+
+    scored = C.enrich_messages(spark.read.parquet(restarted.topic.path), lexicon_model(spark, base))[0]
+    stored = ingest.ingest_new_posts(spark, base)
+    columns = [c for c in stored.columns if c != "batch_id"]
+    assert sorted(map(str, stored.select(columns).collect())) == sorted(map(str, scored.select(columns).collect()))
+    assert max(r["count"] for r in stored.groupBy("batch_id").count().collect()) <= 100
