@@ -30,8 +30,8 @@ def feature_view(history: DataFrame) -> DataFrame:
 
 
 def training_features(entities: DataFrame, features: DataFrame, event_time: str = "created_at",
-                      ttl: timedelta = FEATURE_TTL) -> DataFrame:
-    """For each entity row, the features of the newest version with
+                      ttl: timedelta = FEATURE_TTL, columns: list[str] = FEATURES) -> DataFrame:
+    """For each entity row, the feature ``columns`` of the newest version with
     ``event_timestamp - ttl <= event_time <= event_timestamp``, else nulls.
 
     A point-in-time (as-of) join on (post_id, hourly time bucket); the TTL is a
@@ -39,9 +39,9 @@ def training_features(entities: DataFrame, features: DataFrame, event_time: str
     tiebreak = [c for c in VERSION_ORDER if c != event_time]
     if event_time == "fetched_at":
         tiebreak = ["written_at"]
-    joined = asof_latest(entities, features, ["post_id"], "event_timestamp", event_time, tiebreak, FEATURES,
+    joined = asof_latest(entities, features, ["post_id"], "event_timestamp", event_time, tiebreak, columns,
                          lookback_seconds=int(ttl.total_seconds()))
-    return joined.select(*entities.columns, *[F.col("match")[c].alias(c) for c in FEATURES])
+    return joined.select(*entities.columns, *[F.col("match")[c].alias(c) for c in columns])
 
 
 def newest_in_interval(features: DataFrame, start: datetime | None, end: datetime,

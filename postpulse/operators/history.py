@@ -18,6 +18,8 @@ from postpulse.schemas import POST_HISTORY
 
 CACHE_TTL_SECONDS = 86_400
 HISTORY_COLUMNS = [f.name for f in POST_HISTORY.fields]
+# The greatest of these is a post's last written version.
+LAST_WRITE = ["written_at", "fetched_at", "batch_id"]
 
 
 def _ttl(seconds: int = CACHE_TTL_SECONDS):
@@ -39,7 +41,7 @@ def latest_posts(history: DataFrame) -> DataFrame:
 
     A grouped max_by, so map-side partial aggregation absorbs hot posts.
     """
-    order = F.struct("written_at", "fetched_at", "batch_id")
+    order = F.struct(*LAST_WRITE)
     row = F.struct(*HISTORY_COLUMNS)
     return (history.groupBy("id").agg(F.max_by(row, order).alias("__r"))
             .select("__r.*"))

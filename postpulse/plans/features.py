@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import features as FT
+from postpulse.operators import forecast as FC
 from postpulse.plans.common import DEFAULT_NOW, table
 from postpulse.session import new_run_dir
 from postpulse.sources.store import OnlineStore
@@ -65,3 +66,23 @@ def materialize_features_runs(spark: SparkSession, base_dir: str, first_end=DEFA
         return _online_columns(store.read())
     finally:
         view.unpersist()
+
+
+def train_score_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecasts of the votes that each requested post will reach, held-out posts marked.
+
+    The fitted model is stored for later use, and its parameters and held-out error are logged beside it."""
+    folder = new_run_dir(spark, "score-forecast")
+    examples = FC.forecast_examples(table(spark, base_dir, "feature_requests"), table(spark, base_dir, "post_history"))
+    examples.write.parquet(f"{folder}/examples")
+    examples = spark.read.schema(examples.schema).parquet(f"{folder}/examples")
+    model = FC.fit_forecast(examples)
+    scored = FC.forecast_scores(examples, model)
+    log = FC.forecast_error(scored)
+    if model is not None:
+        model.write().save(f"{folder}/model")
+        line = model.stages[-1]
+        weights = zip(["intercept", *FC.INPUTS], [line.intercept, *map(float, line.coefficients)])
+        log = log.withColumn("parameters", F.create_map(*[F.lit(x) for pair in weights for x in pair]))
+    log.write.parquet(f"{folder}/log")
+    return scored.select("request_id", "post_id", "held_out", "actual_score", "predicted_score")
