@@ -11,6 +11,7 @@ Jensen-Shannon and the z-test counts.  Only the p-values, on one row per
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from datetime import datetime
 
 import pandas as pd
@@ -120,19 +121,21 @@ def _baseline_at_ranks(ranks: DataFrame, values: DataFrame) -> DataFrame:
             .select("feature", "rank", F.coalesce("hit", "earlier").alias("hit")))
 
 
-def pair_statistics(profile: DataFrame, distance: bool = True) -> DataFrame:
+def pair_statistics(profile: DataFrame, distance: bool = True,
+                    store: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """One row per (current batch, feature) with values on both sides: sizes,
     distinct values, and the exact statistics of every test.  ``distance=False`` leaves
     the Wasserstein area null and saves the look-ups that only it needs.
 
     Each value of a batch looks up what the baseline holds there; the statistics are
     sums and maxima over the batch's own values, so batches are never paired with all
-    baseline values.  ``profile`` is read several times: pass a stored one.
+    baseline values.  ``profile`` is read several times: pass a stored one.  So are tables
+    made from it, which ``store`` can persist or write, so that they are computed once.
 
     Between two neighbouring values of a batch its distribution function is constant,
     and the baseline's crosses that level at the baseline value of the same rank.  The
     area between the two follows from the baseline's integral at the ends and there."""
-    values = _baseline_at_values(profile, _monitored(profile))
+    values = store(_baseline_at_values(profile, store(_monitored(profile))))
     part = Window.partitionBy("batch_id", "feature")
     ordered = part.orderBy("value")
     value, n, m, c = F.col("value"), F.col("n"), F.col("m"), F.col("rows")
@@ -146,6 +149,7 @@ def pair_statistics(profile: DataFrame, distance: bool = True) -> DataFrame:
            .withColumn("first", F.row_number().over(ordered) == 1)
            .withColumn("rank", F.expr("(ccum * n + m - 1) div m")))
     if distance:
+        cur = store(cur)
         found = _baseline_at_ranks(cur.select("feature", "n", "rank").distinct(), values)
         cur = cur.join(found, ["feature", "rank"])
 
@@ -216,16 +220,18 @@ def choose_test() -> "F.Column":
 
 
 def drift_tests(profile: DataFrame, which: tuple[str, ...] = ("ks", "chi_square", "z"),
-                only_chosen: bool = False, distance: bool = True) -> DataFrame:
+                only_chosen: bool = False, distance: bool = True,
+                store: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Every test's result per (current batch, feature).  Without ``distance`` there is no
     Wasserstein distance; a baseline of up to ``SMALL_BASELINE`` rows never chooses it.
+    ``store`` keeps intermediate tables (see ``pair_statistics``).
 
     p-values are computed for the tests in ``which`` only (and, with
     ``only_chosen``, only where that test is the column's chosen one).  The
     one-row-per-pair table is spread over the cores first, because these rows
     are few but CPU-heavy and adaptive execution would otherwise pack them
     into a single task."""
-    s = pair_statistics(profile, distance).withColumn("test", choose_test())
+    s = pair_statistics(profile, distance, store).withColumn("test", choose_test())
     slots = max(2, s.sparkSession.sparkContext.defaultParallelism * 2)
     s = s.repartition(slots, "batch_id", "feature")
 
@@ -294,8 +300,8 @@ def dataset_drift(per_feature: DataFrame, batches: DataFrame) -> DataFrame:
     """Per current batch: share of drifted columns, verdict (share > 0.5) and details."""
     agg = per_feature.groupBy("batch_id").agg(
         F.avg(F.col("drifted").cast("double")).alias("drift_share"),
-        F.map_from_entries(F.collect_list(F.struct(
-            "feature", F.struct("drifted", "drift_score")))).alias("details"))
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct(
+            "feature", F.struct("drifted", "drift_score"))))).alias("details"))
     out = batches.select("batch_id").distinct().join(agg, "batch_id", "left")
     share = F.coalesce("drift_share", F.lit(0.0))
     return out.select("batch_id", share.alias("drift_share"), (share > 0.5).alias("dataset_drift"),

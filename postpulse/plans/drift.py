@@ -24,16 +24,25 @@ def drift_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.drift_profile(D.drift_samples(scored, times, BASELINE_END))
 
 
-def _stored(profile: DataFrame) -> DataFrame:
-    """The profile written once, so that the posts are scored once however often it is read."""
-    spark = profile.sparkSession
+def baseline_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The baseline rows of ``drift_profile``, for which only the baseline's posts are scored.
+
+    A batch counts as first written, so the writes before ``BASELINE_END`` hold all of the baseline."""
+    early = table(spark, base_dir, "post_history").where(F.col("written_at") < F.lit(BASELINE_END))
+    scored = enrich_posts(H.dedup_history(early), lexicon_model(spark, base_dir))
+    return D.drift_profile(D.drift_samples(scored.withColumn("batch_id", F.lit(D.BASELINE_ID).cast("bigint"))))
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """A table written once, so that it is computed once however often it is read."""
+    spark = rows.sparkSession
     path = new_run_dir(spark, "drift-profile")
-    profile.write.parquet(path)
-    return spark.read.schema(profile.schema).parquet(path)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _tests(spark, base_dir, which=(), only_chosen=False, distance=False):
-    return D.drift_tests(_stored(drift_profile(spark, base_dir)), which, only_chosen, distance)
+    return D.drift_tests(_stored(drift_profile(spark, base_dir)), which, only_chosen, distance, _stored)
 
 
 def drift_ks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,7 +76,7 @@ def dataset_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "drift-reports")
     # The flat table is written first and the report is built from it, so the
     # tests run once.
-    D.feature_drift(D.drift_tests(profile, only_chosen=True)).write.parquet(f"{out}/by_feature")
+    D.feature_drift(D.drift_tests(profile, only_chosen=True, store=_stored)).write.parquet(f"{out}/by_feature")
     per_feature = spark.read.parquet(f"{out}/by_feature")
     current = times.where(F.col("batch_time") >= F.lit(BASELINE_END))
     D.dataset_drift(per_feature, current).write.parquet(f"{out}/report")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import messages as MS
-from postpulse.operators.drift import BASELINE_ID
 from postpulse.operators.sentiment import enrich_posts
 from postpulse.plans import drift
 from postpulse.plans.common import lexicon_model, table
@@ -71,8 +70,7 @@ def drift_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drift_against_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The drift report of every batch of the topic against the first days of the post history."""
-    profile = drift.drift_profile(spark, base_dir)
-    outputs = _consume(spark, base_dir, ("drift",), baseline=profile.where(F.col("batch_id") == BASELINE_ID))
+    outputs = _consume(spark, base_dir, ("drift",), baseline=drift.baseline_profile(spark, base_dir))
     return C.read_drift(spark, outputs).select("batch_id", "drift_share", "dataset_drift", "details")
 
 

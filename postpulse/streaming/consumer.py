@@ -65,11 +65,15 @@ class ConsumerOutputs:
 
 
 def enrich_messages(messages: DataFrame, model: LexiconModel) -> tuple[DataFrame, DataFrame]:
-    """(typed and scored posts, rejects) of a set of topic messages.
+    """(typed and scored posts, rejects) of a set of topic messages."""
+    return enrich_checked(validate_messages(messages), model)
 
-    One validation pass feeds both outputs; typing and scoring are narrow column
-    expressions."""
-    checked = validate_messages(messages)
+
+def enrich_checked(checked: DataFrame, model: LexiconModel) -> tuple[DataFrame, DataFrame]:
+    """(typed and scored posts, rejects) of validated messages.
+
+    Both outputs read ``checked``: persist it to validate once.  Typing and scoring are narrow
+    column expressions."""
     rejects = checked.where(F.col("error").isNotNull()).select("partition", "offset", "timestamp", "error")
     good = checked.where(F.col("error").isNull()).select(
         "partition", "offset", "timestamp", *[F.col(f"post.{f}").alias(f) for f in POST_FIELDS])
@@ -150,8 +154,9 @@ class Consumer:
         o, held = self.outputs, []
         tag = F.lit(epoch).cast("bigint")
         try:
-            held = [messages.persist()]
-            posts, rejects = enrich_messages(messages, self.model)
+            checked = validate_messages(messages).select("partition", "offset", "timestamp", "post", "error")
+            held.append(checked.persist())
+            posts, rejects = enrich_checked(checked, self.model)
             held.append(posts.persist())
             new = batch_ids(posts).agg(F.min("batch_id").alias("low"), F.max("batch_id").alias("high"),
                                        F.max("timestamp").alias("newest")).first()
@@ -242,7 +247,13 @@ class Consumer:
         Without a supplied one the baseline is the smallest batch id.  Should it gain rows, or
         an earlier batch arrive, all batches are compared again from the stored counts."""
         o, tag = self.outputs, F.lit(epoch).cast("bigint")
-        fresh = D.drift_profile(D.drift_samples(batches)).persist()
+        held = []
+
+        def kept(df: DataFrame) -> DataFrame:
+            held.append(df.persist())
+            return df
+
+        fresh = kept(D.drift_profile(D.drift_samples(batches)))
         baseline = self.baseline.read(before=epoch)
         try:
             sinks.write_replacing(fresh.withColumn("epoch", tag), o.profiles, ["epoch"])
@@ -260,13 +271,14 @@ class Consumer:
                 baseline, known = self.baseline.read(before=epoch + 1), new
             current = current.where(F.col("batch_id") > known)
             supplied = known == D.BASELINE_ID
-            profile = current.unionByName(baseline.withColumn("batch_id", F.lit(D.BASELINE_ID).cast("bigint"))).persist()
+            profile = kept(current.unionByName(baseline.withColumn("batch_id", F.lit(D.BASELINE_ID).cast("bigint"))))
             compared = (batches if current is fresh else current).select("batch_id").where(F.col("batch_id") > known)
-            report = D.dataset_drift(D.feature_drift(D.drift_tests(profile, only_chosen=True, distance=supplied)), compared.distinct())
+            tests = D.drift_tests(profile, only_chosen=True, distance=supplied, store=kept)
+            report = D.dataset_drift(D.feature_drift(tests), compared.distinct())
             sinks.write_replacing(report.withColumn("epoch", tag), o.drift, ["epoch"])
-            profile.unpersist()
         finally:
-            fresh.unpersist()
+            for df in held:
+                df.unpersist()
 
 
 def run_consumer(spark: SparkSession, topic: Topic, model: LexiconModel, outputs: ConsumerOutputs,

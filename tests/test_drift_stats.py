@@ -1,6 +1,7 @@
 """Drift statistics against direct NumPy calculations on raw samples."""
 
 import math
+from datetime import datetime, timezone
 
 import numpy as np
 import pytest
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import stats
 from postpulse.operators import drift as D
+from postpulse.plans import drift as plans
+from postpulse.schemas import POST_HISTORY
 
 
 def _ecdf(sample, xs):
@@ -169,3 +172,21 @@ def test_baseline_of_one_value_and_features_on_one_side(spark):
     one_sided = spark.createDataFrame([(-1, "score", 1.0, 2), (5, "num_comments", 1.0, 2)],
                                       "batch_id long, feature string, value double, rows long")
     assert D.pair_statistics(one_sided).count() == 0
+
+
+def test_only_the_posts_of_the_baseline_are_scored_for_it(spark, tmp_path, monkeypatch):
+    def row(batch, written, score):
+        made_up = {"id": score, "title": "good", "author": "a", "score": score, "num_comments": 1, "batch_id": batch,
+                   "created_at": written, "fetched_at": written, "written_at": written}
+        return tuple(made_up.get(f.name) for f in POST_HISTORY.fields)
+
+    early, late = (datetime(2025, 6, d, tzinfo=timezone.utc) for d in (2, 9))
+    # Batch 1 was written again later, which does not count.
+    rows = [row(1, early, 5), row(1, early, 6), row(1, late, 5), row(2, early, 6), row(3, late, 7)]
+    spark.createDataFrame(rows, POST_HISTORY).write.parquet(f"{tmp_path}/post_history.parquet")
+    spark.createDataFrame([("good", 2)], "term string, weight int").write.parquet(f"{tmp_path}/lexicon.parquet")
+    want = sorted(map(tuple, plans.drift_profile(spark, str(tmp_path)).where("batch_id = -1").collect()))
+    scored, score = [], plans.enrich_posts
+    monkeypatch.setattr(plans, "enrich_posts", lambda posts, model: scored.append(posts.count()) or score(posts, model))
+    assert sorted(map(tuple, plans.baseline_profile(spark, str(tmp_path)).collect())) == want and want
+    assert scored == [3]
