@@ -57,11 +57,15 @@ class Producer:
             taken.unpersist()
         if new.isEmpty():
             return self.spark.createDataFrame([], OUTBOX_SCHEMA)
-        I.rejects_of(I.check_items(fetches)).write.mode("overwrite").parquet(f"{self.state}/quarantine")
-        messages = I.publish_new_stories(
-            new, fetches, lambda posts: encode_messages(posts, keep=["poll_id", "rank", "__feed_id", "__pub_key"]),
-            lambda df: df.checkpoint(eager=True),
-            seen=self._log("outbox", OUTBOX_SCHEMA).where(F.col("run") < run).select("id"))
+        checked = I.check_items(fetches).select("fetch_id", "item_id", "fetched_at", "reason", "post").persist()
+        try:
+            I.rejects_of(checked).write.mode("overwrite").parquet(f"{self.state}/quarantine")
+            messages = I.publish_new_stories(
+                new, checked, lambda posts: encode_messages(posts, keep=["poll_id", "rank", "__feed_id", "__pub_key"]),
+                lambda df: df.checkpoint(eager=True),
+                seen=self._log("outbox", OUTBOX_SCHEMA).where(F.col("run") < run).select("id"))
+        finally:
+            checked.unpersist()
         (messages.withColumn("timestamp", F.col("pub_key.polled_at")).drop("pub_key")
          .write.mode("overwrite").parquet(f"{self.state}/outbox/run={run}"))
         new.select("poll_id").distinct().write.mode("overwrite").parquet(f"{self.state}/polls/run={run}")

@@ -2,7 +2,7 @@
 as one uninterrupted run, and replays do not duplicate output."""
 
 import shutil
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import Window
@@ -14,6 +14,7 @@ from postpulse.operators.sentiment import LexiconModel
 from postpulse.plans import ingest, streams
 from postpulse.plans.common import lexicon_model
 from postpulse.plans.streams import REQUESTS_SCHEMA
+from postpulse.schemas import TABLES
 from postpulse.sources import tables
 from postpulse.sources.slices import run_in_time_order, time_slices
 from postpulse.sources.tables import read_table
@@ -208,3 +209,41 @@ def test_a_restarted_ingest_publishes_and_stores_each_post_once(spark, tmp_path,
     columns = [c for c in stored.columns if c != "batch_id"]
     assert sorted(map(str, stored.select(columns).collect())) == sorted(map(str, scored.select(columns).collect()))
     assert max(r["count"] for r in stored.groupBy("batch_id").count().collect()) <= 100
+
+
+def _counter(spark):
+    """A count of values, and a function that adds each value it passes on."""
+    count = spark.sparkContext.accumulator(0)
+
+    def passed(value):
+        count.add(1)
+        return value
+
+    return count, F.udf(passed, "string").asNondeterministic()
+
+
+def test_a_producer_run_checks_each_fetch_once(spark, tmp_path):
+    day = datetime(2025, 6, 1, tzinfo=timezone.utc)
+    polls = spark.createDataFrame([(1, day + timedelta(hours=1), [1, 2, 3])], TABLES["feed_polls"])
+    # Made-up items; the last has no time.
+    payloads = ['{"id": 1, "time": 5, "title": "a"}', '{"id": 2, "time": 6, "title": "b"}', '{"id": 3}']
+    fetches = spark.createDataFrame([(k, k, day, 200, p) for k, p in enumerate(payloads, 1)],
+                                    "fetch_id long, item_id long, fetched_at timestamp, status_code int, payload string")
+    count, passed = _counter(spark)
+    sent = producer.Producer(spark, f"{tmp_path}/p").run(polls, fetches.withColumn("payload", passed("payload")))
+    assert sorted(r.id for r in sent.collect()) == [1, 2]
+    assert spark.read.parquet(f"{tmp_path}/p/quarantine").count() == 1
+    assert count.value == 3
+
+
+def test_the_consumer_validates_each_message_once(spark, tmp_path, monkeypatch):
+    # Made-up messages without the fields of a post.
+    messages = spark.createDataFrame([(0, k, datetime(2025, 6, 1, tzinfo=timezone.utc), b"1", b"{}") for k in range(5)],
+                                     "partition int, offset long, timestamp timestamp, key binary, value binary")
+    count, passed = _counter(spark)
+    validate = C.validate_messages
+    monkeypatch.setattr(C, "validate_messages", lambda m: validate(m).withColumn("error", passed("error")))
+    outputs = C.ConsumerOutputs(str(tmp_path))
+    C.Consumer(spark, LexiconModel({"good": 1}), outputs)(messages, 0)
+    assert spark.read.parquet(outputs.rejects).count() == 5
+    assert count.value == 5
