@@ -51,6 +51,9 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
+        # What added tokens such as <|endoftext|> begin with, up to their first letter.
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.openings = {re.match(r"[\W\d_]*", token.content)[0] for token in added}
         self.id_bytes = [k.to_bytes(4, "little") for k in range(self.tokenizer.get_vocab_size())]
         self.room = KEPT_BYTES
 
@@ -96,7 +99,7 @@ class WordEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        if any(c in text for c in SEPARATORS):
+        if any(c in text for c in SEPARATORS) or any(opening in text for opening in self.openings):
             return self.full(text)
         return b"".join(map(self.__getitem__, self._words(text)))
 
@@ -245,8 +248,10 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = 4096, end_i
     within a length in ``spread`` parts, so a very common length is not one task's.
     """
     cut = docs.select("doc_id", pieces_column(docs["text"], definition, capacity, end_id).alias("p"))
+    # Each text has a piece, so the outer form gives the same rows; before the other one Spark
+    # filters out empty arrays, and tokenizes every text a second time for that.
     pieces = staged(
-        cut.select("doc_id", F.posexplode("p").alias("piece", "p"))
+        cut.select("doc_id", F.posexplode_outer("p").alias("piece", "p"))
         .select("doc_id", "piece", (F.col("piece").cast("bigint") * capacity).alias("start"),
                 F.col("p.length").cast("bigint").alias("length"), "p.ids_crc32")
         .withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(spread)).cast("int")),

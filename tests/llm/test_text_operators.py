@@ -53,6 +53,27 @@ def test_packing_keeps_every_token_once(spark):
     assert packing.pack_documents(docs.limit(0), definition).count() == 0
 
 
+def test_packing_tokenizes_each_text_once(spark, monkeypatch):
+    encoded = spark.sparkContext.accumulator(0)
+
+    class Counting:
+        def encode(self, text):
+            encoded.add(1)
+            return b"\2\0\0\0" * len(text)
+
+    monkeypatch.setattr(packing, "word_encoder", lambda definition: Counting())
+    rows = packing.pack_documents(documents(spark, ["a b", "", None]), "", capacity=3).collect()
+    assert sorted((r.doc_id, r.piece, r.length) for r in rows) == [(0, 0, 3), (0, 1, 1), (1, 0, 1), (2, 0, 1)]
+    assert encoded.value == 3
+
+
+def test_only_exact_added_tokens_are_one_token():
+    encoder = packing.WordEncoder(tokenizer_text("word_bpe_49k.json"))
+    # Made up for the test: a special token, and the same in capitals, which is ordinary text.
+    for text in ("one <|endoftext|> two", "one <|ENDOFTEXT|> two", "é<|EndOfText|>"):
+        assert encoder.encode(text) == encoder.full(text)
+
+
 def test_token_counts_equal_the_tokenizers(spark):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
